@@ -36,10 +36,15 @@ def count_nonfinite(signal: str | Column) -> Column:
 
 
 def quantize(signal: str | Column, gain: float = 1000.0) -> Column:
-    """mV -> integer counts, truncating toward zero; non-finite samples -> 0."""
+    """mV -> integer counts, truncating toward zero; non-finite samples -> 0.
+
+    The product is taken in single precision like the stored samples, so a
+    sample stored as k steps of 1/gain gives exactly k counts.
+    """
+    g = F.lit(float(gain)).cast("float")
     return F.transform(_col(signal), lambda lead: F.transform(
-        lead, lambda x: F.when(is_finite(x), (x.cast("double") * F.lit(float(gain)))
-                               .cast("int")).otherwise(F.lit(0))))
+        lead, lambda x: F.when(is_finite(x), (x.cast("float") * g).cast("int"))
+        .otherwise(F.lit(0))))
 
 
 def lead_lengths(signal: str | Column) -> Column:

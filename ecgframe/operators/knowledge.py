@@ -16,7 +16,7 @@ def pending_label_descriptions(knowledge: DataFrame, kind: str = "explain") -> D
     """Labels with a null or blank description, with the prompt asking for one."""
     missing = knowledge.filter(~F.col("label").isin(*MARKERS)
                                & (F.col("description").isNull()
-                                  | (F.trim("description") == "")))
+                                  | F.col("description").rlike("^\\s*$")))
     return missing.select("dataset", "label", tx.build_prompt(F.col("name"), kind)
                           .alias("prompt"))
 

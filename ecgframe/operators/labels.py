@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 
 from ecgframe.functions.codes import code_keys
 from ecgframe.operators.lookup import small_side
+from ecgframe.operators.ranking import exact_rank
+
+# A label list with up to this many entries is attached to every row as one
+# array; beyond it, label filters fall back to a shuffle join.
+MAX_INLINE_LABELS = 50_000
 
 TASKS = ("all", "diagnostic", "subdiagnostic", "superdiagnostic", "form", "rhythm")
 MARKERS = ("delete", "delete_all")
@@ -29,16 +34,49 @@ def record_codes(records: DataFrame, key: str = "ecg_id",
     return records.select(key, *carry, F.explode_outer(code_keys(literal)).alias("code"))
 
 
+_STATEMENT_FIELDS = ("diagnostic", "form", "rhythm", "diagnostic_class", "diagnostic_subclass")
+
+
+def _task_arrays(codes: Column, lookup) -> dict[str, Column]:
+    """The six label sets of a record from its code array and a per-code
+    statement lookup (code -> struct of flags and classes, or null)."""
+    def flagged(flag: str) -> Column:
+        return F.filter(codes, lambda c: F.coalesce(lookup(c)[flag] == 1.0, F.lit(False)))
+
+    def classes(field: str) -> Column:
+        return F.filter(F.transform(flagged("diagnostic"), lambda c: lookup(c)[field]),
+                        lambda x: x.isNotNull())
+
+    return {
+        "all": _sorted_set(codes),
+        "diagnostic": _sorted_set(flagged("diagnostic")),
+        "subdiagnostic": _sorted_set(classes("diagnostic_subclass")),
+        "superdiagnostic": _sorted_set(classes("diagnostic_class")),
+        "form": _sorted_set(flagged("form")),
+        "rhythm": _sorted_set(flagged("rhythm")),
+    }
+
+
 def rollup_wide(records: DataFrame, statements: DataFrame, key: str = "ecg_id",
-                carry: tuple[str, ...] = ()) -> DataFrame:
+                carry: tuple[str, ...] = (), max_inline: int = MAX_INLINE_LABELS) -> DataFrame:
     """One row per record with a sorted label set per task (six array columns).
 
-    ``carry`` names columns that depend on the record key only; they ride
-    along in the grouping, so no join back to the records is needed.
+    The statement dictionary (tens of rows, size checked) is attached to each
+    record as one map by a scalar subquery, so the roll-up is a narrow,
+    code-generated projection: no shuffle of the record table. A dictionary
+    above ``max_inline`` rows is joined instead (explode, join, regroup).
     """
-    stmts = small_side(statements.select(
-        "code", "diagnostic", "form", "rhythm", "diagnostic_class", "diagnostic_subclass"))
-    joined = record_codes(records, key, carry=carry).join(stmts, "code", "left")
+    stmts = statements.select("code", *_STATEMENT_FIELDS)
+    n_codes = stmts.limit(max_inline + 1).count()
+    codes = code_keys("scp_codes")
+    if n_codes <= max_inline:
+        as_map = stmts.select(F.map_from_entries(F.collect_list(F.struct(
+            "code", F.struct(*_STATEMENT_FIELDS)))).alias("m")).select("m").scalar()
+        staged = records.select(key, *carry, codes.alias("_codes")).withColumn("_stmts", as_map)
+        arrays = _task_arrays(F.col("_codes"),
+                              lambda c: F.try_element_at(F.col("_stmts"), c))
+        return staged.select(key, *carry, *[v.alias(k) for k, v in arrays.items()])
+    joined = record_codes(records, key, carry=carry).join(small_side(stmts), "code", "left")
     diag = F.col("diagnostic") == 1.0
     return joined.groupBy(key, *carry).agg(
         _sorted_set(F.collect_list("code")).alias("all"),
@@ -74,19 +112,12 @@ def task_labels(records: DataFrame, statements: DataFrame, task: str,
 
 def prune_by_record_frequency(labelled: DataFrame, min_samples: int,
                               labels: str = "labels") -> DataFrame:
-    """Drop labels carried by at most ``min_samples`` records, then rows left empty.
-
-    Counts are per record (labels are sets here); frequent labels form a
-    vocabulary-sized table, broadcast after a size check.
-    """
-    counts = (labelled.select(F.explode(labels).alias("_label"))
-              .groupBy("_label").agg(F.count(F.lit(1)).alias("_records")))
-    frequent = counts.filter(F.col("_records") > min_samples).select("_label")
-    exploded = labelled.select("*", F.posexplode(labels).alias("_pos", "_label"))
-    kept = (exploded.join(F.broadcast(frequent), "_label", "left_semi")
-            .groupBy(*[c for c in labelled.columns if c != labels])
-            .agg(F.array_sort(F.collect_list("_label")).alias(labels)))
-    return kept.select(*labelled.columns)
+    """Drop labels carried by at most ``min_samples`` records (labels are sets
+    here, so occurrences are records); rows keep their other columns."""
+    frequent = label_occurrences(labelled, labels).filter(F.col("n") > min_samples)
+    kept = keep_listed(labelled, labels, frequent, "_kept")
+    return kept.select(*[F.col("_kept").alias(c) if c == labels else F.col(c)
+                         for c in labelled.columns])
 
 
 def label_occurrences(annotations: DataFrame, labels: str = "labels") -> DataFrame:
@@ -102,30 +133,51 @@ def label_counts(annotations: DataFrame, labels: str = "labels") -> DataFrame:
             .withColumn("prevalence", F.col("n") / n_rows))
 
 
+def keep_listed(df: DataFrame, labels: str, allowed: DataFrame, out: str,
+                max_inline: int = MAX_INLINE_LABELS) -> DataFrame:
+    """Add ``out`` = the elements of array ``labels`` found in ``allowed.label``,
+    in their original order with repeats.
+
+    When ``allowed`` holds at most ``max_inline`` labels (checked, it is an
+    aggregate of distinct labels) it is attached to every row as one array by
+    a scalar subquery and the lists are filtered in place: no shuffle of the
+    annotation rows. Beyond that bound the lists are exploded with positions,
+    semi-joined to ``allowed`` (a shuffle join that AQE splits when skewed) and
+    regrouped per row.
+    """
+    n_allowed = allowed.select("label").limit(max_inline + 1).count()
+    if n_allowed <= max_inline:
+        listed = allowed.select(F.coalesce(F.collect_set("label"),
+                                           F.array().cast("array<string>"))).scalar()
+        return (df.withColumn("_allowed", listed)
+                  .withColumn(out, F.filter(F.col(labels),
+                                            lambda x: F.array_contains(F.col("_allowed"), x)))
+                  .drop("_allowed"))
+    keyed = df.withColumn("_row", F.monotonically_increasing_id())
+    parts = (keyed.select("_row", F.posexplode(labels).alias("_pos", "label"))
+             .join(allowed.select("label"), "label", "left_semi")
+             .groupBy("_row")
+             .agg(F.transform(F.array_sort(F.collect_list(F.struct("_pos", "label"))),
+                              lambda e: e["label"]).alias(out)))
+    return (keyed.join(parts, "_row", "left")
+                 .withColumn(out, F.coalesce(F.col(out), F.array().cast("array<string>")))
+                 .drop("_row"))
+
+
 def prune_rare_labels(annotations: DataFrame, min_count: int, labels: str = "labels",
                       kept: str = "kept") -> DataFrame:
     """Keep labels occurring at least ``min_count`` times, in order with repeats;
-    drop rows that keep none. Adds ``kept`` and ``n_kept``.
-
-    The frequent labels are a vocabulary-sized table; they are gathered into one
-    array on the executors and attached by a scalar subquery, so the
-    annotation table itself is never shuffled.
-    """
-    frequent = (label_occurrences(annotations, labels)
-                .filter(F.col("n") >= min_count)
-                .select(F.coalesce(F.collect_set("label"), F.array().cast("array<string>")))
-                .scalar())
-    out = annotations.withColumn(
-        kept, F.filter(F.col(labels), lambda x: F.array_contains(frequent, x)))
+    drop rows that keep none. Adds ``kept`` and ``n_kept``."""
+    frequent = label_occurrences(annotations, labels).filter(F.col("n") >= min_count)
+    out = keep_listed(annotations, labels, frequent, kept)
     return out.filter(F.size(kept) > 0).withColumn(f"n_{kept}", F.size(kept))
 
 
 def build_vocab(annotations: DataFrame, labels: str = "labels") -> DataFrame:
     """Distinct labels with a 0-based index in ascending binary order."""
     distinct = annotations.select(F.explode(labels).alias("label")).distinct()
-    # The distinct label set is vocabulary-sized; one ordered window over it is bounded.
-    return distinct.withColumn(
-        "idx", (F.row_number().over(Window.orderBy("label")) - 1).cast("int"))
+    return exact_rank(distinct, ["label"], "idx").select(
+        "label", F.col("idx").cast("int").alias("idx"))
 
 
 def top_labels(annotations: DataFrame, k: int = 10, labels: str = "labels") -> DataFrame:
@@ -142,12 +194,15 @@ def vocabulary(knowledge: DataFrame, dataset: str) -> DataFrame:
             .select("label", "idx", "name", "description", "seen").dropDuplicates(["label"]))
 
 
-def vocab_array(knowledge: DataFrame, dataset: str) -> Column:
-    """The vocabulary as one ordered array<struct<idx,label,description>>, as a
-    scalar subquery (a vocabulary holds hundreds of entries)."""
+def with_vocab(df: DataFrame, knowledge: DataFrame, dataset: str,
+               name: str = "_vocab") -> DataFrame:
+    """Attach the ordered vocabulary of one corpus to every row as
+    array<struct<idx,label,description>> (a scalar subquery evaluated once:
+    a label dictionary holds hundreds of entries)."""
     v = vocabulary(knowledge, dataset)
-    return v.select(F.array_sort(F.collect_list(
+    arr = v.select(F.array_sort(F.collect_list(
         F.struct("idx", "label", "description")))).scalar()
+    return df.withColumn(name, arr)
 
 
 def multi_hot(codes: Column, vocab: Column) -> Column:
@@ -178,11 +233,12 @@ def described_count(codes: Column, vocab: Column) -> Column:
 def multi_hot_labels(records: DataFrame, knowledge: DataFrame,
                      dataset: str = "ptbxl") -> DataFrame:
     """(ecg_id, target, active, unknown) over the ordered vocabulary."""
-    vocab = vocab_array(knowledge, dataset)
     codes = code_keys("scp_codes")
+    vocab = F.col("_vocab")
     labels = F.transform(vocab, lambda e: e["label"])
+    staged = with_vocab(records.select("ecg_id", "scp_codes"), knowledge, dataset)
     target = multi_hot(codes, vocab)
-    return records.select(
+    return staged.select(
         "ecg_id", target.alias("target"),
         active_labels(target, vocab).alias("active"),
         F.array_sort(F.array_except(codes, labels)).alias("unknown"))
@@ -190,10 +246,22 @@ def multi_hot_labels(records: DataFrame, knowledge: DataFrame,
 
 def label_background(records: DataFrame, knowledge: DataFrame,
                      dataset: str = "ptbxl") -> DataFrame:
-    vocab = vocab_array(knowledge, dataset)
     codes = code_keys("scp_codes")
-    return records.select("ecg_id", background_text(codes, vocab).alias("background"),
-                          described_count(codes, vocab).alias("n_described"))
+    vocab = F.col("_vocab")
+    staged = with_vocab(records.select("ecg_id", "scp_codes"), knowledge, dataset)
+    return staged.select("ecg_id", background_text(codes, vocab).alias("background"),
+                         described_count(codes, vocab).alias("n_described"))
+
+
+def label_reports(annotations: DataFrame, knowledge: DataFrame,
+                  dataset: str = "mimic") -> DataFrame:
+    """Fine-tuning text written from each non-empty label list and the
+    background knowledge of its labels."""
+    from ecgframe.functions.text import report_from_labels
+    rows = annotations.filter(F.size("labels") > 0).select("study_id", "labels")
+    staged = with_vocab(rows, knowledge, dataset)
+    bg = background_text(F.col("labels"), F.col("_vocab"))
+    return staged.select("study_id", report_from_labels("labels", bg).alias("text"))
 
 
 def label_queries(knowledge: DataFrame) -> DataFrame:

@@ -18,3 +18,38 @@ def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+# Dictionaries up to this many entries are attached to rows as one map.
+MAX_INLINE_ENTRIES = 50_000
+
+
+def map_each(df: DataFrame, array_col: str, dictionary: DataFrame, out: str,
+             max_inline: int = MAX_INLINE_ENTRIES) -> DataFrame:
+    """Add ``out`` = ``array_col`` with every element replaced by its
+    ``dictionary`` value (columns key, value), or kept when unknown; order and
+    repeats are kept.
+
+    A dictionary of at most ``max_inline`` entries (checked; keys must be
+    unique) becomes one map attached by a scalar subquery, so the lookup is a
+    narrow projection. A larger one is joined: the arrays are exploded with
+    their positions, joined on the key and gathered back per row.
+    """
+    n = dictionary.limit(max_inline + 1).count()
+    if n <= max_inline:
+        as_map = dictionary.select(F.map_from_entries(F.collect_list(
+            F.struct("key", "value")))).scalar()
+        staged = df.withColumn("_dict", as_map)
+        looked = F.transform(array_col, lambda x: F.coalesce(
+            F.try_element_at(F.col("_dict"), x), x))
+        return staged.withColumn(out, looked).drop("_dict")
+    keyed = df.withColumn("_row", F.monotonically_increasing_id())
+    parts = (keyed.select("_row", F.posexplode(array_col).alias("_pos", "key"))
+             .join(dictionary.select("key", "value"), "key", "left")
+             .groupBy("_row")
+             .agg(F.transform(F.array_sort(F.collect_list(
+                 F.struct("_pos", F.coalesce("value", "key").alias("v")))),
+                 lambda e: e["v"]).alias(out)))
+    return (keyed.join(parts, "_row", "left")
+                 .withColumn(out, F.coalesce(F.col(out), F.array().cast("array<string>")))
+                 .drop("_row"))

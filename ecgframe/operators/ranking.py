@@ -90,32 +90,55 @@ def ratio_split(df: DataFrame, seed: int, keys: list[str], test: float = 0.1,
             .drop("_rank", "_n"))
 
 
-def ordered_rank_checkpointed(df: DataFrame, order: list[str], rank_col: str = "_rank",
-                              partitions: int | None = None) -> DataFrame:
-    """Exact 0-based rank in the ascending order of ``order`` (a unique key).
-
-    Range-partitions and sorts once, cuts the lineage with a reliable
-    checkpoint so partition boundaries stay fixed, then adds the sizes of the
-    earlier partitions (a table of one row per partition) to each local
-    position. Keep ``df`` narrow: key columns only, join wider data back.
+# Up to this many rows a running total is computed by one ordered window in a
+# single task; beyond it the rows are range-partitioned and each partition adds
+# the totals of the partitions before it.
+MAX_SINGLE_TASK_ROWS = 1_000_000
+
+
+def running_totals(df: DataFrame, order: list[str], values: list[str],
+                   prefix: str = "_before_", partitions: int | None = None,
+                   max_single_task: int = MAX_SINGLE_TASK_ROWS) -> DataFrame:
+    """Add ``prefix + v`` = sum of ``v`` over all rows strictly before each row
+    in the ascending order of ``order`` (which must identify rows).
+
+    Small inputs (checked) use one global window. Larger ones are range
+    partitioned and sorted once, the lineage is cut by a reliable checkpoint
+    so partition membership is fixed, and each row adds the totals of the
+    earlier partitions (a table with one row per partition) to its running
+    total within its own partition. No task ever holds more than one range
+    partition.
     """
+    n = df.limit(max_single_task + 1).count()
+    if n <= max_single_task:
+        before = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return df.select("*", *[F.coalesce(F.sum(v).over(before), F.lit(0)).alias(prefix + v)
+                                for v in values])
     from ecgframe.session import shared_dir
 
     spark = df.sparkSession
     shared_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ids = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-           .withColumn("_rid", F.monotonically_increasing_id())
-           .checkpoint(eager=True))
-    ids = (ids.withColumn("_part", F.shiftright("_rid", 33))
-              .withColumn("_pos", F.col("_rid").bitwiseAND((1 << 33) - 1)))
-    sizes = ids.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0))
-                           .alias("_offset"))
-    return (ids.join(F.broadcast(offsets), "_part")
-               .withColumn(rank_col, F.col("_offset") + F.col("_pos"))
-               .drop("_rid", "_part", "_pos", "_offset"))
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    staged = (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+              .withColumn("_part", F.spark_partition_id())
+              .checkpoint(eager=True))
+    totals = staged.groupBy("_part").agg(*[F.sum(v).alias("_t_" + v) for v in values])
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", *[F.coalesce(F.sum("_t_" + v).over(earlier), F.lit(0))
+                                       .alias("_o_" + v) for v in values])
+    within = Window.partitionBy("_part").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, -1)
+    out = staged.select("*", *[F.coalesce(F.sum(v).over(within), F.lit(0)).alias("_w_" + v)
+                               for v in values])
+    out = out.join(F.broadcast(offsets), "_part")
+    return out.select(*df.columns, *[(F.col("_o_" + v) + F.col("_w_" + v)).alias(prefix + v)
+                                     for v in values])
+
+
+def exact_rank(df: DataFrame, order: list[str], rank_col: str = "_rank") -> DataFrame:
+    """Exact 0-based rank in the ascending order of ``order`` (a unique key)."""
+    ranked = running_totals(df.withColumn("_one", F.lit(1).cast("long")), order, ["_one"])
+    return ranked.select(*df.columns, F.col("_before__one").alias(rank_col))
 
 
 def last_k_positions(df: DataFrame, order_col: str, k: int, pos_col: str = "_from_end") -> DataFrame:

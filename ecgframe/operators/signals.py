@@ -178,8 +178,7 @@ def resample_signals(waveforms: DataFrame, factor: int = 5) -> DataFrame:
         _resample_udf(factor)("signal").alias("signal"))
 
 
-@F.pandas_udf(STATS_TYPE)
-def _signal_stats(signals: pd.Series) -> pd.DataFrame:
+def _signal_stats_rows(signals: pd.Series) -> pd.DataFrame:
     n, mean, m2 = [], [], []
     for s in signals:
         flat = np.concatenate(_as_matrix(s)) if s is not None and len(s) else np.zeros(0)
@@ -201,7 +200,8 @@ def fit_standardizer(waveforms: DataFrame, records: DataFrame,
     train = records.filter(train_folds if train_folds is not None
                            else F.col("strat_fold") <= 8).select("ecg_id")
     rows = readable(waveforms).join(train, "ecg_id", "left_semi")
-    stats = rows.select(_signal_stats("signal").alias("s")).select("s.*")
+    signal_stats = F.pandas_udf(_signal_stats_rows, STATS_TYPE)
+    stats = rows.select(signal_stats("signal").alias("s")).select("s.*")
     agg = stats.agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("mean")).alias("_s1"),
                     F.sum("m2").alias("_m2"),
                     F.sum(F.col("n") * F.col("mean") * F.col("mean")).alias("_s2"))
@@ -215,12 +215,15 @@ def fit_standardizer(waveforms: DataFrame, records: DataFrame,
 
 def standardize_signals(waveforms: DataFrame, stats: DataFrame) -> DataFrame:
     """(x - mean) / std with the fitted one-row statistics; non-finite -> 0 first."""
-    mean = stats.select("mean").scalar()
-    std = stats.select("std").scalar()
+    mean, std = F.col("_mean"), F.col("_std")
     out = F.transform("signal", lambda lead: F.transform(
         lead, lambda x: ((F.when(sg.is_finite(x), x.cast("double")).otherwise(0.0) - mean)
                          / std).cast("float")))
-    return readable(waveforms).select("ecg_id", out.alias("signal"))
+    # The fitted statistics are one row: attached by scalar subqueries, never joined.
+    staged = (readable(waveforms).select("ecg_id", "signal")
+              .withColumn("_mean", stats.select("mean").scalar())
+              .withColumn("_std", stats.select("std").scalar()))
+    return staged.select("ecg_id", out.alias("signal"))
 
 
 def map_signals(waveforms: DataFrame, fn: Callable[[np.ndarray, int], np.ndarray],

@@ -61,3 +61,9 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path below the shared checkpoint folder."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def output_dir(spark: SparkSession, job: str) -> str:
+    """Where a job run writes its tables: a new folder per run below the shared
+    checkpoint folder, so reruns never overwrite or mix with earlier output."""
+    return scratch_path(spark, f"out/{job}")
