@@ -57,20 +57,6 @@ def swap_positions(values: str | Column, i: Column, j: Column) -> Column:
                        .when(k == j, _col(values)[i]).otherwise(x))
 
 
-def pool_lead(lead: Column, bins: int) -> Column:
-    """Adaptive average pooling of one lead into ``bins`` overlapping bins."""
-    n = F.size(lead)
-
-    def one_bin(i: Column) -> Column:
-        start = F.floor(i * n / bins)
-        stop = F.ceil((i + 1) * n / bins)
-        part = F.slice(lead, (start + 1).cast("int"), (stop - start).cast("int"))
-        total = F.aggregate(part, F.lit(0.0), lambda acc, x: acc + x.cast("double"))
-        return total / F.size(part)
-
-    return F.when(n > 0, F.transform(F.sequence(F.lit(0), F.lit(bins - 1)), one_bin))
-
-
 def sum_samples(signal: str | Column) -> Column:
     """Sum of all samples (double) with non-finite samples as 0."""
     return F.aggregate(_col(signal), F.lit(0.0), lambda acc, lead: acc + F.aggregate(

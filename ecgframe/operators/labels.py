@@ -230,25 +230,30 @@ def described_count(codes: Column, vocab: Column) -> Column:
                            & e["description"].isNotNull()))
 
 
+def with_codes(records: DataFrame, name: str = "_codes") -> DataFrame:
+    """Add the record's statement codes as an array column. Later expressions
+    refer to the column, so the dictionary literal is parsed once per row and
+    not once per vocabulary entry inside array lambdas."""
+    return records.withColumn(name, code_keys("scp_codes"))
+
+
 def multi_hot_labels(records: DataFrame, knowledge: DataFrame,
                      dataset: str = "ptbxl") -> DataFrame:
     """(ecg_id, target, active, unknown) over the ordered vocabulary."""
-    codes = code_keys("scp_codes")
-    vocab = F.col("_vocab")
-    labels = F.transform(vocab, lambda e: e["label"])
-    staged = with_vocab(records.select("ecg_id", "scp_codes"), knowledge, dataset)
-    target = multi_hot(codes, vocab)
-    return staged.select(
-        "ecg_id", target.alias("target"),
-        active_labels(target, vocab).alias("active"),
-        F.array_sort(F.array_except(codes, labels)).alias("unknown"))
+    codes, vocab = F.col("_codes"), F.col("_vocab")
+    staged = with_vocab(with_codes(records.select("ecg_id", "scp_codes")), knowledge, dataset)
+    encoded = staged.select("ecg_id", "_vocab", multi_hot(codes, vocab).alias("target"),
+                            F.array_sort(F.array_except(
+                                codes, F.transform(vocab, lambda e: e["label"])))
+                            .alias("unknown"))
+    return encoded.select("ecg_id", "target",
+                          active_labels(F.col("target"), vocab).alias("active"), "unknown")
 
 
 def label_background(records: DataFrame, knowledge: DataFrame,
                      dataset: str = "ptbxl") -> DataFrame:
-    codes = code_keys("scp_codes")
-    vocab = F.col("_vocab")
-    staged = with_vocab(records.select("ecg_id", "scp_codes"), knowledge, dataset)
+    codes, vocab = F.col("_codes"), F.col("_vocab")
+    staged = with_vocab(with_codes(records.select("ecg_id", "scp_codes")), knowledge, dataset)
     return staged.select("ecg_id", background_text(codes, vocab).alias("background"),
                          described_count(codes, vocab).alias("n_described"))
 

@@ -96,9 +96,14 @@ def roc_auc(scored: DataFrame, label: str = "label", score: str = "score",
     ties count half. auc is null for a label lacking either class; macro_auc
     is the mean of the non-null aucs, attached to every row.
     """
+    from ecgframe.session import shared_dir
+    shared_dir(scored.sparkSession)
+    # Scoring upstream is expensive; the counts are checkpointed once so the
+    # size checks and the two passes below read them instead of rescoring.
     counts = (scored.groupBy(label, score)
               .agg(F.sum(F.when(F.col(truth) == 1, 1).otherwise(0)).cast("long").alias("_pos"),
-                   F.sum(F.when(F.col(truth) == 1, 0).otherwise(1)).cast("long").alias("_neg")))
+                   F.sum(F.when(F.col(truth) == 1, 0).otherwise(1)).cast("long").alias("_neg"))
+              .checkpoint(eager=True))
     ranked = running_totals(counts, [label, score], ["_neg"])
     per_label = counts.groupBy(label).agg(F.sum("_neg").alias("_label_neg"))
     label_start = running_totals(per_label, [label], ["_label_neg"])

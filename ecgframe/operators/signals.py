@@ -102,11 +102,31 @@ def flat_leads(waveforms: DataFrame) -> DataFrame:
                     "all_flat"))
 
 
+def adaptive_average(x: np.ndarray, bins: int) -> np.ndarray:
+    """Bin i is the mean of x[floor(i*L/bins) : ceil((i+1)*L/bins)] (bins may
+    overlap), from one cumulative sum."""
+    n = x.size
+    if n == 0:
+        return np.zeros(0)
+    i = np.arange(bins)
+    start = (i * n) // bins
+    stop = -((-(i + 1) * n) // bins)
+    cs = np.concatenate([[0.0], np.cumsum(x, dtype=np.float64)])
+    return (cs[stop] - cs[start]) / (stop - start)
+
+
+def _pool_udf(bins: int):
+    @F.pandas_udf("array<array<double>>")
+    def pool(signals: pd.Series) -> pd.Series:
+        return pd.Series([[adaptive_average(x, bins) for x in _as_matrix(s)]
+                          for s in signals])
+    return pool
+
+
 def pool_tokens(waveforms: DataFrame, bins: int = 100) -> DataFrame:
-    """Adaptive average pooling of each (sanitised) lead to ``bins`` values."""
-    clean = sg.sanitize("signal")
-    return readable(waveforms).select(
-        "ecg_id", F.transform(clean, lambda lead: sg.pool_lead(lead, bins)).alias("pooled"))
+    """Adaptive average pooling of each (sanitised) lead to ``bins`` values,
+    in one vectorised pass per Arrow batch."""
+    return readable(waveforms).select("ecg_id", _pool_udf(bins)("signal").alias("pooled"))
 
 
 # ---------------------------------------------------------------- NumPy kernels

@@ -221,9 +221,8 @@ def build_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     checked to be small), so wide rows move at most once.
     """
     t = Tables(spark, data_dir)
-    codes = K.code_keys("scp_codes")
-    vocab = F.col("_vocab")
-    records = L.with_vocab(t.ptbxl_records.select("ecg_id", "scp_codes", "report"),
+    codes, vocab = F.col("_codes"), F.col("_vocab")
+    records = L.with_vocab(L.with_codes(t.ptbxl_records.select("ecg_id", "scp_codes", "report")),
                            t.label_knowledge, "ptbxl")
     narrow = records.select(
         "ecg_id", F.array_sort(F.array_distinct(codes)).alias("labels"),

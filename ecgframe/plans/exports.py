@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ecgframe.functions import signal as sg
-from ecgframe.functions.codes import code_keys
 from ecgframe.operators import labels as L
 from ecgframe.operators.lookup import small_side
 from ecgframe.plans.datasets import MAX_BROADCAST_RECORDS
@@ -30,10 +29,9 @@ def export_tensor_shards(spark: SparkSession, data_dir: str, rows_per_shard: int
     """Sanitised signals and PTB-XL multi-hot targets written as ``.npy``
     shards; returns the key manifest (file and row of every record)."""
     t = Tables(spark, data_dir)
-    codes = code_keys("scp_codes")
-    targets = L.with_vocab(t.ptbxl_records.select("ecg_id", "scp_codes"), t.label_knowledge,
-                           "ptbxl").select("ecg_id", L.multi_hot(codes, F.col("_vocab"))
-                                           .alias("target"))
+    targets = L.with_vocab(L.with_codes(t.ptbxl_records.select("ecg_id", "scp_codes")),
+                           t.label_knowledge, "ptbxl").select(
+        "ecg_id", L.multi_hot(F.col("_codes"), F.col("_vocab")).alias("target"))
     signals = t.waveforms.filter(F.col("signal").isNotNull()).select(
         "ecg_id", "fs", sg.sanitize("signal").alias("signal"))
     examples = signals.join(small_side(targets, MAX_BROADCAST_RECORDS), "ecg_id")
