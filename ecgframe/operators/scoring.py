@@ -17,8 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ecgframe.functions import signal as sg
-from ecgframe.operators.ranking import running_totals
+from ecgframe.operators.ranking import MAX_SINGLE_TASK_ROWS, running_totals
 
 
 def _dense(signal, n_leads: int | None = None, width: int | None = None) -> np.ndarray:
@@ -87,7 +86,7 @@ def global_embedding(pooled: DataFrame, weights: Sequence[Sequence[float]],
 
 
 def roc_auc(scored: DataFrame, label: str = "label", score: str = "score",
-            truth: str = "truth") -> DataFrame:
+            truth: str = "truth", max_single_task: int = MAX_SINGLE_TASK_ROWS) -> DataFrame:
     """Exact ROC AUC per label: (label, n_pos, n_neg, auc, macro_auc).
 
     Rows are first reduced to counts per (label, score), so repeated scores
@@ -104,9 +103,11 @@ def roc_auc(scored: DataFrame, label: str = "label", score: str = "score",
               .agg(F.sum(F.when(F.col(truth) == 1, 1).otherwise(0)).cast("long").alias("_pos"),
                    F.sum(F.when(F.col(truth) == 1, 0).otherwise(1)).cast("long").alias("_neg"))
               .checkpoint(eager=True))
-    ranked = running_totals(counts, [label, score], ["_neg"])
+    ranked = running_totals(counts, [label, score], ["_neg"],
+                            max_single_task=max_single_task)
     per_label = counts.groupBy(label).agg(F.sum("_neg").alias("_label_neg"))
-    label_start = running_totals(per_label, [label], ["_label_neg"])
+    label_start = running_totals(per_label, [label], ["_label_neg"],
+                                 max_single_task=max_single_task)
     joined = ranked.join(F.broadcast(label_start.select(label, "_before__label_neg")), label)
     below = F.col("_before__neg") - F.col("_before__label_neg")
     wins = F.col("_pos") * (below + F.col("_neg") * 0.5)
@@ -133,9 +134,3 @@ def tokenize_texts(df: DataFrame, text: str, make_tokenizer: Callable[[], Callab
     out = df.withColumn(output, tokenize(F.lower(F.coalesce(F.col(text), F.lit("")))))
     return out.withColumn("n_tokens", F.size(output))
 
-
-def lead_means(signal: str | Column) -> Column:
-    """Mean of each lead with non-finite samples as 0 (null for an empty lead)."""
-    clean = sg.sanitize(signal)
-    return F.transform(clean, lambda lead: F.aggregate(
-        lead, F.lit(0.0), lambda a, x: a + x.cast("double")) / F.size(lead))
