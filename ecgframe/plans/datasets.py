@@ -293,3 +293,23 @@ w AS (SELECT *, coalesce(max(val_auc) OVER (PARTITION BY run_id ORDER BY epoch
              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS prior FROM e)
 SELECT run_id, epoch, val_auc FROM w WHERE val_auc > prior
 """
+
+
+# ------------------------------------------------------------ wave reports
+
+def ptbxl_wave_reports(spark: SparkSession, data_dir: str, style: str = "plain") -> DataFrame:
+    """Each PTB-XL record with a readable waveform: its translated report
+    (newest good translation, else the German report, else '') with the
+    record's eight measured wave features appended as text.
+
+    Beats are measured on the signal table; only the narrow feature row per
+    record meets the record metadata, so no signal is shuffled.
+    """
+    from ecgframe.operators import beats as B
+    t = Tables(spark, data_dir)
+    keys = t.ptbxl_records.select("ecg_id")
+    features = B.wave_features(keys, t.waveforms).filter(F.col("wave_text").isNotNull())
+    texts = translated_text(t.ptbxl_records, t.translation_log)
+    joined = texts.join(features.select("ecg_id", "wave_text", "wave_status"), "ecg_id")
+    return joined.select("ecg_id", tx.append_wave_text("text", F.col("wave_text"), style)
+                         .alias("text"), "wave_text", "wave_status")

@@ -189,7 +189,7 @@ def heart_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def beat_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per record: mean intervals in ms, Bazett QTc, mean wave positions, text."""
-    return B.summarize_beats(delineate_beats(spark, data_dir))
+    return B.summarize_beats(B.record_beats(_waveforms(spark, data_dir)))
 
 
 def wave_features(spark: SparkSession, data_dir: str) -> DataFrame:

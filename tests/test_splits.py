@@ -107,7 +107,7 @@ def test_assign_batches(spark, batch_size, shards):
     assert shards == 1 and batch_size > n or epoch3 != epoch2
 
 
-@pytest.mark.parametrize("n", [1, 2, 9, 10, 11, 19, 100, 101])
+@pytest.mark.parametrize("n", [1, 2, 9, 10, 11, 19, 100, 101, 21388])
 def test_eight_one_one_sizes(spark, n):
     df = spark.createDataFrame([(i,) for i in range(n)], "ecg_id long")
     counts = as_dict(datasets.eight_one_one(df, ["ecg_id"]).groupBy("split").count(),
@@ -141,3 +141,10 @@ def test_running_totals_both_paths_agree(spark, limit):
         expected[(g, s)] = total
         total += v
     assert got == expected
+
+
+def test_twenty_five_patients_split_22_1_2(spark):
+    df = spark.createDataFrame([(i, i) for i in range(25)], "ecg_id long, patient_id long")
+    out = S.patient_split_manifest(df, 42, 0.9, 0.95, "patient_id")
+    counts = as_dict(out.groupBy("split").count(), "split", "count")
+    assert counts == {"train": 22, "val": 1, "test": 2}
