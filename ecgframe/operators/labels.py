@@ -15,9 +15,9 @@ from ecgframe.functions.codes import code_keys
 from ecgframe.operators.lookup import small_side
 from ecgframe.operators.ranking import exact_rank
 
-# A label list with up to this many entries is attached to every row as one
-# array; beyond it, label filters fall back to a shuffle join.
-MAX_INLINE_LABELS = 50_000
+# A label set with up to this many entries is placed in the plan as a literal
+# set; beyond it, label filters fall back to a shuffle join.
+MAX_INLINE_LABELS = 5_000
 
 TASKS = ("all", "diagnostic", "subdiagnostic", "superdiagnostic", "form", "rhythm")
 MARKERS = ("delete", "delete_all")
@@ -138,21 +138,20 @@ def keep_listed(df: DataFrame, labels: str, allowed: DataFrame, out: str,
     """Add ``out`` = the elements of array ``labels`` found in ``allowed.label``,
     in their original order with repeats.
 
-    When ``allowed`` holds at most ``max_inline`` labels (checked, it is an
-    aggregate of distinct labels) it is attached to every row as one array by
-    a scalar subquery and the lists are filtered in place: no shuffle of the
-    annotation rows. Beyond that bound the lists are exploded with positions,
-    semi-joined to ``allowed`` (a shuffle join that AQE splits when skewed) and
-    regrouped per row.
+    ``allowed`` is usually an aggregate over the large table (its frequent
+    labels). It is evaluated once, fetching at most ``max_inline + 1`` labels:
+    when that proves it small, the labels become a literal set in the plan
+    (a hash-set membership test per element) and the lists are filtered in
+    place, with no shuffle of the rows. Beyond the bound the lists are
+    exploded with positions, semi-joined to ``allowed`` (a shuffle join that
+    AQE splits when a label is hot) and regrouped per row.
     """
-    n_allowed = allowed.select("label").limit(max_inline + 1).count()
-    if n_allowed <= max_inline:
-        listed = allowed.select(F.coalesce(F.collect_set("label"),
-                                           F.array().cast("array<string>"))).scalar()
-        return (df.withColumn("_allowed", listed)
-                  .withColumn(out, F.filter(F.col(labels),
-                                            lambda x: F.array_contains(F.col("_allowed"), x)))
-                  .drop("_allowed"))
+    fetched = [r[0] for r in allowed.select("label").filter(F.col("label").isNotNull())
+               .limit(max_inline + 1).collect()]
+    if len(fetched) <= max_inline:
+        if not fetched:
+            return df.withColumn(out, F.array().cast("array<string>"))
+        return df.withColumn(out, F.filter(F.col(labels), lambda x: x.isin(*fetched)))
     keyed = df.withColumn("_row", F.monotonically_increasing_id())
     parts = (keyed.select("_row", F.posexplode(labels).alias("_pos", "label"))
              .join(allowed.select("label"), "label", "left_semi")

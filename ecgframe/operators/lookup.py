@@ -20,8 +20,9 @@ def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
-# Dictionaries up to this many entries are attached to rows as one map.
-MAX_INLINE_ENTRIES = 50_000
+# Dictionaries up to this many entries are attached to rows as one map
+# (looked up by scanning its keys); larger ones are joined.
+MAX_INLINE_ENTRIES = 5_000
 
 
 def map_each(df: DataFrame, array_col: str, dictionary: DataFrame, out: str,

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ecgframe.operators.lookup import small_side
 from ecgframe.operators.ranking import MAX_SINGLE_TASK_ROWS, running_totals
 
 
@@ -108,7 +109,7 @@ def roc_auc(scored: DataFrame, label: str = "label", score: str = "score",
     per_label = counts.groupBy(label).agg(F.sum("_neg").alias("_label_neg"))
     label_start = running_totals(per_label, [label], ["_label_neg"],
                                  max_single_task=max_single_task)
-    joined = ranked.join(F.broadcast(label_start.select(label, "_before__label_neg")), label)
+    joined = ranked.join(small_side(label_start.select(label, "_before__label_neg")), label)
     below = F.col("_before__neg") - F.col("_before__label_neg")
     wins = F.col("_pos") * (below + F.col("_neg") * 0.5)
     per = joined.groupBy(label).agg(F.sum("_pos").alias("n_pos"), F.sum("_neg").alias("n_neg"),
