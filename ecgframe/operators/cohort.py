@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ecgframe.operators.arrays import each_element
+
 STUDY_COLUMNS = ("study_id", "subject_id", "file_name", "ecg_time", "path", "cart_id",
                  "received_at")
 
@@ -40,11 +42,11 @@ def ecgs_during_admission(studies: DataFrame, admissions: DataFrame) -> DataFram
     """
     ecgs = (distinct_studies(studies, ("study_id", "subject_id", "ecg_time"))
             .withColumn("_day", F.to_date("ecg_time")))
-    stays = (admissions.filter(F.col("dischtime").isNotNull()
+    closed = admissions.filter(F.col("dischtime").isNotNull()
                                & (F.col("dischtime") >= F.col("admittime")))
-             .select("hadm_id", "subject_id", "admittime", "dischtime", "age", "gender",
-                     F.explode(F.sequence(F.to_date("admittime"), F.to_date("dischtime")))
-                     .alias("_day")))
+    stays = each_element(closed, F.sequence(F.to_date("admittime"), F.to_date("dischtime")),
+                         "_day", ("hadm_id", "subject_id", "admittime", "dischtime", "age",
+                                  "gender"))
     joined = ecgs.join(stays, ["subject_id", "_day"])
     return (joined.filter(F.col("ecg_time").between(F.col("admittime"), F.col("dischtime")))
             .select("study_id", "subject_id", "hadm_id", "ecg_time", "age", "gender"))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ecgframe.functions.codes import code_keys
+from ecgframe.operators.arrays import each_element
 from ecgframe.operators.lookup import small_side
 from ecgframe.operators.ranking import exact_rank
 
@@ -95,10 +96,10 @@ def rollup_labels(records: DataFrame, statements: DataFrame,
                   tasks: tuple[str, ...] = TASKS, key: str = "ecg_id") -> DataFrame:
     """One row per (record, task): distinct, sorted labels and their number."""
     wide = rollup_wide(records, statements, key)
-    per_task = F.explode(F.array(*[
-        F.struct(F.lit(t).alias("task"), F.col(t).alias("labels")) for t in tasks]))
-    return (wide.select(key, per_task.alias("t"))
-                .select(key, "t.task", "t.labels", F.size("t.labels").alias("n_labels")))
+    per_task = F.array(*[
+        F.struct(F.lit(t).alias("task"), F.col(t).alias("labels")) for t in tasks])
+    return (each_element(wide, per_task, "t", (key,))
+            .select(key, "t.task", "t.labels", F.size("t.labels").alias("n_labels")))
 
 
 def task_labels(records: DataFrame, statements: DataFrame, task: str,
@@ -122,7 +123,7 @@ def prune_by_record_frequency(labelled: DataFrame, min_samples: int,
 
 def label_occurrences(annotations: DataFrame, labels: str = "labels") -> DataFrame:
     """(label, n): occurrences over all rows, counting repeats within a list."""
-    return (annotations.select(F.explode(labels).alias("label"))
+    return (each_element(annotations, labels, "label")
             .groupBy("label").agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -174,7 +175,7 @@ def prune_rare_labels(annotations: DataFrame, min_count: int, labels: str = "lab
 
 def build_vocab(annotations: DataFrame, labels: str = "labels") -> DataFrame:
     """Distinct labels with a 0-based index in ascending binary order."""
-    distinct = annotations.select(F.explode(labels).alias("label")).distinct()
+    distinct = each_element(annotations, labels, "label").distinct()
     return exact_rank(distinct, ["label"], "idx").select(
         "label", F.col("idx").cast("int").alias("idx"))
 
@@ -291,8 +292,8 @@ def form_rhythm_reports(records: DataFrame, statements: DataFrame) -> DataFrame:
                        carry=("report",))
     subsets = F.array(F.when(F.size("form") > 0, F.lit("form")),
                       F.when(F.size("rhythm") > 0, F.lit("rhythm")))
-    return (wide.select("ecg_id", F.explode(subsets).alias("subset"), "report")
-                .filter(F.col("subset").isNotNull()))
+    return (each_element(wide, subsets, "subset", ("ecg_id", "report"))
+            .filter(F.col("subset").isNotNull()).select("ecg_id", "subset", "report"))
 
 
 def superclass_counts_by_split(records: DataFrame, statements: DataFrame,
@@ -301,7 +302,7 @@ def superclass_counts_by_split(records: DataFrame, statements: DataFrame,
     classes = task_labels(records.select("ecg_id", "scp_codes", "strat_fold"), statements,
                           "superdiagnostic", carry=("strat_fold",))
     split = F.when(F.col("strat_fold") == test_fold, "test").otherwise("train")
-    return (classes.select(F.explode("labels").alias("class"), split.alias("split"))
+    return (each_element(classes.withColumn("split", split), "labels", "class", ("split",))
             .groupBy("class", "split").agg(F.count(F.lit(1)).alias("n")))
 
 

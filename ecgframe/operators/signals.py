@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ecgframe.functions import signal as sg
+from ecgframe.operators.arrays import each_element
 
 SIGNAL_TYPE = T.ArrayType(T.ArrayType(T.FloatType()))
 STATS_TYPE = T.StructType([T.StructField("n", T.LongType()),
@@ -93,9 +94,9 @@ def flat_leads(waveforms: DataFrame) -> DataFrame:
     flags = F.transform("signal", lambda lead: (F.size(lead) > 0)
                         & F.forall(lead, lambda x: x == F.lit(0.0).cast("float")))
     rows = readable(waveforms).select("ecg_id", "lead_names", flags.alias("_flat"))
-    return (rows.select("ecg_id", "lead_names",
-                        F.forall("_flat", lambda f: f).alias("all_flat"),
-                        F.posexplode("_flat").alias("lead_index", "_is_flat"))
+    rows = rows.withColumn("all_flat", F.forall("_flat", lambda f: f))
+    return (each_element(rows, "_flat", "_is_flat", ("ecg_id", "lead_names", "all_flat"),
+                         position="lead_index")
             .filter("_is_flat")
             .select("ecg_id", F.col("lead_index").cast("int"),
                     F.try_element_at("lead_names", F.col("lead_index") + 1).alias("lead_name"),

@@ -14,6 +14,7 @@ from ecgframe.functions import codes as K
 from ecgframe.functions import text as tx
 from ecgframe.functions.signal import sanitize
 from ecgframe.operators import labels as L
+from ecgframe.operators.arrays import each_element
 from ecgframe.operators import splits as S
 from ecgframe.operators import translation as TR
 from ecgframe.operators.lookup import map_each, small_side
@@ -114,7 +115,7 @@ def build_shaoxing_labelled(headers: DataFrame, snomed_terms: DataFrame,
         "record",
         F.when(F.size(cm) >= 3, K.normalized_code_set(H.comment_value(cm[2], "Dx:")))
         .otherwise(F.array().cast("array<string>")).alias("codes"))
-    frequent = (rows.select(F.explode("codes").alias("label")).groupBy("label")
+    frequent = (each_element(rows, "codes", "label").groupBy("label")
                 .agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > min_records))
     kept = L.keep_listed(rows, "codes", frequent, "_kept")
     kept = kept.filter(F.size("_kept") > 0).select("record", F.col("_kept").alias("codes"))
