@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from ecgframe.functions import text as tx
 from ecgframe.operators.labels import MARKERS
 from ecgframe.operators.translation import _call_client
+from ecgframe.session import path_exists
+
+STORE_SCHEMA = "dataset string, label string, description string, status string"
 
 
 def pending_label_descriptions(knowledge: DataFrame, kind: str = "explain") -> DataFrame:
@@ -40,13 +43,10 @@ def describe_labels(knowledge: DataFrame, client_factory: Callable[[], object],
         cjk_descriptions(knowledge).join(knowledge, ["dataset", "label", "description"])
         .filter(~F.col("label").isin(*MARKERS))
         .select("dataset", "label", tx.build_prompt(F.col("name"), kind).alias("prompt")))
-    if out_path is not None:
-        spark = knowledge.sparkSession
-        try:
-            done = spark.read.parquet(out_path).filter(F.col("status") == "ok")
-            todo = todo.join(done.select("dataset", "label"), ["dataset", "label"], "left_anti")
-        except Exception:  # no store yet: everything is pending
-            pass
+    if out_path is not None and path_exists(knowledge.sparkSession, out_path):
+        done = (knowledge.sparkSession.read.schema(STORE_SCHEMA).parquet(out_path)
+                .filter(F.col("status") == "ok"))
+        todo = todo.join(done.select("dataset", "label"), ["dataset", "label"], "left_anti")
     answered = todo.mapInPandas(_call_client(client_factory, "prompt"),
                                 "dataset string, label string, target string")
     out = answered.select(
@@ -56,7 +56,7 @@ def describe_labels(knowledge: DataFrame, client_factory: Callable[[], object],
         F.when(F.col("target") == "error", "error").otherwise("ok").alias("status"))
     if out_path is not None:
         out.write.mode("append").parquet(out_path)
-        return knowledge.sparkSession.read.parquet(out_path)
+        return knowledge.sparkSession.read.schema(STORE_SCHEMA).parquet(out_path)
     return out
 
 

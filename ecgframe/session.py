@@ -67,3 +67,12 @@ def output_dir(spark: SparkSession, job: str) -> str:
     """Where a job run writes its tables: a new folder per run below the shared
     checkpoint folder, so reruns never overwrite or mix with earlier output."""
     return scratch_path(spark, f"out/{job}")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the file system the session's Hadoop
+    configuration resolves for it (local, HDFS, object stores)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    return bool(hpath.getFileSystem(conf).exists(hpath))
