@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ecgframe.operators.lookup import small_side
+from ecgframe.session import cap_arrow_batches
 from ecgframe.operators.ranking import MAX_SINGLE_TASK_ROWS, running_totals
 
 
@@ -58,6 +59,7 @@ def score_signals(waveforms: DataFrame, make_model: Callable[[], Callable[[np.nd
                                           output: list(scores)}))
             if outs:
                 yield pd.concat(outs, ignore_index=True)
+    cap_arrow_batches(waveforms.sparkSession)
     rows = waveforms.filter(F.col("signal").isNotNull()).select(key, "fs", "signal")
     return rows.mapInPandas(run, f"{key} long, fs int, {output} array<float>")
 

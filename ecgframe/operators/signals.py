@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from ecgframe.functions import signal as sg
 from ecgframe.operators.arrays import each_element
+from ecgframe.session import cap_arrow_batches
 
 SIGNAL_TYPE = T.ArrayType(T.ArrayType(T.FloatType()))
 STATS_TYPE = T.StructType([T.StructField("n", T.LongType()),
@@ -29,6 +30,12 @@ def readable(waveforms: DataFrame) -> DataFrame:
     return waveforms.filter(F.col("signal").isNotNull())
 
 
+def _to_python(waveforms: DataFrame) -> DataFrame:
+    """Readable waveforms about to be shipped to Python workers."""
+    cap_arrow_batches(waveforms.sparkSession)
+    return readable(waveforms)
+
+
 def quarantine(waveforms: DataFrame) -> DataFrame:
     """Status per record, first match wins: unreadable (null signal), ragged
     (unequal lead lengths or lead count differs from lead_names), nonfinite
@@ -127,7 +134,7 @@ def _pool_udf(bins: int):
 def pool_tokens(waveforms: DataFrame, bins: int = 100) -> DataFrame:
     """Adaptive average pooling of each (sanitised) lead to ``bins`` values,
     in one vectorised pass per Arrow batch."""
-    return readable(waveforms).select("ecg_id", _pool_udf(bins)("signal").alias("pooled"))
+    return _to_python(waveforms).select("ecg_id", _pool_udf(bins)("signal").alias("pooled"))
 
 
 # ---------------------------------------------------------------- NumPy kernels
@@ -164,7 +171,7 @@ def _zscore_udf(axis: str):
 def zscore_signals(waveforms: DataFrame, axis: str = "lead") -> DataFrame:
     """(x - mean) / (population std + 1e-8) per lead, or per sample index
     across leads (``axis='instant'``); non-finite samples count as 0."""
-    return readable(waveforms).select("ecg_id", _zscore_udf(axis)("signal").alias("signal"))
+    return _to_python(waveforms).select("ecg_id", _zscore_udf(axis)("signal").alias("signal"))
 
 
 def fourier_resample(x: np.ndarray, m: int) -> np.ndarray:
@@ -194,7 +201,7 @@ def _resample_udf(factor: int):
 
 def resample_signals(waveforms: DataFrame, factor: int = 5) -> DataFrame:
     """Fourier-resample every lead to floor(n / factor) samples."""
-    return readable(waveforms).select(
+    return _to_python(waveforms).select(
         "ecg_id", (F.col("fs") / F.lit(float(factor))).alias("fs_out"),
         _resample_udf(factor)("signal").alias("signal"))
 
@@ -220,7 +227,7 @@ def fit_standardizer(waveforms: DataFrame, records: DataFrame,
     """
     train = records.filter(train_folds if train_folds is not None
                            else F.col("strat_fold") <= 8).select("ecg_id")
-    rows = readable(waveforms).join(train, "ecg_id", "left_semi")
+    rows = _to_python(waveforms).join(train, "ecg_id", "left_semi")
     signal_stats = F.pandas_udf(_signal_stats_rows, STATS_TYPE)
     stats = rows.select(signal_stats("signal").alias("s")).select("s.*")
     agg = stats.agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("mean")).alias("_s1"),
@@ -262,7 +269,7 @@ def map_signals(waveforms: DataFrame, fn: Callable[[np.ndarray, int], np.ndarray
                 mat[i, :x.size] = x
             out.append(np.asarray(fn(mat, int(rate))).tolist())
         return pd.Series(out)
-    return readable(waveforms).select("ecg_id", "fs", apply("signal", "fs").alias("signal"))
+    return _to_python(waveforms).select("ecg_id", "fs", apply("signal", "fs").alias("signal"))
 
 
 def zero_signals(waveforms: DataFrame) -> DataFrame:

@@ -182,11 +182,14 @@ def mimic_labelled(spark: SparkSession, data_dir: str, min_count: int = 2000,
 
 # ------------------------------------------------------------------ PTB-XL
 
-def translated_text(records: DataFrame, log: DataFrame) -> DataFrame:
-    """(ecg_id, text): newest good translation, else the German report, else ''."""
+def translated_text(records: DataFrame, log: DataFrame, carry: tuple[str, ...] = ()
+                    ) -> DataFrame:
+    """(ecg_id, *carry, text): newest good translation, else the German
+    report, else ''. ``carry`` names record columns kept alongside."""
     good = TR.latest_good(log)
-    return (records.select("ecg_id", "report").join(good, "ecg_id", "left")
-            .select("ecg_id", F.coalesce("translation", "report", F.lit("")).alias("text")))
+    return (records.select("ecg_id", "report", *carry).join(good, "ecg_id", "left")
+            .select("ecg_id", *carry,
+                    F.coalesce("translation", "report", F.lit("")).alias("text")))
 
 
 def build_ptbxl_labelled(records: DataFrame, statements: DataFrame, log: DataFrame,
@@ -244,8 +247,7 @@ def text_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None
     t = Tables(spark, data_dir)
     mimic = build_mimic_text_pairs(t.ecg_studies, t.machine_reports).select(
         F.lit("mimic").alias("dataset"), F.col("path").alias("record"), "split", "text")
-    ptb = (t.ptbxl_records.select("ecg_id", "report", "filename_hr", "strat_fold")
-           .join(translated_text(t.ptbxl_records, t.translation_log), "ecg_id")
+    ptb = (translated_text(t.ptbxl_records, t.translation_log, ("filename_hr", "strat_fold"))
            .select(F.lit("ptbxl").alias("dataset"), F.col("filename_hr").alias("record"),
                    F.when(F.col("strat_fold") == 10, "test").otherwise("train").alias("split"),
                    tx.clean_translated_report("text").alias("text")))

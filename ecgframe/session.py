@@ -76,3 +76,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     return bool(hpath.getFileSystem(conf).exists(hpath))
+
+
+# One 12-lead record at 500 Hz is about 240 KB, so Arrow batches of signals
+# are kept to a few hundred rows per Python worker.
+SIGNAL_BATCH_ROWS = 256
+
+
+def cap_arrow_batches(spark: SparkSession, rows: int = SIGNAL_BATCH_ROWS) -> None:
+    """Lower ``spark.sql.execution.arrow.maxRecordsPerBatch`` to ``rows`` when
+    the session allows larger batches (never raises it)."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    current = int(spark.conf.get(key, "10000"))
+    if current <= 0 or current > rows:
+        spark.conf.set(key, str(rows))

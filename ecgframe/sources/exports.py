@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ecgframe.functions import signal as sg
+from ecgframe.session import cap_arrow_batches
 
 WFDB_MISSING_32 = -(2 ** 31)  # format 32 marks a missing sample with its minimum value
 MANIFEST_WFDB = "ecg_id long, record string, n_leads int, n_samples int, status string"
@@ -81,6 +82,7 @@ def export_wfdb(waveforms: DataFrame, out_root: str, gain: float = 1000.0) -> Da
     format 32, gain ``gain``, baseline 0). Samples are quantised in the JVM
     first; leads cut short are padded with the format's missing value.
     Returns the manifest of written records."""
+    cap_arrow_batches(waveforms.sparkSession)
     counts = waveforms.filter(F.col("signal").isNotNull()).select(
         "ecg_id", "fs", "lead_names", sg.quantize("signal", gain).alias("counts"))
     return counts.mapInPandas(_wfdb_writer(out_root, gain), MANIFEST_WFDB)
