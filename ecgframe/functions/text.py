@@ -278,6 +278,15 @@ def augment_with_features(report: str | Column, phrases: str | Column,
     return F.when(r.isNull(), F.lit("")).otherwise(text)
 
 
+def report_with_background(report: str | Column, background: str | Column) -> Column:
+    """Fine-tuning text of a record with a written report: the report first,
+    then its label knowledge, even when that is empty; without a report only
+    the knowledge remains."""
+    r, bg = _col(report), F.coalesce(_col(background), F.lit(""))
+    return F.when(r.isNull(), F.concat(F.lit("Background information: "), bg)).otherwise(
+        F.concat(F.lit(" This ECG is: "), r, F.lit("\nBackground information: "), bg))
+
+
 def report_from_labels(labels: str | Column, background: str | Column) -> Column:
     """Fine-tuning text written from a label list and its background knowledge."""
     return F.concat(F.lit(" This electrocardiogram exists: "), F.array_join(_col(labels), ", "),

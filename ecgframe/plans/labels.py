@@ -242,6 +242,38 @@ FROM study_labels s, v WHERE len(s.labels) > 0
 """
 
 
+def ptbxl_label_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fine-tuning text of every PTB-XL record: its report (newest good
+    translation, else the German report) followed by the background
+    knowledge of its statement codes."""
+    from ecgframe.operators.translation import latest_good
+    t = Tables(spark, data_dir)
+    records = L.with_vocab(L.with_codes(t.ptbxl_records.select("ecg_id", "scp_codes", "report")),
+                           t.label_knowledge, "ptbxl")
+    staged = records.join(latest_good(t.translation_log), "ecg_id", "left")
+    bg = L.background_text(F.col("_codes"), F.col("_vocab"))
+    return staged.select("ecg_id", tx.report_with_background(
+        F.coalesce("translation", "report"), bg).alias("text"))
+
+
+PTBXL_LABEL_REPORTS_SQL = f"""
+WITH {_PTBXL_VOCAB_SQL},
+g AS (SELECT ecg_id, arg_max(target, (attempt, logged_at, log_id)) AS translation
+      FROM translation_log
+      WHERE target IS NOT NULL AND target <> '' AND target <> 'error' GROUP BY ecg_id),
+b AS (SELECT r.ecg_id, array_to_string(list_filter(list_transform(
+        list_zip(v.labels, v.descriptions),
+        lambda e: CASE WHEN list_contains(r.codes, e[1]) THEN e[2] END),
+        lambda d: d IS NOT NULL), '. ') AS bg FROM r, v)
+SELECT p.ecg_id,
+  CASE WHEN coalesce(g.translation, p.report) IS NULL
+       THEN 'Background information: ' || b.bg
+       ELSE ' This ECG is: ' || coalesce(g.translation, p.report) || chr(10)
+            || 'Background information: ' || b.bg END AS text
+FROM ptbxl_records p JOIN b USING (ecg_id) LEFT JOIN g USING (ecg_id)
+"""
+
+
 def cjk_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label descriptions written in Chinese."""
     from ecgframe.operators.knowledge import cjk_descriptions as find

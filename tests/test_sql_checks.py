@@ -42,6 +42,7 @@ CASES = [
     (labels.superclass_counts_by_split, labels.SUPERCLASS_COUNTS_BY_SPLIT_SQL),
     (labels.form_rhythm_reports, labels.FORM_RHYTHM_REPORTS_SQL),
     (labels.label_reports, labels.LABEL_REPORTS_SQL),
+    (labels.ptbxl_label_reports, labels.PTBXL_LABEL_REPORTS_SQL),
     (labels.cjk_descriptions, labels.CJK_DESCRIPTIONS_SQL),
     (labels.pending_label_descriptions, labels.PENDING_LABEL_DESCRIPTIONS_SQL),
     (reports.combine_report_lines, reports.COMBINE_REPORT_LINES_SQL),
