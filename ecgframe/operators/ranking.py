@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET_BITS = 12  # 4,096 buckets: ~250k rows each at a billion rows
+DEFAULT_BUCKET_BITS = 16  # 65,536 buckets: ~150k rows each at ten billion rows
 
 
 def seeded_hash(seed: int, *keys: str | Column) -> Column:

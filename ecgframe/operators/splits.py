@@ -123,12 +123,6 @@ def tail_holdout(studies: DataFrame, n_test: int = 5000, n_val: int = 5000,
             .withColumn("split", split).drop("_from_end"))
 
 
-def split_train_val_test(df: DataFrame, seed: int, keys: list[str], test: float = 0.1,
-                         val: float = 0.1) -> DataFrame:
-    from ecgframe.operators.ranking import ratio_split
-    return ratio_split(df, seed, keys, test, val)
-
-
 def complement(df: DataFrame, subset: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` whose key is not in ``subset`` (EXCEPT on the key)."""
     return df.join(subset.select(key), key, "left_anti")

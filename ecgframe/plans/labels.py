@@ -10,7 +10,7 @@ from ecgframe.functions import text as tx
 from ecgframe.operators import labels as L
 from ecgframe.sources.tables import Tables
 
-# The reference keeps MIMIC labels seen at least this many times.
+# MIMIC labels seen fewer times than this are dropped by default.
 MIMIC_MIN_COUNT = 2000
 
 

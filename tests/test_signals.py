@@ -53,7 +53,7 @@ def test_zscore_per_lead_and_instant(spark):
     assert np.allclose(inst[2], z, atol=1e-6)
 
 
-def fourier_resample_reference(x: np.ndarray, m: int) -> np.ndarray:
+def fourier_resample_by_definition(x: np.ndarray, m: int) -> np.ndarray:
     """Full complex-spectrum Fourier resampling: keep the m lowest
     frequencies; for even m the Nyquist bin takes both input bins at +-m/2."""
     n = x.size
@@ -72,7 +72,7 @@ def test_resample_matches_definition(n, factor):
     rng = np.random.default_rng(n)
     x = rng.normal(size=n)
     m = n // factor
-    assert np.allclose(G.fourier_resample(x, m), fourier_resample_reference(x, m), atol=1e-9)
+    assert np.allclose(G.fourier_resample(x, m), fourier_resample_by_definition(x, m), atol=1e-9)
 
 
 def test_resample_signals_job(spark):
@@ -81,7 +81,7 @@ def test_resample_signals_job(spark):
     rows = G.resample_signals(df, 5).collect()
     assert len(rows) == 1 and rows[0]["fs_out"] == 100.0
     assert len(rows[0]["signal"][0]) == 200
-    ref = fourier_resample_reference(x.astype(np.float64), 200)
+    ref = fourier_resample_by_definition(x.astype(np.float64), 200)
     assert np.allclose(rows[0]["signal"][0], ref, atol=1e-4)
 
 
