@@ -216,28 +216,36 @@ def ptbxl_labelled(spark: SparkSession, data_dir: str, task: str = "superdiagnos
         "ecg_id", "labels", "text", "split")
 
 
-def build_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(signal, labels, multi-hot target, knowledge text) for every record that
-    has a readable waveform.
+def examples_from(waveforms: DataFrame, records: DataFrame, knowledge: DataFrame,
+                  max_broadcast: int = MAX_BROADCAST_RECORDS) -> DataFrame:
+    """(ecg_id, signal, labels, target, text) from DataFrames.
 
     Labels, targets and texts are computed on the narrow record table; the
-    signal table is joined last (broadcasting the narrow side when its size is
-    checked to be small), so wide rows move at most once.
+    signal table is joined last. The narrow side is broadcast when its row
+    count is checked to be at most ``max_broadcast``; beyond that the join
+    shuffles, unless both inputs are tables bucketed by ecg_id into the same
+    number of buckets (``sources.bucketed``), in which case neither side moves.
     """
-    t = Tables(spark, data_dir)
     codes, vocab = F.col("_codes"), F.col("_vocab")
-    records = L.with_vocab(L.with_codes(t.ptbxl_records.select("ecg_id", "scp_codes", "report")),
-                           t.label_knowledge, "ptbxl")
-    narrow = records.select(
+    staged = L.with_vocab(L.with_codes(records.select("ecg_id", "scp_codes", "report")),
+                          knowledge, "ptbxl")
+    narrow = staged.select(
         "ecg_id", F.array_sort(F.array_distinct(codes)).alias("labels"),
         L.multi_hot(codes, vocab).alias("target"),
         tx.augment_report(F.col("report"), L.background_text(codes, vocab)).alias("text"))
-    signals = t.waveforms.filter(F.col("signal").isNotNull()).select(
+    signals = waveforms.filter(F.col("signal").isNotNull()).select(
         "ecg_id", sanitize("signal").alias("signal"))
-    return signals.join(small_side(narrow, MAX_BROADCAST_RECORDS), "ecg_id").select(
+    return signals.join(small_side(narrow, max_broadcast), "ecg_id").select(
         "ecg_id", "signal", "labels", "target", "text")
 
 
+def build_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(signal, labels, multi-hot target, knowledge text) for every record that
+    has a readable waveform."""
+    t = Tables(spark, data_dir)
+    return examples_from(t.waveforms, t.ptbxl_records, t.label_knowledge)
+
+
 # ------------------------------------------------------------------ corpus
 
 def text_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None

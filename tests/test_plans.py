@@ -64,3 +64,23 @@ def test_signal_column_read_once_for_wave_features(spark, small_dir):
 def test_frequent_labels_are_an_inline_set(spark, small_dir):
     plan = physical(labels.prune_rare_labels(spark, small_dir, 2))
     assert "INSET" in plan and "Exchange" not in plan
+
+
+def test_bucketed_tables_join_signals_without_moving_them(spark, odd_dir, fresh_dir):
+    from ecgframe.plans.datasets import examples_from
+    from ecgframe.sources.bucketed import save_bucketed
+    name = fresh_dir.rsplit("/", 1)[-1].replace("-", "_")
+    waves = save_bucketed(spark.read.parquet(f"{odd_dir}/waveforms.parquet"), f"w_{name}",
+                          "ecg_id", 4, f"{fresh_dir}/w")
+    records = save_bucketed(spark.read.parquet(f"{odd_dir}/ptbxl_records.parquet"),
+                            f"r_{name}", "ecg_id", 4, f"{fresh_dir}/r")
+    knowledge = spark.read.parquet(f"{odd_dir}/label_knowledge.parquet")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = examples_from(waves, records, knowledge, max_broadcast=0)
+        plan = physical(df)
+        assert "SortMergeJoin" in plan
+        assert "Exchange hashpartitioning(ecg_id" not in plan
+        assert df.count() == waves.filter("signal is not null").join(records, "ecg_id").count()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
