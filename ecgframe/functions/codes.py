@@ -16,9 +16,13 @@ def parse_code_map(literal: str | Column) -> Column:
     """``{'NORM': 100.0, 'SR': 0.0}`` -> map<string,double>; '{}' -> empty map.
 
     The JSON reader accepts single-quoted keys, so the literal parses natively.
+    It keeps a repeated key twice, so the map is rebuilt from its entries,
+    which applies the session's duplicate-key policy (the last value wins
+    under ``session.prepare``, as in a Python literal).
     """
-    return F.from_json(_col(literal), CODE_MAP_TYPE,
-                       {"allowSingleQuotes": "true", "allowNonNumericNumbers": "true"})
+    parsed = F.from_json(_col(literal), CODE_MAP_TYPE,
+                         {"allowSingleQuotes": "true", "allowNonNumericNumbers": "true"})
+    return F.map_from_entries(F.map_entries(parsed))
 
 
 def parse_code_list(literal: str | Column) -> Column:

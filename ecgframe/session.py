@@ -34,6 +34,16 @@ def build_session(master: str | None = None, app_name: str = "ecgframe",
     return builder.getOrCreate()
 
 
+def prepare(spark: SparkSession) -> SparkSession:
+    """Runtime settings the jobs depend on, applied only where the session
+    keeps Spark's default: a dictionary literal that repeats a key keeps its
+    last value, as a Python literal does, instead of failing the job."""
+    key = "spark.sql.mapKeyDedupPolicy"
+    if spark.conf.get(key, "EXCEPTION").upper() == "EXCEPTION":
+        spark.conf.set(key, "LAST_WIN")
+    return spark
+
+
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Apply the runtime-settable defaults to an existing session."""
     for key, value in DEFAULT_CONF.items():

@@ -67,7 +67,8 @@ class Tables:
     """Lazy access to the tables of one folder: ``Tables(spark, root).waveforms``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
+        from ecgframe.session import prepare
+        self.spark, self.root = prepare(spark), root
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
