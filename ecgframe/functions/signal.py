@@ -64,15 +64,6 @@ def sum_samples(signal: str | Column) -> Column:
         .otherwise(F.lit(0.0))))
 
 
-def sum_squared_deviation(signal: str | Column, mean: Column) -> Column:
-    """Sum of (x - mean)^2 over all samples, non-finite samples as 0."""
-    def dev(x: Column) -> Column:
-        v = F.when(is_finite(x), x.cast("double")).otherwise(F.lit(0.0)) - mean
-        return v * v
-    return F.aggregate(_col(signal), F.lit(0.0), lambda acc, lead: acc + F.aggregate(
-        lead, F.lit(0.0), lambda a, x: a + dev(x)))
-
-
 def n_samples(signal: str | Column) -> Column:
     return F.aggregate(_col(signal), F.lit(0).cast("long"),
                        lambda acc, lead: acc + F.size(lead))

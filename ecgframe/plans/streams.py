@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ecgframe.session import output_dir
+from ecgframe.session import is_directory, output_dir
+from ecgframe.sources.tables import table_path
 from ecgframe.streaming.signal_cache import run_signal_cache
 
 
@@ -13,5 +14,10 @@ def signal_cache_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     """Follow the waveform files of ``data_dir`` into a cache partitioned by
     sampling rate, with unreadable records listed apart; restartable."""
     target = out_dir or output_dir(spark, "signal_cache_stream")
-    return run_signal_cache(spark, data_dir, f"{target}/cache", f"{target}/unreadable",
-                            f"{target}/checkpoints", file_glob="waveforms.parquet")
+    table = table_path(data_dir, "waveforms")
+    # A table written by Spark is a folder of files; a single file is followed
+    # through its parent folder, filtered by its name.
+    source, glob = (table, None) if is_directory(spark, table) else (data_dir,
+                                                                     "waveforms.parquet")
+    return run_signal_cache(spark, source, f"{target}/cache", f"{target}/unreadable",
+                            f"{target}/checkpoints", file_glob=glob)

@@ -79,6 +79,14 @@ def output_dir(spark: SparkSession, job: str) -> str:
     return scratch_path(spark, f"out/{job}")
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing directory."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the file system the session's Hadoop
     configuration resolves for it (local, HDFS, object stores)."""

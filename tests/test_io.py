@@ -107,3 +107,15 @@ def test_signal_cache_survives_restarts(spark, odd_dir, fresh_dir):
     unreadable = {r["ecg_id"] for r in spark.read.parquet(dirs["unreadable_dir"]).collect()}
     assert unreadable == {r["ecg_id"] for r in source.filter("signal is null").collect()}
     assert read_cache(spark, dirs["cache_dir"]).count() == len(expected)
+
+
+def test_signal_cache_job_on_file_and_folder_tables(spark, odd_dir, fresh_dir):
+    from ecgframe.plans import streams
+    as_file = streams.signal_cache_stream(spark, odd_dir, out_dir=f"{fresh_dir}/a").count()
+    folder = f"{fresh_dir}/tables"
+    spark.read.parquet(f"{odd_dir}/waveforms.parquet").repartition(3).write.parquet(
+        f"{folder}/waveforms.parquet")
+    as_folder = streams.signal_cache_stream(spark, folder, out_dir=f"{fresh_dir}/b").count()
+    readable = spark.read.parquet(f"{odd_dir}/waveforms.parquet").filter(
+        "signal is not null").count()
+    assert as_file == as_folder == readable
