@@ -4,9 +4,10 @@
 a window ``row_number()`` without ``partitionBy`` pulls every row into one
 task. The rank here is exact and distributed:
 
-* rows are ordered by a seeded 64-bit hash of their key (ties by the key);
-* the top bits of that hash form buckets whose order agrees with the hash
-  order, and whose contents do not depend on partitioning or sampling;
+* rows are ordered by the MD5 of the seed and their key (ties by the key),
+  a rule any SQL engine can repeat;
+* the leading bits of that digest form buckets whose order agrees with the
+  digest order, and whose contents do not depend on partitioning or sampling;
 * a small aggregate gives each bucket's size, a window over the (bounded)
   bucket table turns sizes into offsets, and ``row_number`` within a bucket
   completes the rank.
@@ -24,8 +25,20 @@ DEFAULT_BUCKET_BITS = 16  # 65,536 buckets: ~150k rows each at ten billion rows
 
 
 def seeded_hash(seed: int, *keys: str | Column) -> Column:
-    """A seeded 64-bit hash of the key columns; the seed picks the order."""
-    return F.xxhash64(F.lit(int(seed)).cast("long"), *keys)
+    """Hex MD5 of ``'<seed>:<key>[:<key>...]'``: the seed picks the order.
+
+    MD5 of the key text is computed the same way by any SQL engine, so a
+    seeded order (and every split built on it) can be restated outside Spark.
+    """
+    texts = [(F.col(k) if isinstance(k, str) else k).cast("string") for k in keys]
+    return F.md5(F.concat_ws(":", F.lit(str(int(seed))), *texts))
+
+
+def _leading_bits(hex_digest: Column, bits: int) -> Column:
+    """The first ``bits`` bits of a hex digest as a number (order-preserving)."""
+    chars = -(-bits // 4)
+    value = F.conv(F.substring(hex_digest, 1, chars), 16, 10).cast("long")
+    return F.shiftright(value, 4 * chars - bits)
 
 
 def hash_rank(df: DataFrame, seed: int, keys: list[str], rank_col: str = "_rank",
@@ -38,17 +51,14 @@ def hash_rank(df: DataFrame, seed: int, keys: list[str], rank_col: str = "_rank"
     is true take the first ranks, each group still in hash order, and
     ``front_col`` receives how many such rows there are.
     """
-    h = seeded_hash(seed, *keys)
-    shift = 64 - bucket_bits
     cols = df.columns
-    staged = df.withColumn("_h", h)
+    staged = df.withColumn("_h", seeded_hash(seed, *keys))
+    bucket = _leading_bits(F.col("_h"), bucket_bits)
     if front is not None:
         staged = staged.withColumn("_front", F.when(front, 0).otherwise(1))
-        bucket = F.col("_front") * (1 << bucket_bits) + (
-            F.shiftright(F.col("_h"), shift) + (1 << (bucket_bits - 1)))
+        bucket = F.col("_front") * (1 << bucket_bits) + bucket
         order = ["_front", "_h", *keys]
     else:
-        bucket = F.shiftright(F.col("_h"), shift) + (1 << (bucket_bits - 1))
         order = ["_h", *keys]
     staged = staged.withColumn("_bucket", bucket.cast("long"))
 

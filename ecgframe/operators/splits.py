@@ -70,12 +70,16 @@ def downsample(records: DataFrame, rate: float, seed: int, key: str = "ecg_id")
             .drop("_rank", "_n"))
 
 
+def epoch_seed(seed: int, epoch: int) -> int:
+    """The seed of one epoch's order, derived from the run seed."""
+    return (int(seed) * 1_000_003 + int(epoch)) & 0x7FFFFFFF
+
+
 def assign_batches(records: DataFrame, epoch: int, batch_size: int, shards: int,
                    seed: int = 0, key: str = "ecg_id", drop_last: bool = True) -> DataFrame:
     """Per-epoch seeded order p; shard = p mod shards; batch = (p div shards) div
     batch_size; with ``drop_last`` each shard's last partial batch is left out."""
-    epoch_seed = (int(seed) * 1_000_003 + int(epoch)) & 0x7FFFFFFF
-    ranked = hash_rank(records.select(key), epoch_seed, [key])
+    ranked = hash_rank(records.select(key), epoch_seed(seed, epoch), [key])
     p, n = F.col("_rank"), F.col("_n")
     shard = F.pmod(p, F.lit(shards))
     q = F.floor(p / shards)

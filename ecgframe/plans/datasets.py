@@ -160,6 +160,34 @@ def mimic_text_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = N
         "study_id", "path", "split", "text")
 
 
+def mimic_labelled_sql(min_count: int = 2000) -> str:
+    lines = "[" + ", ".join(f"report_{i}" for i in range(18)) + "]"
+    return f"""
+WITH c AS (SELECT list(label) AS frequent FROM (
+             SELECT label FROM (SELECT unnest(labels) AS label FROM study_labels)
+             GROUP BY label HAVING count(*) >= {int(min_count)})),
+k AS (SELECT study_id, subject_id,
+             list_filter(labels, lambda x: list_contains(coalesce(c.frequent, []), x)) AS kept
+      FROM study_labels, c),
+j AS (SELECT k.study_id, k.subject_id, k.kept AS labels,
+             array_to_string(list_filter({lines}, lambda x: x IS NOT NULL AND x <> ''), ', ')
+             AS report
+      FROM k JOIN machine_reports m ON k.subject_id = m.subject_id AND k.study_id = m.study_id
+      WHERE len(k.kept) > 0),
+p AS (SELECT subject_id,
+             row_number() OVER (ORDER BY md5('42:' || CAST(subject_id AS VARCHAR)), subject_id)
+             - 1 AS rk, count(*) OVER () AS n
+      FROM (SELECT DISTINCT subject_id FROM j))
+SELECT j.study_id, j.subject_id, j.labels, j.report,
+       CASE WHEN rk < floor(n * 0.9) THEN 'train' WHEN rk < floor(n * 0.95) THEN 'val'
+            ELSE 'test' END AS split
+FROM j JOIN p USING (subject_id)
+"""
+
+
+MIMIC_LABELLED_SQL = mimic_labelled_sql()
+
+
 def mimic_labelled(spark: SparkSession, data_dir: str, min_count: int = 2000,
                    seed: int = SPLIT_SEED, out_dir: str | None = None) -> DataFrame:
     """Frequent labels per study joined to the combined machine report, split
@@ -204,6 +232,29 @@ def build_ptbxl_labelled(records: DataFrame, statements: DataFrame, log: DataFra
                                                              "split")
 
 
+PTBXL_LABELLED_SQL = """
+WITH codes AS (SELECT ecg_id, report,
+                      json_keys(CAST(replace(scp_codes, '''', '"') AS JSON)) AS codes
+               FROM ptbxl_records),
+rc AS (SELECT ecg_id, unnest(codes) AS code FROM codes),
+sup AS (SELECT rc.ecg_id, list_sort(list_distinct(list(s.diagnostic_class))) AS labels
+        FROM rc JOIN scp_statements s USING (code)
+        WHERE s.diagnostic = 1.0 AND s.diagnostic_class IS NOT NULL GROUP BY rc.ecg_id),
+g AS (SELECT ecg_id, arg_max(target, (attempt, logged_at, log_id)) AS translation
+      FROM translation_log
+      WHERE target IS NOT NULL AND target <> '' AND target <> 'error' GROUP BY ecg_id),
+l AS (SELECT c.ecg_id, sup.labels, coalesce(g.translation, c.report, '') AS text
+      FROM codes c JOIN sup USING (ecg_id) LEFT JOIN g USING (ecg_id)),
+r AS (SELECT *, row_number() OVER (ORDER BY md5('42:' || CAST(ecg_id AS VARCHAR)), ecg_id) - 1
+             AS rk, count(*) OVER () AS n FROM l),
+s AS (SELECT *, (n + 9) // 10 AS nt FROM r)
+SELECT ecg_id, labels, text,
+       CASE WHEN rk < nt THEN 'test' WHEN rk < nt + (n - nt + 8) // 9 THEN 'val'
+            ELSE 'train' END AS split
+FROM s
+"""
+
+
 def ptbxl_labelled(spark: SparkSession, data_dir: str, task: str = "superdiagnostic",
                    min_samples: int = 0, out_dir: str | None = None) -> DataFrame:
     """One label task of PTB-XL with translated text and an 8:1:1 split,

@@ -48,6 +48,29 @@ def split_repeats_to_test(spark: SparkSession, data_dir: str, fraction: float =
     return S.split_repeats_to_test(records, fraction, seed)
 
 
+def seeded_order_sql(seed: int, key: str) -> str:
+    """The SQL form of the seeded order used by the splits."""
+    return f"md5('{int(seed)}:' || CAST({key} AS VARCHAR)), {key}"
+
+
+def split_repeats_to_test_sql(fraction: float = 0.2, seed: int = 73) -> str:
+    return f"""
+WITH c AS (SELECT ecg_id, count(*) OVER (PARTITION BY patient_id) > 1 AS rep
+           FROM ptbxl_records),
+r AS (SELECT ecg_id,
+        row_number() OVER (ORDER BY CASE WHEN rep THEN 0 ELSE 1 END,
+                           {seeded_order_sql(seed, 'ecg_id')}) - 1 AS rk,
+        count(*) OVER () AS n, count(*) FILTER (WHERE rep) OVER () AS r
+      FROM c)
+SELECT ecg_id, CASE WHEN rk < greatest(r, floor(n * {float(fraction)})) THEN 'test'
+                    ELSE 'train' END AS split
+FROM r
+"""
+
+
+SPLIT_REPEATS_TO_TEST_SQL = split_repeats_to_test_sql()
+
+
 def split_studies_by_patient(spark: SparkSession, data_dir: str, seed: int = 42,
                              out_dir: str | None = None) -> DataFrame:
     """Studies split 90/5/5 by patient; the patient manifest is written first
@@ -61,12 +84,38 @@ def split_studies_by_patient(spark: SparkSession, data_dir: str, seed: int = 42,
     return studies.join(written, "subject_id").select("study_id", "subject_id", "split")
 
 
+SPLIT_STUDIES_BY_PATIENT_SQL = f"""
+WITH s AS (SELECT DISTINCT study_id, subject_id FROM ecg_studies),
+p AS (SELECT subject_id,
+             row_number() OVER (ORDER BY {seeded_order_sql(42, 'subject_id')}) - 1 AS rk,
+             count(*) OVER () AS n
+      FROM (SELECT DISTINCT subject_id FROM s))
+SELECT s.study_id, s.subject_id,
+       CASE WHEN rk < floor(n * 0.9) THEN 'train' WHEN rk < floor(n * 0.95) THEN 'val'
+            ELSE 'test' END AS split
+FROM s JOIN p USING (subject_id)
+"""
+
+
 def downsample_split(spark: SparkSession, data_dir: str, rate: float = 0.1,
                      seed: int = 42) -> DataFrame:
     """Exactly int(n * rate) training records, drawn without replacement."""
     return S.downsample(_training_records(spark, data_dir), rate, seed).select("ecg_id")
 
 
+def downsample_split_sql(rate: float = 0.1, seed: int = 42) -> str:
+    return f"""
+WITH r AS (SELECT ecg_id,
+                  row_number() OVER (ORDER BY {seeded_order_sql(seed, 'ecg_id')}) - 1 AS rk,
+                  count(*) OVER () AS n
+           FROM ptbxl_records WHERE strat_fold <= 8)
+SELECT ecg_id FROM r WHERE rk < floor(n * {float(rate)})
+"""
+
+
+DOWNSAMPLE_SPLIT_SQL = downsample_split_sql()
+
+
 def assign_batches(spark: SparkSession, data_dir: str, epoch: int = 0, batch_size: int = 32,
                    shards: int = 2, seed: int = 42) -> DataFrame:
     """Per-epoch shuffled shard and batch numbers for the training records."""
@@ -74,6 +123,24 @@ def assign_batches(spark: SparkSession, data_dir: str, epoch: int = 0, batch_siz
                             seed)
 
 
+def assign_batches_sql(epoch: int = 0, batch_size: int = 32, shards: int = 2,
+                      seed: int = 42) -> str:
+    order = seeded_order_sql(S.epoch_seed(seed, epoch), "ecg_id")
+    return f"""
+WITH r AS (SELECT ecg_id, row_number() OVER (ORDER BY {order}) - 1 AS p,
+                  count(*) OVER () AS n
+           FROM ptbxl_records WHERE strat_fold <= 8),
+q AS (SELECT ecg_id, p % {shards} AS shard, p // {shards} AS q,
+             (n - p % {shards} + {shards - 1}) // {shards} AS size FROM r)
+SELECT ecg_id, {int(epoch)} AS epoch, CAST(shard AS INTEGER) AS shard,
+       CAST(q // {batch_size} AS INTEGER) AS batch
+FROM q WHERE q < (size // {batch_size}) * {batch_size}
+"""
+
+
+ASSIGN_BATCHES_SQL = assign_batches_sql()
+
+
 def count_batches(spark: SparkSession, data_dir: str, batch_size: int = 32) -> DataFrame:
     """Examples and batches per split; training drops its last partial batch."""
     records = Tables(spark, data_dir).ptbxl_records

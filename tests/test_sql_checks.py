@@ -22,6 +22,12 @@ CASES = [
     (cohort.dedupe_study_arrivals, cohort.DEDUPE_STUDY_ARRIVALS_SQL),
     (splits.flag_repeat_patients, splits.FLAG_REPEAT_PATIENTS_SQL),
     (splits.count_batches, splits.COUNT_BATCHES_SQL),
+    (splits.split_repeats_to_test, splits.SPLIT_REPEATS_TO_TEST_SQL),
+    (splits.split_studies_by_patient, splits.SPLIT_STUDIES_BY_PATIENT_SQL),
+    (splits.downsample_split, splits.DOWNSAMPLE_SPLIT_SQL),
+    (splits.assign_batches, splits.ASSIGN_BATCHES_SQL),
+    (datasets.ptbxl_labelled, datasets.PTBXL_LABELLED_SQL),
+    (datasets.mimic_labelled, datasets.MIMIC_LABELLED_SQL),
     (splits.mimic_holdout_split, splits.MIMIC_HOLDOUT_SPLIT_SQL),
     (signals.quarantine_signals, signals.QUARANTINE_SIGNALS_SQL),
     (signals.sanitize_signals, signals.SANITIZE_SIGNALS_SQL),
@@ -99,3 +105,34 @@ def test_count_batches_sizes(spark, odd_dir, batch_size):
     df = splits.count_batches(spark, odd_dir, batch_size)
     _, expected = duckdb_result(odd_dir, splits.count_batches_sql(batch_size))
     assert rows_of(df.collect()) == rows_of(expected)
+
+
+@pytest.mark.parametrize("min_count", [50, 300])
+def test_mimic_labelled_thresholds(spark, odd_dir, fresh_dir, min_count):
+    df = datasets.mimic_labelled(spark, odd_dir, min_count, out_dir=fresh_dir)
+    columns, expected = duckdb_result(odd_dir, datasets.mimic_labelled_sql(min_count))
+    assert df.columns == list(columns)
+    assert rows_of(df.collect()) == rows_of(expected)
+
+
+@pytest.mark.parametrize("epoch,batch_size,shards,seed", [(0, 32, 2, 42), (3, 5, 3, 7),
+                                                          (1, 1000, 1, 42)])
+def test_assign_batches_parameters(spark, odd_dir, epoch, batch_size, shards, seed):
+    df = splits.assign_batches(spark, odd_dir, epoch, batch_size, shards, seed)
+    _, expected = duckdb_result(odd_dir, splits.assign_batches_sql(epoch, batch_size, shards,
+                                                                   seed))
+    assert rows_of(df.collect()) == rows_of(expected)
+
+
+@pytest.mark.parametrize("rate,seed", [(0.1, 42), (0.5, 3), (1.0, 9)])
+def test_downsample_parameters(spark, odd_dir, rate, seed):
+    df = splits.downsample_split(spark, odd_dir, rate, seed)
+    _, expected = duckdb_result(odd_dir, splits.downsample_split_sql(rate, seed))
+    assert rows_of(df.collect()) == rows_of(expected)
+
+
+@pytest.mark.parametrize("fraction,seed", [(0.2, 73), (0.5, 1)])
+def test_split_repeats_parameters(spark, odd_dir, fraction, seed):
+    df = splits.split_repeats_to_test(spark, odd_dir, fraction, seed)
+    _, expected = duckdb_result(odd_dir, splits.split_repeats_to_test_sql(fraction, seed))
+    assert rows_of(df.collect()) == rows_of(expected)
