@@ -375,3 +375,136 @@ def ptbxl_wave_reports(spark: SparkSession, data_dir: str, style: str = "plain")
     joined = texts.join(features.select("ecg_id", "wave_text", "wave_status"), "ecg_id")
     return joined.select("ecg_id", tx.append_wave_text("text", F.col("wave_text"), style)
                          .alias("text"), "wave_text", "wave_status")
+
+
+# -------------------------------------------------- SQL statements of results
+
+def _holdout_split_sql(n_test: int = 5000, n_val: int = 5000) -> str:
+    return f"""
+studies AS (SELECT study_id, min(file_name) AS file_name, min(path) AS path
+            FROM ecg_studies GROUP BY study_id),
+pool AS (SELECT study_id, row_number() OVER (ORDER BY study_id DESC) - 1 AS from_end
+         FROM studies WHERE file_name % 10 = 0),
+split_studies AS (
+  SELECT s.study_id, s.path,
+         CASE WHEN s.file_name % 10 > 0 THEN 'train' WHEN p.from_end < {n_test} THEN 'test'
+              WHEN p.from_end < {n_test + n_val} THEN 'val' ELSE 'train' END AS split
+  FROM studies s LEFT JOIN pool p USING (study_id))"""
+
+
+def _mimic_pairs_sql() -> str:
+    from ecgframe.plans.reports import clean_machine_text_sql
+    return f"""{_holdout_split_sql()},
+texts AS ({clean_machine_text_sql()}),
+pairs AS (SELECT sp.study_id, sp.path, sp.split, t.text
+          FROM split_studies sp JOIN texts t USING (study_id))"""
+
+
+MIMIC_TEXT_PAIRS_SQL = f"WITH {_mimic_pairs_sql()}\nSELECT * FROM pairs"
+
+# Header comments: lines starting with '#', CR before a line end ignored.
+_HEADER_SQL = r"""
+h AS (SELECT path, regexp_replace(path, '\.hea$', '') AS record,
+             string_split(regexp_replace(content, '\r(\n|$)', '\1', 'g'), chr(10)) AS lines
+      FROM header_files),
+hc AS (SELECT *, list_transform(list_filter(lines, lambda l: starts_with(l, '#')),
+                                lambda l: trim(substr(l, 2))) AS cm FROM h)"""
+
+READ_HEADERS_SQL = "WITH " + _HEADER_SQL + r""",
+f AS (SELECT *, regexp_split_to_array(trim(lines[1]), '[ \t]+') AS rec FROM hc),
+g AS (SELECT *, list_slice(lines, 2, 1 + greatest(coalesce(TRY_CAST(rec[2] AS INTEGER), 0), 0))
+             AS sig FROM f)
+SELECT path, TRY_CAST(rec[3] AS INTEGER) AS fs, TRY_CAST(rec[4] AS INTEGER) AS n_samples,
+  list_transform(sig, lambda l: regexp_split_to_array(trim(l), '[ \t]+')[-1]) AS lead_names,
+  list_transform(sig, lambda l: TRY_CAST(regexp_extract(
+      coalesce(regexp_split_to_array(trim(l), '[ \t]+')[3], ''), '^([^/(]*)', 1) AS DOUBLE))
+    AS gains,
+  cm AS comments,
+  CASE WHEN len(cm) >= 1 THEN trim(substr(cm[1], 6)) END AS age_text,
+  CASE WHEN len(cm) >= 2 THEN trim(substr(cm[2], 6)) END AS sex,
+  CASE WHEN len(cm) >= 3 THEN replace(trim(substr(cm[3], 5)), ',', ';') ELSE '' END
+    AS codes_text
+FROM g
+"""
+
+
+def _after(comment: str, tag: str) -> str:
+    return (f"CASE WHEN position('{tag}' IN {comment}) > 0 THEN "
+            f"trim(substr({comment}, position('{tag}' IN {comment}) + {len(tag)})) END")
+
+
+_CHAPMAN_SQL = _HEADER_SQL + f""",
+parsed AS (
+  SELECT record,
+    CASE WHEN len(cm) >= 1 THEN TRY_CAST({_after('cm[1]', 'Age:')} AS INTEGER) END AS age,
+    CASE WHEN len(cm) >= 2 THEN {_after('cm[2]', 'Sex:')} END AS sex,
+    CASE WHEN len(cm) >= 3 THEN list_filter(list_transform(
+           regexp_split_to_array(coalesce({_after('cm[3]', 'Dx:')}, ''), '[,;]'),
+           lambda p: trim(p)), lambda p: p <> '') ELSE [] END AS codes
+  FROM hc),
+terms AS (SELECT trim(code) AS code, min(name) AS name FROM snomed_terms GROUP BY 1),
+named AS (
+  SELECT e.record, string_agg(coalesce(t.name, e.code), ' ' ORDER BY e.pos) AS report
+  FROM (SELECT record, unnest(codes) AS code, generate_subscripts(codes, 1) AS pos
+        FROM parsed) e
+  LEFT JOIN terms t USING (code) GROUP BY e.record),
+catalog AS (
+  SELECT p.record, p.age, p.sex, p.codes, coalesce(n.report, '') AS report,
+         CAST((row_number() OVER (ORDER BY p.record) - 1) % 10 AS INTEGER) AS strat_fold
+  FROM parsed p LEFT JOIN named n USING (record))"""
+
+CHAPMAN_CATALOG_SQL = f"WITH {_CHAPMAN_SQL}\nSELECT * FROM catalog"
+
+
+def shaoxing_labelled_sql(min_records: int = 100) -> str:
+    zeros = "CASE WHEN ltrim(p, '0') = '' AND p <> '' THEN '0' ELSE ltrim(p, '0') END"
+    return "WITH " + _HEADER_SQL + f""",
+parsed AS (
+  SELECT record,
+    CASE WHEN len(cm) >= 3 THEN list_sort(list_distinct(list_transform(list_filter(
+           list_transform(regexp_split_to_array(coalesce({_after('cm[3]', 'Dx:')}, ''),
+                                                '[,;]'), lambda p: trim(p)),
+           lambda p: p <> ''), lambda p: {zeros}))) ELSE [] END AS codes
+  FROM hc),
+freq AS (SELECT list(code) AS frequent FROM (
+           SELECT code FROM (SELECT unnest(codes) AS code FROM parsed) GROUP BY code
+           HAVING count(*) > {int(min_records)})),
+kept AS (SELECT record, list_filter(codes, lambda c: list_contains(coalesce(freq.frequent, []), c))
+                AS codes FROM parsed, freq),
+terms AS (SELECT p AS code, min(name) AS name FROM (
+            SELECT {zeros.replace('p', 'trim(code)')} AS p, name FROM snomed_terms) GROUP BY 1),
+named AS (
+  SELECT e.record, list(coalesce(t.name, e.code) ORDER BY e.pos) AS names
+  FROM (SELECT record, unnest(codes) AS code, generate_subscripts(codes, 1) AS pos
+        FROM kept WHERE len(codes) > 0) e
+  LEFT JOIN terms t USING (code) GROUP BY e.record),
+l AS (SELECT k.record, k.codes, n.names, array_to_string(n.names, ' ') AS report
+      FROM kept k JOIN named n USING (record)),
+r AS (SELECT *, row_number() OVER (ORDER BY md5('42:' || record), record) - 1 AS rk,
+             count(*) OVER () AS n FROM l),
+s AS (SELECT *, (n + 9) // 10 AS nt FROM r)
+SELECT record, codes, names, report,
+       CASE WHEN rk < nt THEN 'test' WHEN rk < nt + (n - nt + 8) // 9 THEN 'val'
+            ELSE 'train' END AS split
+FROM s
+"""
+
+
+SHAOXING_LABELLED_SQL = shaoxing_labelled_sql()
+
+TEXT_CORPUS_SQL = f"""
+WITH {_mimic_pairs_sql()}, {_CHAPMAN_SQL},
+good AS (SELECT ecg_id, arg_max(target, (attempt, logged_at, log_id)) AS translation
+         FROM translation_log
+         WHERE target IS NOT NULL AND target <> '' AND target <> 'error' GROUP BY ecg_id)
+SELECT 'mimic' AS dataset, path AS record, split, text FROM pairs
+UNION ALL
+SELECT 'ptbxl', p.filename_hr, CASE WHEN p.strat_fold = 10 THEN 'test' ELSE 'train' END,
+  replace(replace(replace(replace(replace(replace(
+    coalesce(g.translation, p.report, ''), 'ekg', 'ecg'), 'normales ', ''), '4.46 ', ''),
+    'unconfirmed report', ''), 'unconfirmed', ''), ' age undetermined', '')
+FROM ptbxl_records p LEFT JOIN good g USING (ecg_id)
+UNION ALL
+SELECT 'chapman', record, CASE WHEN strat_fold = 9 THEN 'test' ELSE 'train' END, report
+FROM catalog WHERE report <> ''
+"""

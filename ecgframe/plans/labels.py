@@ -19,6 +19,13 @@ def parse_scp_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.parse_scp_codes(Tables(spark, data_dir).ptbxl_records)
 
 
+PARSE_SCP_CODES_SQL = """
+SELECT ecg_id, m AS codes, CAST(cardinality(m) AS INTEGER) AS n_codes
+FROM (SELECT ecg_id, CAST(CAST(replace(scp_codes, '''', '"') AS JSON) AS MAP(VARCHAR, DOUBLE))
+             AS m FROM ptbxl_records)
+"""
+
+
 def rollup_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per (record, task) with its sorted label set and size."""
     t = Tables(spark, data_dir)

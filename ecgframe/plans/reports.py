@@ -38,6 +38,38 @@ def clean_machine_report(spark: SparkSession, data_dir: str, literal: bool = Fal
     return rows.select("study_id", text.alias("text")).filter(F.col("text").isNotNull())
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("'", "''") + "'"
+
+
+def _whole_word_sql(expr: str, word: str, replacement: str) -> str:
+    """Replace ``word`` where no letter touches it. Without look-behind the
+    separators are captured and put back; a second pass catches words that
+    shared a separator with a replaced one."""
+    pattern = "(^|[^\\p{L}])" + "".join(
+        "\\" + ch if not ch.isalnum() else ch for ch in word) + "([^\\p{L}]|$)"
+    once = f"regexp_replace({expr}, '{pattern}', '\\1{replacement}\\2', 'g')"
+    return f"regexp_replace({once}, '{pattern}', '\\1{replacement}\\2', 'g')"
+
+
+def clean_machine_text_sql(table: str = "machine_reports") -> str:
+    """SQL of (study_id, text) for rows keeping at least one statement line."""
+    notices = " OR ".join(f"contains(x, {_sql_text(n)})" for n in tx.MACHINE_NOTICES)
+    text = "lower(array_to_string(kept, ' '))"
+    for deco in tx.REPORT_DECORATIONS:
+        text = f"replace({text}, {_sql_text(deco)}, '')"
+    for abbr, full in tx.ABBREVIATIONS:
+        text = _whole_word_sql(text, abbr, full)
+    return f"""
+SELECT study_id, {text} AS text FROM (
+  SELECT study_id, list_filter({_LINES_SQL}, lambda x: x IS NOT NULL AND NOT ({notices})) AS kept
+  FROM {table}) WHERE len(kept) > 0
+"""
+
+
+CLEAN_MACHINE_REPORT_SQL = clean_machine_text_sql()
+
+
 def clean_translated_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fixed clean-up replacements applied to every usable logged translation."""
     return TR.clean_translated_reports(Tables(spark, data_dir).translation_log)

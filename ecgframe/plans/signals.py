@@ -167,6 +167,20 @@ def pool_tokens(spark: SparkSession, data_dir: str, bins: int = 100) -> DataFram
     return G.pool_tokens(_waveforms(spark, data_dir), bins)
 
 
+def pool_tokens_sql(bins: int = 100) -> str:
+    return f"""
+SELECT ecg_id, list_transform(signal, lambda l: list_transform(range({int(bins)}), lambda i:
+         list_avg(list_transform(
+           list_slice(l, CAST(floor(i * len(l) / {int(bins)}) AS BIGINT) + 1,
+                      CAST(ceil((i + 1) * len(l) / {int(bins)}) AS BIGINT)),
+           lambda x: CASE WHEN isfinite(x) THEN CAST(x AS DOUBLE) ELSE 0.0 END)))) AS pooled
+FROM waveforms WHERE signal IS NOT NULL
+"""
+
+
+POOL_TOKENS_SQL = pool_tokens_sql()
+
+
 def clean_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysed lead (II) with baseline wander and mains noise removed."""
     return B.clean_signals(_waveforms(spark, data_dir))

@@ -21,3 +21,8 @@ def signal_cache_stream(spark: SparkSession, data_dir: str, out_dir: str | None
                                                                      "waveforms.parquet")
     return run_signal_cache(spark, source, f"{target}/cache", f"{target}/unreadable",
                             f"{target}/checkpoints", file_glob=glob)
+
+
+SIGNAL_CACHE_STREAM_SQL = """
+SELECT ecg_id, fs, lead_names, signal FROM waveforms WHERE signal IS NOT NULL
+"""

@@ -9,7 +9,7 @@ import math
 import duckdb
 import pytest
 
-from ecgframe.plans import cohort, datasets, labels, reports, signals, splits
+from ecgframe.plans import cohort, datasets, labels, reports, signals, splits, streams
 
 TABLES = ("ecg_studies", "machine_reports", "admissions", "study_labels", "ptbxl_records",
           "scp_statements", "header_files", "snomed_terms", "waveforms", "translation_log",
@@ -28,6 +28,15 @@ CASES = [
     (splits.assign_batches, splits.ASSIGN_BATCHES_SQL),
     (datasets.ptbxl_labelled, datasets.PTBXL_LABELLED_SQL),
     (datasets.mimic_labelled, datasets.MIMIC_LABELLED_SQL),
+    (datasets.mimic_text_pairs, datasets.MIMIC_TEXT_PAIRS_SQL),
+    (datasets.read_headers, datasets.READ_HEADERS_SQL),
+    (datasets.chapman_catalog, datasets.CHAPMAN_CATALOG_SQL),
+    (datasets.shaoxing_labelled, datasets.SHAOXING_LABELLED_SQL),
+    (datasets.text_corpus, datasets.TEXT_CORPUS_SQL),
+    (reports.clean_machine_report, reports.CLEAN_MACHINE_REPORT_SQL),
+    (labels.parse_scp_codes, labels.PARSE_SCP_CODES_SQL),
+    (signals.pool_tokens, signals.POOL_TOKENS_SQL),
+    (streams.signal_cache_stream, streams.SIGNAL_CACHE_STREAM_SQL),
     (splits.mimic_holdout_split, splits.MIMIC_HOLDOUT_SPLIT_SQL),
     (signals.quarantine_signals, signals.QUARANTINE_SIGNALS_SQL),
     (signals.sanitize_signals, signals.SANITIZE_SIGNALS_SQL),
@@ -136,3 +145,17 @@ def test_split_repeats_parameters(spark, odd_dir, fraction, seed):
     df = splits.split_repeats_to_test(spark, odd_dir, fraction, seed)
     _, expected = duckdb_result(odd_dir, splits.split_repeats_to_test_sql(fraction, seed))
     assert rows_of(df.collect()) == rows_of(expected)
+
+
+@pytest.mark.parametrize("min_records", [0, 5, 40])
+def test_shaoxing_thresholds(spark, odd_dir, fresh_dir, min_records):
+    df = datasets.shaoxing_labelled(spark, odd_dir, min_records, out_dir=fresh_dir)
+    _, expected = duckdb_result(odd_dir, datasets.shaoxing_labelled_sql(min_records))
+    assert rows_of(df.collect()) == rows_of(expected)
+
+
+@pytest.mark.parametrize("bins", [1, 7, 100, 1200])
+def test_pool_tokens_bins(spark, odd_dir, bins):
+    df = signals.pool_tokens(spark, odd_dir, bins)
+    _, expected = duckdb_result(odd_dir, signals.pool_tokens_sql(bins))
+    assert rows_of(df.collect()) == rows_of(expected)
