@@ -31,7 +31,8 @@ def cjk_descriptions(knowledge: DataFrame) -> DataFrame:
 
 
 def describe_labels(knowledge: DataFrame, client_factory: Callable[[], object],
-                    out_path: str | None = None, kind: str = "explain") -> DataFrame:
+                    out_path: str | None = None, kind: str = "explain",
+                    concurrency: int | None = None) -> DataFrame:
     """Generate one description per label lacking one (or written in Chinese).
 
     Returns (dataset, label, description, status) for the generated rows; with
@@ -47,6 +48,8 @@ def describe_labels(knowledge: DataFrame, client_factory: Callable[[], object],
         done = (knowledge.sparkSession.read.schema(STORE_SCHEMA).parquet(out_path)
                 .filter(F.col("status") == "ok"))
         todo = todo.join(done.select("dataset", "label"), ["dataset", "label"], "left_anti")
+    if concurrency:
+        todo = todo.repartition(int(concurrency))
     answered = todo.mapInPandas(_call_client(client_factory, "prompt"),
                                 "dataset string, label string, target string")
     out = answered.select(

@@ -65,3 +65,19 @@ def run_signal_cache(spark: SparkSession, source: str, cache_dir: str, unreadabl
 def read_cache(spark: SparkSession, cache_dir: str) -> DataFrame:
     """The committed cache (the sink's log hides files of unfinished batches)."""
     return spark.read.parquet(cache_dir).select("ecg_id", "fs", "lead_names", "signal")
+
+
+def append_new_signals(waveforms: DataFrame, cache_dir: str) -> DataFrame:
+    """The batch form of the cache: append the readable waveforms whose
+    ecg_id the cache at ``cache_dir`` does not hold yet (an anti-join on the
+    key, so records are decoded and stored once per rate), and return the
+    whole cache."""
+    from ecgframe.session import path_exists
+    spark = waveforms.sparkSession
+    readable = waveforms.filter(F.col("signal").isNotNull()).select(
+        "ecg_id", "fs", "lead_names", "signal")
+    if path_exists(spark, cache_dir):
+        held = spark.read.parquet(cache_dir).select("ecg_id")
+        readable = readable.join(held, "ecg_id", "left_anti")
+    readable.write.mode("append").partitionBy("fs").parquet(cache_dir)
+    return read_cache(spark, cache_dir)

@@ -119,3 +119,17 @@ def test_signal_cache_job_on_file_and_folder_tables(spark, odd_dir, fresh_dir):
     readable = spark.read.parquet(f"{odd_dir}/waveforms.parquet").filter(
         "signal is not null").count()
     assert as_file == as_folder == readable
+
+
+def test_batch_cache_appends_only_new_records(spark, odd_dir, fresh_dir):
+    from ecgframe.streaming.signal_cache import append_new_signals
+    waves = spark.read.schema(SCHEMAS["waveforms"]).parquet(f"{odd_dir}/waveforms.parquet")
+    first = waves.filter(F.pmod("ecg_id", F.lit(2)) == 0)
+    cache = f"{fresh_dir}/cache"
+    n_first = append_new_signals(first, cache).count()
+    total = append_new_signals(waves, cache)
+    again = append_new_signals(waves, cache)
+    readable = waves.filter("signal is not null").count()
+    assert 0 < n_first < readable
+    assert total.count() == again.count() == readable
+    assert again.select("ecg_id").distinct().count() == readable
