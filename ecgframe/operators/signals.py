@@ -83,12 +83,15 @@ def swap_leads(waveforms: DataFrame, a: str = "aVL", b: str = "aVF") -> DataFram
     pb = F.array_position("lead_names", b) - 1
     both = (pa >= 0) & (pb >= 0)
     sig = F.col("signal")
-    swapped_sig = F.when(sig.isNull(), sig).otherwise(sg.swap_positions(sig, pa, pb))
+    # A record holding fewer leads than names keeps its samples as they are,
+    # rather than gaining a missing lead.
+    in_signal = (F.size(sig) > pa) & (F.size(sig) > pb)
     return waveforms.select(
         "ecg_id",
         F.when(both, sg.swap_positions("lead_names", pa, pb)).otherwise(F.col("lead_names"))
         .alias("lead_names"),
-        F.when(both, swapped_sig).otherwise(sig).alias("signal"),
+        F.when(both & sig.isNotNull() & in_signal, sg.swap_positions(sig, pa, pb))
+        .otherwise(sig).alias("signal"),
         F.coalesce(both, F.lit(False)).alias("swapped"))
 
 
@@ -126,8 +129,9 @@ def adaptive_average(x: np.ndarray, bins: int) -> np.ndarray:
 def _pool_udf(bins: int):
     @F.pandas_udf("array<array<double>>")
     def pool(signals: pd.Series) -> pd.Series:
-        return pd.Series([[adaptive_average(x, bins) for x in _as_matrix(s)]
-                          for s in signals])
+        # An empty lead has no mean: its bins are null.
+        return pd.Series([[adaptive_average(x, bins) if x.size else [None] * bins
+                           for x in _as_matrix(s)] for s in signals])
     return pool
 
 

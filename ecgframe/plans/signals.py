@@ -137,7 +137,8 @@ SELECT ecg_id,
   CASE WHEN has_both THEN list_transform(range(1, len(lead_names) + 1), lambda i:
        CASE WHEN i = a THEN lead_names[b] WHEN i = b THEN lead_names[a] ELSE lead_names[i] END)
        ELSE lead_names END AS lead_names,
-  CASE WHEN has_both AND signal IS NOT NULL THEN list_transform(range(1, len(signal) + 1), lambda i:
+  CASE WHEN has_both AND signal IS NOT NULL AND len(signal) >= greatest(a, b)
+       THEN list_transform(range(1, len(signal) + 1), lambda i:
        CASE WHEN i = a THEN signal[b] WHEN i = b THEN signal[a] ELSE signal[i] END)
        ELSE signal END AS signal,
   has_both AS swapped

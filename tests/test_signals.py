@@ -166,3 +166,15 @@ def test_columns_pruned_at_scan(spark, small_dir):
     plan = plans.flat_leads(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<ecg_id:bigint,lead_names:array<string>," in plan
     assert "units" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_swap_keeps_signal_with_fewer_leads_than_names(spark):
+    df = waves(spark, [(1, 100, LEADS, [[1.0], [2.0], [3.0], [4.0], [5.0]])])
+    row = G.swap_leads(df).first()
+    assert row["signal"] == [[1.0], [2.0], [3.0], [4.0], [5.0]]
+    assert row["lead_names"] == ["I", "II", "III", "aVR", "aVF", "aVL"]
+
+
+def test_pool_tokens_empty_lead_has_null_bins(spark):
+    df = waves(spark, [(1, 100, ["I", "II"], [[], [1.0, 3.0]])])
+    assert G.pool_tokens(df, 2).first()["pooled"] == [[None, None], [1.0, 3.0]]
