@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ecgframe.functions.codes import code_keys
 from ecgframe.operators.arrays import each_element
-from ecgframe.operators.lookup import small_side
+from ecgframe.operators.lookup import keyed_rows, small_side
 from ecgframe.operators.ranking import exact_rank
 
 # A label set with up to this many entries is placed in the plan as a literal
@@ -153,7 +153,7 @@ def keep_listed(df: DataFrame, labels: str, allowed: DataFrame, out: str,
         if not fetched:
             return df.withColumn(out, F.array().cast("array<string>"))
         return df.withColumn(out, F.filter(F.col(labels), lambda x: x.isin(*fetched)))
-    keyed = df.withColumn("_row", F.monotonically_increasing_id())
+    keyed = keyed_rows(df)
     parts = (keyed.select("_row", F.posexplode(labels).alias("_pos", "label"))
              .join(allowed.select("label"), "label", "left_semi")
              .groupBy("_row")

@@ -20,6 +20,16 @@ def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
+def keyed_rows(df: DataFrame, name: str = "_row") -> DataFrame:
+    """``df`` with a row id, checkpointed to the shared folder so that every
+    later use (and any recomputation after a lost executor) sees the same
+    ids: ``monotonically_increasing_id`` alone depends on row order, which a
+    shuffle upstream does not fix."""
+    from ecgframe.session import shared_dir
+    shared_dir(df.sparkSession)
+    return df.withColumn(name, F.monotonically_increasing_id()).checkpoint(eager=True)
+
+
 # Dictionaries up to this many entries are attached to rows as one map
 # (looked up by scanning its keys); larger ones are joined.
 MAX_INLINE_ENTRIES = 5_000
@@ -44,7 +54,7 @@ def map_each(df: DataFrame, array_col: str, dictionary: DataFrame, out: str,
         looked = F.transform(array_col, lambda x: F.coalesce(
             F.try_element_at(F.col("_dict"), x), x))
         return staged.withColumn(out, looked).drop("_dict")
-    keyed = df.withColumn("_row", F.monotonically_increasing_id())
+    keyed = keyed_rows(df)
     parts = (keyed.select("_row", F.posexplode(array_col).alias("_pos", "key"))
              .join(dictionary.select("key", "value"), "key", "left")
              .groupBy("_row")
