@@ -1,9 +1,13 @@
 """Diagnosis labels: code roll-ups, counts, pruning, vocabularies, encodings.
 
-Statement codes are exploded once, matched against the (small, size-checked,
-broadcast) statement dictionary and gathered back per record with
-``collect_list``; gathered lists are sorted or ordered by an explicit index, so
-no result depends on row order.
+Dictionaries (statements, label vocabularies) hold tens to hundreds of rows:
+after a size check they are attached to each record as one map or ordered
+array, and label sets are computed with array functions in a narrow
+projection, so the record tables are never shuffled for a lookup. Frequent
+label sets derived from the large tables are fetched once under a row bound
+and placed in the plan as a hash set. Beyond the bounds the same functions
+fall back to explode, join and regroup. Every output list is sorted or kept
+in an explicit order, so no result depends on row order.
 """
 
 from __future__ import annotations
