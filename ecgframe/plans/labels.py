@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ecgframe.functions import text as tx
 from ecgframe.operators import labels as L
+from ecgframe.operators.arrays import each_element
 from ecgframe.sources.tables import Tables
 
 # MIMIC labels seen fewer times than this are dropped by default.
@@ -67,6 +68,44 @@ SELECT ecg_id, task, labels, CAST(len(labels) AS INTEGER) AS n_labels FROM (
 """
 
 
+def label_task_sizes(spark: SparkSession, data_dir: str, min_samples: int = 0) -> DataFrame:
+    """Per label task: records that keep at least one label and the number of
+    distinct labels left, after removing labels found in at most
+    ``min_samples`` records (except for task diagnostic), as the labelled
+    sets do. One pass computes all six tasks."""
+    t = Tables(spark, data_dir)
+    per_task = L.rollup_labels(t.ptbxl_records.select("ecg_id", "scp_codes"), t.scp_statements)
+    labels = each_element(per_task, "labels", "label", ("ecg_id", "task"))
+    counts = labels.groupBy("task", "label").agg(F.count(F.lit(1)).alias("_records"))
+    kept = counts.filter((F.col("task") == "diagnostic") | (F.col("_records") > min_samples))
+    kept_rows = labels.join(kept.select("task", "label"), ["task", "label"], "left_semi")
+    records = kept_rows.groupBy("task").agg(F.countDistinct("ecg_id").alias("n_records"))
+    n_labels = kept.groupBy("task").agg(F.count(F.lit(1)).alias("n_labels"))
+    tasks = spark.createDataFrame([(task,) for task in L.TASKS], "task string")
+    return (tasks.join(records, "task", "left").join(n_labels, "task", "left")
+            .select("task", F.coalesce("n_records", F.lit(0)).alias("n_records"),
+                    F.coalesce("n_labels", F.lit(0)).alias("n_labels")))
+
+
+def label_task_sizes_sql(min_samples: int = 0) -> str:
+    return f"""
+WITH r AS ({ROLLUP_LABELS_SQL}),
+e AS (SELECT ecg_id, task, unnest(labels) AS label FROM r),
+c AS (SELECT task, label, count(*) AS n FROM e GROUP BY 1, 2),
+k AS (SELECT task, label FROM c WHERE task = 'diagnostic' OR n > {int(min_samples)}),
+t AS (SELECT unnest(['all', 'diagnostic', 'subdiagnostic', 'superdiagnostic', 'form',
+                     'rhythm']) AS task)
+SELECT t.task,
+  coalesce((SELECT count(DISTINCT e.ecg_id) FROM e JOIN k USING (task, label)
+            WHERE e.task = t.task), 0) AS n_records,
+  coalesce((SELECT count(*) FROM k WHERE k.task = t.task), 0) AS n_labels
+FROM t
+"""
+
+
+LABEL_TASK_SIZES_SQL = label_task_sizes_sql()
+
+
 def label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences and prevalence of each diagnosis label."""
     return L.label_counts(Tables(spark, data_dir).study_labels)

@@ -47,6 +47,7 @@ CASES = [
     (signals.flat_leads, signals.FLAT_LEADS_SQL),
     (datasets.best_epochs, datasets.BEST_EPOCHS_SQL),
     (labels.rollup_labels, labels.ROLLUP_LABELS_SQL),
+    (labels.label_task_sizes, labels.LABEL_TASK_SIZES_SQL),
     (labels.label_counts, labels.LABEL_COUNTS_SQL),
     (labels.build_vocab, labels.BUILD_VOCAB_SQL),
     (labels.top_labels, labels.TOP_LABELS_SQL),
@@ -159,3 +160,10 @@ def test_pool_tokens_bins(spark, odd_dir, bins):
     df = signals.pool_tokens(spark, odd_dir, bins)
     _, expected = duckdb_result(odd_dir, signals.pool_tokens_sql(bins))
     assert rows_of(df.collect()) == rows_of(expected)
+
+
+@pytest.mark.parametrize("min_samples", [2, 10])
+def test_label_task_sizes_thresholds(spark, odd_dir, min_samples):
+    df = labels.label_task_sizes(spark, odd_dir, min_samples)
+    _, expected = duckdb_result(odd_dir, labels.label_task_sizes_sql(min_samples))
+    assert rows_of(df.collect()) == rows_of(expected)
