@@ -290,6 +290,32 @@ def examples_from(waveforms: DataFrame, records: DataFrame, knowledge: DataFrame
         "ecg_id", "signal", "labels", "target", "text")
 
 
+def _ptbxl_vocab_sql() -> str:
+    from ecgframe.plans.labels import _PTBXL_VOCAB_SQL
+    return _PTBXL_VOCAB_SQL
+
+
+BUILD_EXAMPLES_SQL = f"""
+WITH {_ptbxl_vocab_sql()},
+x AS (SELECT r.ecg_id, r.codes, p.report,
+        array_to_string(list_filter(list_transform(list_zip(v.labels, v.descriptions),
+          lambda e: CASE WHEN list_contains(r.codes, e[1]) THEN e[2] END),
+          lambda d: d IS NOT NULL), '. ') AS bg,
+        list_transform(v.labels, lambda l: CASE WHEN list_contains(r.codes, l) THEN 1 ELSE 0 END)
+          AS target
+      FROM r, v JOIN ptbxl_records p ON TRUE WHERE p.ecg_id = r.ecg_id)
+SELECT w.ecg_id,
+  list_transform(w.signal, lambda l: list_transform(l, lambda s:
+    CASE WHEN isfinite(s) THEN s ELSE CAST(0 AS FLOAT) END)) AS signal,
+  list_sort(list_distinct(x.codes)) AS labels, x.target,
+  CASE WHEN x.report IS NULL THEN ''
+       WHEN x.bg <> '' THEN ' This ECG is: ' || x.report || chr(10)
+                            || 'Background information: ' || x.bg
+       ELSE ' This ECG is: ' || x.report END AS text
+FROM waveforms w JOIN x USING (ecg_id) WHERE w.signal IS NOT NULL
+"""
+
+
 def build_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """(signal, labels, multi-hot target, knowledge text) for every record that
     has a readable waveform."""

@@ -39,3 +39,14 @@ def export_tensor_shards(spark: SparkSession, data_dir: str, rows_per_shard: int
     manifest = X.export_tensor_shards(examples, f"{target}/shards", rows_per_shard)
     manifest.write.mode("errorifexists").parquet(f"{target}/manifest")
     return spark.read.parquet(f"{target}/manifest")
+
+
+EXPORT_WFDB_SQL = """
+SELECT ecg_id, lpad(CAST(ecg_id AS VARCHAR), 8, '0') AS record,
+       CAST(len(signal) AS INTEGER) AS n_leads,
+       CAST(coalesce(list_max(list_transform(signal, lambda l: len(l))), 0) AS INTEGER)
+         AS n_samples,
+       CASE WHEN len(list_distinct(list_transform(signal, lambda l: len(l)))) > 1
+            THEN 'padded' ELSE 'ok' END AS status
+FROM waveforms WHERE signal IS NOT NULL
+"""

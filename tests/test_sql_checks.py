@@ -9,7 +9,7 @@ import math
 import duckdb
 import pytest
 
-from ecgframe.plans import cohort, datasets, labels, reports, signals, splits, streams
+from ecgframe.plans import cohort, datasets, exports, labels, reports, signals, splits, streams
 
 TABLES = ("ecg_studies", "machine_reports", "admissions", "study_labels", "ptbxl_records",
           "scp_statements", "header_files", "snomed_terms", "waveforms", "translation_log",
@@ -34,6 +34,8 @@ CASES = [
     (datasets.shaoxing_labelled, datasets.SHAOXING_LABELLED_SQL),
     (datasets.text_corpus, datasets.TEXT_CORPUS_SQL),
     (reports.clean_machine_report, reports.CLEAN_MACHINE_REPORT_SQL),
+    (datasets.build_examples, datasets.BUILD_EXAMPLES_SQL),
+    (exports.export_wfdb, exports.EXPORT_WFDB_SQL),
     (labels.parse_scp_codes, labels.PARSE_SCP_CODES_SQL),
     (signals.pool_tokens, signals.POOL_TOKENS_SQL),
     (streams.signal_cache_stream, streams.SIGNAL_CACHE_STREAM_SQL),
