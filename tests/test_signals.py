@@ -178,3 +178,27 @@ def test_swap_keeps_signal_with_fewer_leads_than_names(spark):
 def test_pool_tokens_empty_lead_has_null_bins(spark):
     df = waves(spark, [(1, 100, ["I", "II"], [[], [1.0, 3.0]])])
     assert G.pool_tokens(df, 2).first()["pooled"] == [[None, None], [1.0, 3.0]]
+
+
+def _clean(lead) -> np.ndarray:
+    return np.nan_to_num(np.asarray(lead, dtype=np.float64), nan=0.0, posinf=0.0, neginf=0.0)
+
+
+def test_signal_jobs_over_the_table(spark, odd_dir, fresh_dir):
+    table = {r["ecg_id"]: r["signal"] for r in spark.read.parquet(
+        f"{odd_dir}/waveforms.parquet").collect() if r["signal"] is not None}
+    z = {r["ecg_id"]: r["signal"] for r in plans.zscore_signals(spark, odd_dir).collect()}
+    rs = {r["ecg_id"]: r["signal"] for r in plans.resample_signals(spark, odd_dir).collect()}
+    st = {r["ecg_id"]: r["signal"] for r in plans.standardize_signals(spark, odd_dir)
+          .collect()}
+    stats = plans.fit_standardizer(spark, odd_dir, out_dir=fresh_dir).first()
+    assert set(z) == set(rs) == set(st) == set(table)
+    for key, signal in table.items():
+        for i, lead in enumerate(signal):
+            x = _clean(lead)
+            if x.size:
+                assert np.allclose(z[key][i], (x - x.mean()) / (x.std() + 1e-8), atol=1e-4)
+                m = x.size // 5
+                assert np.allclose(rs[key][i], fourier_resample_by_definition(x, m),
+                                   atol=1e-4) if m else rs[key][i] == []
+            assert np.allclose(st[key][i], (x - stats["mean"]) / stats["std"], atol=1e-4)
