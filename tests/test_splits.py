@@ -148,3 +148,16 @@ def test_twenty_five_patients_split_22_1_2(spark):
     out = S.patient_split_manifest(df, 42, 0.9, 0.95, "patient_id")
     counts = as_dict(out.groupBy("split").count(), "split", "count")
     assert counts == {"train": 22, "val": 1, "test": 2}
+
+
+@pytest.mark.parametrize("mark_unused", [False, True])
+def test_tail_holdout_with_earlier_pool_studies(spark, mark_unused):
+    rows = [(i, i * 10 if i % 3 else i * 10 + 1) for i in range(1, 40)]
+    df = spark.createDataFrame(rows, "study_id long, file_name long")
+    got = as_dict(S.tail_holdout(df, 3, 2, mark_unused), "study_id", "split")
+    pool = sorted(i for i, f in rows if f % 10 == 0)
+    expected = {i: "train" for i, f in rows if f % 10}
+    for pos, study in enumerate(reversed(pool)):
+        expected[study] = ("test" if pos < 3 else "val" if pos < 5
+                           else "unused" if mark_unused else "train")
+    assert got == expected
