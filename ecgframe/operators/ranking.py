@@ -145,16 +145,29 @@ def running_totals(df: DataFrame, order: list[str], values: list[str],
                                      for v in values])
 
 
-def exact_rank(df: DataFrame, order: list[str], rank_col: str = "_rank") -> DataFrame:
+def exact_rank(df: DataFrame, order: list[str], rank_col: str = "_rank",
+               max_single_task: int = MAX_SINGLE_TASK_ROWS) -> DataFrame:
     """Exact 0-based rank in the ascending order of ``order`` (a unique key)."""
-    ranked = running_totals(df.withColumn("_one", F.lit(1).cast("long")), order, ["_one"])
+    ranked = running_totals(df.withColumn("_one", F.lit(1).cast("long")), order, ["_one"],
+                            max_single_task=max_single_task)
     return ranked.select(*df.columns, F.col("_before__one").alias(rank_col))
 
 
-def last_k_positions(df: DataFrame, order_col: str, k: int, pos_col: str = "_from_end") -> DataFrame:
-    """The ``k`` rows with the largest ``order_col`` and their 0-based distance
-    from the end. Distributed top-k (each task keeps k rows); the result is
-    bounded by ``k`` rows, so numbering it in one task is safe."""
-    top = df.orderBy(F.col(order_col).desc()).limit(k)
-    return top.withColumn(pos_col, F.row_number().over(
-        Window.orderBy(F.col(order_col).desc())) - 1)
+def last_k_positions(df: DataFrame, order_col: str, k: int, pos_col: str = "_from_end",
+                     max_single_task: int = MAX_SINGLE_TASK_ROWS) -> DataFrame:
+    """The ``k`` rows with the largest ``order_col`` (a unique numeric key) and
+    their 0-based distance from the end.
+
+    Up to ``max_single_task`` rows (checked), Spark's top-k does it: each task
+    keeps k rows and one task merges them, work bounded by the row count.
+    Beyond that every row is ranked from the end by range partitions with
+    per-partition offsets, so no task handles more than one partition.
+    """
+    n = df.limit(max_single_task + 1).count()
+    if n <= max_single_task:
+        top = df.orderBy(F.col(order_col).desc()).limit(k)
+        return top.withColumn(pos_col, F.row_number().over(
+            Window.orderBy(F.col(order_col).desc())) - 1)
+    staged = df.withColumn("_descending", -F.col(order_col))
+    ranked = exact_rank(staged, ["_descending"], pos_col, max_single_task=0)
+    return ranked.filter(F.col(pos_col) < k).drop("_descending")

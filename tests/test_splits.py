@@ -161,3 +161,10 @@ def test_tail_holdout_with_earlier_pool_studies(spark, mark_unused):
         expected[study] = ("test" if pos < 3 else "val" if pos < 5
                            else "unused" if mark_unused else "train")
     assert got == expected
+
+
+def test_last_k_positions_both_paths(spark):
+    df = spark.createDataFrame([(i * 7 % 101,) for i in range(101)], "k long")
+    small = as_dict(R.last_k_positions(df, "k", 10, "pos"), "k", "pos")
+    large = as_dict(R.last_k_positions(df, "k", 10, "pos", max_single_task=0), "k", "pos")
+    assert small == large == {100 - j: j for j in range(10)}
