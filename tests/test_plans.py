@@ -23,6 +23,9 @@ RELATIONAL = [
     reports.suspect_translation, reports.latest_translation, reports.pending_translations,
     signals.sanitize_signals, signals.select_lead, signals.swap_leads, signals.quantize_signals,
     signals.flat_leads, signals.quarantine_signals, datasets.read_headers, datasets.best_epochs,
+    labels.label_task_sizes, labels.ptbxl_label_reports, datasets.chapman_catalog,
+    datasets.ptbxl_labelled, datasets.mimic_labelled, datasets.shaoxing_labelled,
+    datasets.mimic_text_pairs, datasets.text_corpus, cohort.admission_ecg_counts,
 ]
 PYTHON_NODES = re.compile(r"MapInPandas|ArrowEvalPython|BatchEvalPython|FlatMapGroupsInPandas")
 
@@ -84,3 +87,19 @@ def test_bucketed_tables_join_signals_without_moving_them(spark, odd_dir, fresh_
         assert df.count() == waves.filter("signal is not null").join(records, "ecg_id").count()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_written_datasets_are_built_in_the_jvm(spark, small_dir):
+    def read(name):
+        return spark.read.parquet(f"{small_dir}/{name}.parquet")
+    built = [
+        datasets.build_chapman_catalog(read("header_files"), read("snomed_terms")),
+        datasets.build_shaoxing_labelled(read("header_files"), read("snomed_terms"), 5),
+        datasets.build_mimic_text_pairs(read("ecg_studies"), read("machine_reports")),
+        datasets.build_ptbxl_labelled(read("ptbxl_records"), read("scp_statements"),
+                                      read("translation_log"), "superdiagnostic"),
+    ]
+    for df in built:
+        plan = physical(df)
+        assert not PYTHON_NODES.search(plan)
+        assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
