@@ -286,11 +286,11 @@ def label_queries(knowledge: DataFrame) -> DataFrame:
 
 
 def label_display_names(knowledge: DataFrame) -> DataFrame:
-    """Ordered display names per corpus, markers left out."""
-    kept = knowledge.filter(~F.col("label").isin(*MARKERS))
-    names = F.transform(F.array_sort(F.collect_list(F.struct("idx", "name"))),
-                        lambda e: e["name"])
-    return (kept.groupBy("dataset").agg(names.alias("names"))
+    """Ordered display names per corpus, markers left out; a corpus whose
+    rows are all markers still has its row, with no names."""
+    named = F.when(~F.col("label").isin(*MARKERS), F.struct("idx", "name"))
+    names = F.transform(F.array_sort(F.collect_list(named)), lambda e: e["name"])
+    return (knowledge.groupBy("dataset").agg(names.alias("names"))
                 .withColumn("n", F.size("names")))
 
 

@@ -230,8 +230,11 @@ def label_display_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LABEL_DISPLAY_NAMES_SQL = """
-SELECT dataset, list(name ORDER BY idx) AS names, CAST(count(*) AS INTEGER) AS n
-FROM label_knowledge WHERE label NOT IN ('delete', 'delete_all') GROUP BY dataset
+SELECT dataset, names, CAST(len(names) AS INTEGER) AS n FROM (
+  SELECT dataset,
+         coalesce(list(name ORDER BY idx) FILTER (WHERE label NOT IN ('delete', 'delete_all')),
+                  []) AS names
+  FROM label_knowledge GROUP BY dataset)
 """
 
 

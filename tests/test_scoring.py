@@ -123,3 +123,11 @@ def test_exact_rank_large_path(spark, odd_dir):
                            ["_one"], max_single_task=0, partitions=6)
     assert {r["path"]: r["_before__one"] for r in big.collect()} == small
     assert sorted(small.values()) == list(range(len(small)))
+
+
+def test_display_names_keep_a_corpus_of_markers_only(spark):
+    knowledge = spark.createDataFrame(
+        [("a", "delete", 0, "delete"), ("b", "X", 1, "Second"), ("b", "Y", 0, "First"),
+         ("b", "delete_all", 2, "delete_all")], "dataset string, label string, idx int, name string")
+    got = {r["dataset"]: (r["names"], r["n"]) for r in L.label_display_names(knowledge).collect()}
+    assert got == {"a": ([], 0), "b": (["First", "Second"], 2)}
