@@ -166,3 +166,8 @@ def test_times_keys_transpose_and_merge(spark):
     b = spark.createDataFrame([(1, "a2")], "ecg_id long, t string")
     assert [tuple(r) for r in RC.merge_reports(a, b).collect()][0][0] == 1
     assert RC.restrict_to(a, b, ["ecg_id"]).count() == 1
+
+
+def test_read_waveforms_of_a_missing_folder_is_empty(spark, fresh_dir):
+    df = wfdb.read_waveforms(spark, f"{fresh_dir}/none")
+    assert df.count() == 0 and "signal" in df.columns
