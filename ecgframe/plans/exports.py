@@ -21,7 +21,7 @@ def export_wfdb(spark: SparkSession, data_dir: str, gain: float = 1000.0,
     target = out_dir or output_dir(spark, "export_wfdb")
     manifest = X.export_wfdb(Tables(spark, data_dir).waveforms, f"{target}/records", gain)
     manifest.write.mode("errorifexists").parquet(f"{target}/manifest")
-    return spark.read.parquet(f"{target}/manifest")
+    return spark.read.schema(manifest.schema).parquet(f"{target}/manifest")
 
 
 def export_tensor_shards(spark: SparkSession, data_dir: str, rows_per_shard: int = 256,
@@ -38,7 +38,7 @@ def export_tensor_shards(spark: SparkSession, data_dir: str, rows_per_shard: int
     target = out_dir or output_dir(spark, "export_tensor_shards")
     manifest = X.export_tensor_shards(examples, f"{target}/shards", rows_per_shard)
     manifest.write.mode("errorifexists").parquet(f"{target}/manifest")
-    return spark.read.parquet(f"{target}/manifest")
+    return spark.read.schema(manifest.schema).parquet(f"{target}/manifest")
 
 
 EXPORT_WFDB_SQL = """

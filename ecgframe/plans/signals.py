@@ -77,7 +77,7 @@ def fit_standardizer(spark: SparkSession, data_dir: str, out_dir: str | None = N
                                F.col("strat_fold") <= TRAIN_FOLDS_MAX)
     target = out_dir or output_dir(spark, "fit_standardizer")
     stats.coalesce(1).write.mode("errorifexists").parquet(f"{target}/standardizer")
-    return spark.read.parquet(f"{target}/standardizer")
+    return spark.read.schema(stats.schema).parquet(f"{target}/standardizer")
 
 
 FIT_STANDARDIZER_SQL = """

@@ -80,7 +80,7 @@ def split_studies_by_patient(spark: SparkSession, data_dir: str, seed: int = 42,
     manifest = S.patient_split_manifest(studies, seed, 0.9, 0.95, "subject_id")
     target = out_dir or output_dir(spark, "split_studies_by_patient")
     manifest.write.mode("errorifexists").parquet(f"{target}/patient_splits")
-    written = spark.read.parquet(f"{target}/patient_splits")
+    written = spark.read.schema(manifest.schema).parquet(f"{target}/patient_splits")
     return studies.join(written, "subject_id").select("study_id", "subject_id", "split")
 
 
