@@ -62,9 +62,15 @@ def run_signal_cache(spark: SparkSession, source: str, cache_dir: str, unreadabl
     return read_cache(spark, cache_dir)
 
 
+CACHE_SCHEMA = ("ecg_id long, lead_names array<string>, signal array<array<float>>, "
+                "fs int")
+
+
 def read_cache(spark: SparkSession, cache_dir: str) -> DataFrame:
-    """The committed cache (the sink's log hides files of unfinished batches)."""
-    return spark.read.parquet(cache_dir).select("ecg_id", "fs", "lead_names", "signal")
+    """The committed cache (the sink's log hides files of unfinished batches);
+    the schema is declared, so an empty cache reads as an empty table."""
+    return (spark.read.schema(CACHE_SCHEMA).parquet(cache_dir)
+            .select("ecg_id", "fs", "lead_names", "signal"))
 
 
 def append_new_signals(waveforms: DataFrame, cache_dir: str) -> DataFrame:

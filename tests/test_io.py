@@ -133,3 +133,13 @@ def test_batch_cache_appends_only_new_records(spark, odd_dir, fresh_dir):
     assert 0 < n_first < readable
     assert total.count() == again.count() == readable
     assert again.select("ecg_id").distinct().count() == readable
+
+
+def test_signal_cache_of_unreadable_records_only(spark, odd_dir, fresh_dir):
+    landing = f"{fresh_dir}/landing"
+    spark.read.schema(SCHEMAS["waveforms"]).parquet(f"{odd_dir}/waveforms.parquet") \
+        .filter("signal is null").coalesce(1).write.parquet(landing)
+    cache = run_signal_cache(spark, landing, f"{fresh_dir}/cache", f"{fresh_dir}/unreadable",
+                             f"{fresh_dir}/ck")
+    assert cache.count() == 0
+    assert spark.read.parquet(f"{fresh_dir}/unreadable").count() > 0
