@@ -169,3 +169,21 @@ def test_label_task_sizes_thresholds(spark, odd_dir, min_samples):
     df = labels.label_task_sizes(spark, odd_dir, min_samples)
     _, expected = duckdb_result(odd_dir, labels.label_task_sizes_sql(min_samples))
     assert rows_of(df.collect()) == rows_of(expected)
+
+
+@pytest.fixture(scope="module")
+def empty_dir(spark, small_dir, tmp_path_factory):
+    """Every table with its columns and no rows, written here."""
+    folder = str(tmp_path_factory.mktemp("empty-tables"))
+    for t in TABLES:
+        spark.read.parquet(f"{small_dir}/{t}.parquet").limit(0).coalesce(1) \
+            .write.parquet(f"{folder}/{t}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_empty_tables(spark, empty_dir, job, sql):
+    df = job(spark, empty_dir)
+    columns, expected = duckdb_result(empty_dir, sql)
+    assert df.columns == list(columns)
+    assert rows_of(df.collect()) == rows_of(expected)
