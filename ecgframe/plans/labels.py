@@ -72,19 +72,37 @@ def label_task_sizes(spark: SparkSession, data_dir: str, min_samples: int = 0) -
     """Per label task: records that keep at least one label and the number of
     distinct labels left, after removing labels found in at most
     ``min_samples`` records (except for task diagnostic), as the labelled
-    sets do. One pass computes all six tasks."""
+    sets do. One pass computes all six tasks.
+
+    The kept (task, label) pairs are vocabulary-sized: fetched under a row
+    bound, they become a literal set and each record's lists are filtered in
+    place; beyond the bound the exploded labels are joined to them.
+    """
     t = Tables(spark, data_dir)
     per_task = L.rollup_labels(t.ptbxl_records.select("ecg_id", "scp_codes"), t.scp_statements)
     labels = each_element(per_task, "labels", "label", ("ecg_id", "task"))
     counts = labels.groupBy("task", "label").agg(F.count(F.lit(1)).alias("_records"))
     kept = counts.filter((F.col("task") == "diagnostic") | (F.col("_records") > min_samples))
-    kept_rows = labels.join(kept.select("task", "label"), ["task", "label"], "left_semi")
-    records = kept_rows.groupBy("task").agg(F.countDistinct("ecg_id").alias("n_records"))
-    n_labels = kept.groupBy("task").agg(F.count(F.lit(1)).alias("n_labels"))
-    tasks = spark.createDataFrame([(task,) for task in L.TASKS], "task string")
-    return (tasks.join(records, "task", "left").join(n_labels, "task", "left")
-            .select("task", F.coalesce("n_records", F.lit(0)).alias("n_records"),
-                    F.coalesce("n_labels", F.lit(0)).alias("n_labels")))
+    bound = L.MAX_INLINE_LABELS * len(L.TASKS)
+    pairs = [(r["task"], r["label"]) for r in kept.select("task", "label")
+             .limit(bound + 1).collect()]
+    tasks = spark.createDataFrame(
+        [(task, sum(1 for k, _ in pairs if k == task)) for task in L.TASKS],
+        "task string, n_labels long")
+    if len(pairs) <= bound:
+        keys = sorted({f"{k}\u0000{v}" for k, v in pairs})
+        keeps = F.exists("labels", lambda x: F.concat(F.col("task"), F.lit("\u0000"), x)
+                         .isin(*keys)) if keys else F.lit(False)
+        records = per_task.filter(keeps).groupBy("task").agg(
+            F.count(F.lit(1)).alias("n_records"))
+    else:
+        n_labels = kept.groupBy("task").agg(F.count(F.lit(1)).alias("n_labels"))
+        tasks = tasks.drop("n_labels").join(n_labels, "task", "left")
+        kept_rows = labels.join(kept.select("task", "label"), ["task", "label"], "left_semi")
+        records = kept_rows.groupBy("task").agg(F.countDistinct("ecg_id").alias("n_records"))
+    return tasks.join(records, "task", "left").select(
+        "task", F.coalesce("n_records", F.lit(0)).cast("long").alias("n_records"),
+        F.coalesce("n_labels", F.lit(0)).cast("long").alias("n_labels"))
 
 
 def label_task_sizes_sql(min_samples: int = 0) -> str:
