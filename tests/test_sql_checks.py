@@ -187,3 +187,11 @@ def test_empty_tables(spark, empty_dir, job, sql):
     columns, expected = duckdb_result(empty_dir, sql)
     assert df.columns == list(columns)
     assert rows_of(df.collect()) == rows_of(expected)
+
+
+def test_label_task_sizes_join_path(spark, odd_dir, monkeypatch):
+    from ecgframe.operators import labels as L
+    monkeypatch.setattr(L, "MAX_INLINE_LABELS", 0)
+    df = labels.label_task_sizes(spark, odd_dir, 2)
+    _, expected = duckdb_result(odd_dir, labels.label_task_sizes_sql(2))
+    assert rows_of(df.collect()) == rows_of(expected)
