@@ -16,11 +16,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ecgframe.llm.components import connected_components
-from ecgframe.llm.storage import bit_filter, may_hold, stored
+from ecgframe.llm.storage import bit_filter, documents, may_hold, stored
 from ecgframe.llm.words import find_words, mix, per_slice, slices, windows
 
 SHINGLE_WORDS = 5
@@ -287,8 +287,9 @@ def similar_documents(docs: DataFrame, threshold: int = 80) -> DataFrame:
         F.count("*").alias("copies")), "nodes")
     total = nodes.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
     members = stored(nodes.join(_families(known, total), "node"), "members")
+    wanted = bit_filter(members.select(F.xxhash64("doc_id").alias("hashed")), "hashed")
     sets = (known.withColumn("hashed", F.xxhash64("doc_id"))
-            .mapInArrow(_read_sets(bit_filter(members, "doc_id")), "doc_id bigint, node bigint, shingles array<bigint>"))
+            .mapInArrow(_read_sets(wanted), "doc_id bigint, node bigint, shingles array<bigint>"))
     sets = stored(sets.join(members.select("doc_id", "node"), ["doc_id", "node"], "left_semi"), "shingles")
     links = stored(_cells(members).join(sets.select("node", "shingles"), "node")
                    .groupBy("family", "low", "high")
@@ -304,3 +305,8 @@ def similar_documents(docs: DataFrame, threshold: int = 80) -> DataFrame:
     alone = rows.filter("doc_id is null or n_shingles = 0").select(
         "doc_id", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(0).cast("bigint").alias("n_links"))
     return linked.union(alone)
+
+
+def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near copies among a data folder's documents."""
+    return similar_documents(documents(spark, data_dir))

@@ -34,15 +34,15 @@ def share(column: str, parts: int) -> Column:
 FILTER_BITS = 22
 
 
-def bit_filter(values: DataFrame, column: str) -> np.ndarray:
-    """A table of 2 ** 22 bits that has the bit of every value of ``column`` set.
+def bit_filter(hashes: DataFrame, column: str) -> np.ndarray:
+    """A table of 2 ** 22 bits that has one bit set for every hash in ``column``.
 
-    At most 2 ** 16 rows of 64 bits reach the driver however many values there
+    At most 2 ** 16 rows of 64 bits reach the driver however many hashes there
     are. A crowded table only lets more rows through, so it may go before an
     exact join but never replace it.
     """
-    at = F.xxhash64(column).bitwiseAND((1 << FILTER_BITS) - 1)
-    rows = (values.select(at.alias("at"))
+    at = F.col(column).bitwiseAND((1 << FILTER_BITS) - 1)
+    rows = (hashes.select(at.alias("at"))
             .groupBy(F.shiftright("at", 6).alias("word"))
             .agg(F.expr("bit_or(shiftleft(1L, cast(at % 64 as int)))").alias("bits")).collect())
     table = np.zeros(1 << (FILTER_BITS - 6), np.int64)
@@ -52,6 +52,6 @@ def bit_filter(values: DataFrame, column: str) -> np.ndarray:
 
 
 def may_hold(table: np.ndarray, hashed: np.ndarray) -> np.ndarray:
-    """Whether the filter may hold the values with these ``xxhash64`` hashes."""
+    """Whether the filter may hold these hashes."""
     at = hashed.astype(np.int64) & ((1 << FILTER_BITS) - 1)
     return (table[at >> 6] >> (at & 63)) & 1 == 1

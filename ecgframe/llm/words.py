@@ -22,6 +22,7 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+_BARE = np.array([b if b > 127 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -49,6 +50,11 @@ def _power(kind: str, n: int) -> np.ndarray:
     return _powers[kind][:n]
 
 
+def _span_hash(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    moved = (sums[end] - sums[start]) * _power("down", len(sums))[start]
+    return mix(moved + (end - start).astype(np.uint64))
+
+
 @dataclass
 class Words:
     """The words of a batch of texts, in order.
@@ -56,7 +62,7 @@ class Words:
     ``data`` holds the bytes of all texts, ``text_at`` where each text starts in
     them, ``start`` and ``end`` each word's bytes, ``hash`` its 64-bit hash,
     ``row`` the text it belongs to, and ``first`` the first word of each text
-    (with one more entry at the end).
+    (with one more entry at the end). ``sums`` gives the hash of any byte range.
     """
 
     data: np.ndarray
@@ -66,6 +72,11 @@ class Words:
     hash: np.ndarray
     row: np.ndarray
     first: np.ndarray
+    sums: np.ndarray
+
+    def span_hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hashes of byte ranges; equal bytes have equal hashes wherever they stand."""
+        return _span_hash(self.sums, start, end)
 
     @property
     def count(self) -> np.ndarray:
@@ -84,12 +95,15 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[at[0]:at[-1]], at - at[0]
 
 
-def find_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Find and hash the words of a text column; ``lower`` folds A-Z first."""
+def find_words(texts: pa.Array, lower: bool = False, punctuation: bool = True) -> Words:
+    """Find and hash the words of a text column. ``lower`` folds A-Z first; without
+    ``punctuation``, ASCII marks separate words as white space does."""
     data, at = text_bytes(texts)
     n = len(data)
     if lower:
         data = _LOWER[data]
+    if not punctuation:
+        data = _BARE[data]
     inside = np.zeros(n + 2, bool)
     np.logical_not(_SPACE[data], out=inside[1:-1])
     # A text starts a new word even when the one before it ends without white space.
@@ -102,10 +116,9 @@ def find_words(texts: pa.Array, lower: bool = False) -> Words:
     total = np.zeros(n + 1, np.uint64)
     if n:
         np.cumsum(_BYTE_CODE[data] * _power("up", n), out=total[1:])
-    hashed = (total[end] - total[start]) * _power("down", n + 1)[start]
-    hashed = mix(hashed + (end - start).astype(np.uint64))
     first = np.searchsorted(start, at)
-    return Words(data, at, start, end, hashed, np.repeat(np.arange(len(at) - 1), np.diff(first)), first)
+    return Words(data, at, start, end, _span_hash(total, start, end),
+                 np.repeat(np.arange(len(at) - 1), np.diff(first)), first, total)
 
 
 def windows(words: Words, size: int, short: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
