@@ -4,7 +4,7 @@ Candidates come from partition signatures. Two sets of a and b shingles with an
 index of at least 0.8 differ in at most (a + b) / 9 shingles. If the domain of
 all shingles is cut into more parts than that, the two sets agree completely on
 some part. So each set emits, for its size band and the band above, one signature
-for every part: the hash of the shingles it has there. Sets that share a signature are
+for every part that holds enough: the hash of the shingles it has there. Sets that share a signature are
 tied into families; only within a family are sets compared, exactly.
 
 Shingles and whole sets are compared by 64-bit hashes.
@@ -60,18 +60,19 @@ def _part_counts(up_to: int) -> np.ndarray:
 
 
 def _parts_needed(size: np.ndarray) -> np.ndarray:
-    """Parts for pairs whose larger set has this size: above the most differences
-    (2 * size / 9), with room for parts in which a set has no shingle."""
-    most = 2 * size // 9
-    return np.where(most == 0, 1, (5 * (most + 1) + 3) // 4 + 3)
+    """Parts for pairs whose larger set has this size. With three shingles in a part
+    on average, more parts hold two or more than the most differences, 2 * size / 9."""
+    return np.where(size < 5, 1, -(-size // 3) + 3)
 
 
 def signatures(value: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Partition signatures of each set, and the set that each belongs to.
 
-    A part where a set has no shingle gives no signature. That is safe as long as
-    a set has shingles in more parts than a partner can differ in; a set for which
-    this fails emits one more signature that all such sets of its band share.
+    Only parts with two shingles or more give a signature, as a single shingle is often
+    part of a passage that many documents share. That is safe while a set has more
+    such parts than a partner can differ in. A set for which this fails also
+    emits its single shingles; if even these are too few, it emits one more signature
+    that all such sets of its band share.
     """
     size = np.diff(at)
     if not len(value):
@@ -79,6 +80,7 @@ def signatures(value: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarra
     owner = np.repeat(np.arange(len(size)), size)
     spread, code = mix(value ^ np.uint64(0x5DEECE66D)) >> np.uint64(32), mix(value)
     largest = size * 5 // 4
+    differ = (size + largest) // 9
     counts = _part_counts(int(_parts_needed(largest).max()))
     low = np.searchsorted(counts, _parts_needed(size))
     high = np.searchsorted(counts, _parts_needed(largest))
@@ -91,14 +93,17 @@ def signatures(value: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarra
         mine = used[owner]
         whose = owner[mine]
         part = (spread[mine] * parts[whose].astype(np.uint64)) >> np.uint64(32)
-        held = np.zeros(offset[-1], np.uint64)
-        np.add.at(held, offset[whose] + part.astype(np.int64), code[mine])
-        full = np.flatnonzero(held)
-        of = np.searchsorted(offset, full, "right") - 1
-        out.append(mix(held[full] + mix(level[of] * (1 << 32) + (full - offset[of]))))
+        part = offset[whose] + part.astype(np.int64)
+        total, n = np.zeros(offset[-1], np.uint64), np.bincount(part, minlength=offset[-1])
+        np.add.at(total, part, code[mine])
+        of = np.repeat(np.arange(len(size)), parts)
+        several = np.bincount(of[n > 1], minlength=len(size)) > differ
+        any_held = np.bincount(of[n > 0], minlength=len(size)) > differ
+        full = np.flatnonzero(n > several[of])
+        of = of[full]
+        out.append(mix(total[full] + mix(level[of] * (1 << 32) + (full - offset[of]))))
         sets.append(of)
-        filled = np.bincount(of, minlength=len(size))
-        sparse = np.flatnonzero(used & (filled <= (size + largest) // 9))
+        sparse = np.flatnonzero(used & ~any_held)
         out.append(mix(mix(level[sparse] + (1 << 62))))
         sets.append(sparse)
     return np.concatenate(out), np.concatenate(sets)
@@ -140,6 +145,8 @@ def _emit_signatures(buckets: int):
         signature, node = signature[start], node[start]
         bucket = (signature >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
         cut = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64)).astype(np.int32)
+        order = np.lexsort((node, bucket))  # runs of one node take little room in the shuffle
+        signature, node = signature[order], node[order]
         ends = np.append(cut, cut[-1] + len(left)).astype(np.int32)
         a = np.concatenate([signature.view(np.int64), left])
         b = np.concatenate([node, right])
