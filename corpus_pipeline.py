@@ -25,9 +25,16 @@ MIN_LANGUAGE_SHARE = 0.3
 
 
 
+#: Ids that are sent to every task at most, 16 bytes each; more are joined by a shuffle.
+MAX_BROADCAST_IDS = 1_000_000
+
+
 def _drop(docs: DataFrame, dropped_ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is not among ``dropped_ids``."""
-    return docs.join(dropped_ids.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` whose id is not among ``dropped_ids``; rows without an id stay."""
+    ids = stored(dropped_ids.select("doc_id").distinct(), "dropped")
+    if ids.count() <= MAX_BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,8 +51,15 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    return _drop(docs, similar_documents(docs).filter("component_id <> doc_id"))
+    """Keep the document with the smallest id of each group of near copies, and a row
+    that is repeated with its id once."""
+    found = stored(similar_documents(docs), "similar")
+    kept = _drop(docs, found.filter("component_id <> doc_id"))
+    repeated = found.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    again = kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    return _drop(kept, repeated).union(again)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -50,7 +50,7 @@ def canonical_lines(text: Column) -> Column:
     plain = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n\r]+", " ")
     for written, usual in SPELLINGS.items():
         plain = F.regexp_replace(plain, rf"\b{written}(?=s?\b)", usual)
-    lines = F.transform(F.split(plain, r"[\r\n]+"), F.trim)
+    lines = F.transform(F.split(plain, r"[\r\n]+"), lambda line: F.trim(line))
     return F.filter(lines, lambda line: (line != "") & ~line.rlike(r"^(c )?copyright( c)? .*\d{4}|^all rights reserved$"))
 
 

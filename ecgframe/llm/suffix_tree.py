@@ -232,8 +232,8 @@ def _score_rows(model, common):
             yield pa.record_batch({
                 "row": row + np.arange(n), "doc_id": batch["doc_id"], "n_words": words.count,
                 "n_found": np.bincount(words.row[found], minlength=n),
-                "base": np.bincount(words.row[found], np.log10(count[found] + ADDED), n),
-                "score": last + np.bincount(words.row[found], mixed[found], n),
+                "base": np.bincount(words.row, np.where(found, np.log10(count + ADDED), 0.0), n).astype(float),
+                "score": last + np.bincount(words.row, np.where(found, mixed, 0.0), n),
                 "rare": pa.ListArray.from_arrays(rare, hashed[~found]),
                 "spelt": pa.ListArray.from_arrays(rare, spelt[~found].astype(np.float32))})
             row += n
