@@ -25,11 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ecgframe.llm.storage import documents
-from ecgframe.llm.words import find_words, mix, slices
+from ecgframe.llm.words import WordCache, find_words, mix, slices
 
 SPACE = "▁"
 #: Distinct words whose pieces a worker process remembers.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 3_000_000
 _ODD = 0x9E3779B97F4A7C15
 
 
@@ -61,6 +61,10 @@ class PieceModel:
     spelling: list[bytes]   # the bytes of each id, white space as a space
     longest: int
 
+    def __post_init__(self) -> None:
+        # Pairs met before with the answer in the lowest bit; a new pair takes an old one's place.
+        self.met = np.full(1 << 20, -1, np.int64)
+
     @classmethod
     def load(cls, path: str) -> PieceModel:
         """Read a SentencePiece BPE model with byte fallback and no text normalisation."""
@@ -111,7 +115,18 @@ class PieceModel:
         return np.where(self.keys[at] == keys, self.number[at], -1)
 
     def may_follow(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        """Whether pieces can stand side by side when all merges are done.
+        """Whether pieces can stand side by side when all merges are done."""
+        pair = first * (len(self.ids) + 1) + second
+        slot = (pair * 0x9E3779B97F4A7C1 >> 40) & (len(self.met) - 1)
+        held = self.met[slot]
+        new = np.flatnonzero(held >> 1 != pair)
+        if len(new):
+            held[new] = pair[new] << 1 | self._test_pairs(first[new], second[new])
+            self.met[slot[new]] = held[new]
+        return held & 1 == 1
+
+    def _test_pairs(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """The test behind ``may_follow``.
 
         The merges that made the two are taken back, the latest first. If at some point
         the parts that then touch join earlier than the merge taken back, they would
@@ -156,25 +171,32 @@ class PieceModel:
             rows = rows[place[rows] > 0]
         return last[:, 1:], used[:, 1:]
 
-    def segment(self, words: list[str]) -> list[np.ndarray]:
-        """The ids of each word, in which spaces are written as U+2581."""
-        out: list[np.ndarray] = [np.empty(0, np.int32)] * len(words)
+    def segment(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words end to end, in which spaces are written as U+2581, and
+        how many each word has."""
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         order = np.argsort(sizes, kind="stable")
+        found: list[tuple[np.ndarray, np.ndarray]] = []
+        count = np.zeros(len(words), np.int64)
         for size in np.unique(sizes[sizes > 0]).tolist():
             whole = order[np.searchsorted(sizes[order], size):np.searchsorted(sizes[order], size, "right")]
             step = max(200_000 // size, 1)
             for at in range(0, len(whole), step):
-                rows = whole[at:at + step].tolist()
-                number, used = self._segment([words[i] for i in rows], size)
-                cut = np.cumsum(used.sum(1))[:-1]
-                flat = number[used]
-                ids = np.append(self.ids, -1)[flat].astype(np.int32)
-                for i, part in zip(rows, np.split(ids, cut), strict=True):
-                    out[i] = part
-                for row in np.flatnonzero((number == len(self.ids)).any(1)).tolist():
-                    out[rows[row]] = self._with_bytes(words[rows[row]], number[row], used[row])
-        return out
+                rows = whole[at:at + step]
+                number, used = self._segment([words[i] for i in rows.tolist()], size)
+                odd = (number == len(self.ids)).any(1)
+                for row in np.flatnonzero(odd).tolist():
+                    ids = self._with_bytes(words[rows[row]], number[row], used[row])
+                    found.append((rows[row:row + 1], ids))
+                    count[rows[row]] = len(ids)
+                rows, number, used = rows[~odd], number[~odd], used[~odd]
+                count[rows] = used.sum(1)
+                found.append((rows, self.ids[number[used]]))
+        out, start = np.empty(count.sum(), np.int32), np.cumsum(count) - count
+        for rows, ids in found:
+            before = np.cumsum(count[rows]) - count[rows]
+            out[np.arange(len(ids)) + np.repeat(start[rows] - before, count[rows])] = ids
+        return out, count
 
     def _with_bytes(self, word: str, number: np.ndarray, used: np.ndarray) -> np.ndarray:
         ids: list[int] = []
@@ -191,20 +213,7 @@ class PieceEncoder:
 
     def __init__(self, model: PieceModel):
         self.model = model
-        self.known: dict[int, int] = {}
-        self.ids, self.at = np.empty(1 << 16, np.int32), np.zeros(1 << 16, np.int64)
-
-    def _learn(self, hashes: list[int], words: list[str]) -> None:
-        found = self.model.segment(words)
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        n, used = len(self.known), int(self.at[len(self.known)])
-        while len(self.at) < n + len(words) + 1:
-            self.at = np.concatenate([self.at, np.zeros_like(self.at)])
-        while len(self.ids) < used + sizes.sum():
-            self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
-        self.at[n + 1:n + len(words) + 1] = used + np.cumsum(sizes)
-        self.ids[used:used + sizes.sum()] = np.concatenate(found)
-        self.known.update(zip(hashes, range(n, n + len(words)), strict=True))
+        self.cache = WordCache(np.int32, CACHED_WORDS)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; a null or empty text has none."""
@@ -224,20 +233,13 @@ class PieceEncoder:
         cut[edges] = True
         start = np.flatnonzero(cut[:-1])
         end = np.append(start[1:], len(data))[:len(start)]
-        hashed = words.span_hash(start, end)
-        distinct, first, inverse = np.unique(hashed, return_index=True, return_inverse=True)
-        if len(self.known) + len(distinct) > CACHED_WORDS:
-            self.known.clear()
-        hashes = distinct.tolist()
-        new = [i for i, h in enumerate(hashes) if h not in self.known]
-        if new:
+
+        def learn(new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             raw = data.tobytes()
-            spans = zip(start[first[new]].tolist(), end[first[new]].tolist(), strict=True)
-            self._learn([hashes[i] for i in new], [raw[a:b].decode().replace(" ", SPACE) for a, b in spans])
-        place = np.fromiter(map(self.known.__getitem__, hashes), np.int64, len(hashes))[inverse]
-        size = self.at[place + 1] - self.at[place]
-        after = np.concatenate([[0], np.cumsum(size)])
-        ids = self.ids[np.arange(after[-1]) + np.repeat(self.at[place] - after[:-1], size)]
+            spans = zip(start[new].tolist(), end[new].tolist(), strict=True)
+            return self.model.segment([raw[a:b].decode().replace(" ", SPACE) for a, b in spans])
+
+        ids, after = self.cache.encode(words.span_hash(start, end), learn)
         return pa.ListArray.from_arrays(after[np.searchsorted(start, edges)].astype(np.int32), ids)
 
 
@@ -282,13 +284,25 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
         run, encoded.drop("decoded").withColumn("decoded", F.expr("cast(null as string)")).schema)
 
 
-def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Encode a data folder's documents, decode them again and compare.
+def check_pieces(docs: DataFrame, model_path: str) -> DataFrame:
+    """Encode texts and decode them again in one pass.
+
+    Returns doc_id, n_pieces, ids and exact: whether the decoded text equals the
+    document's. It does for every text without U+2581, which the model uses for spaces."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(model_path)
+        for batch in slices(batches):
+            ids = encoder.encode(batch["text"])
+            exact = pc.equal(decode_ids(encoder.model, ids), pc.fill_null(batch["text"], ""))
+            yield pa.record_batch({"doc_id": batch["doc_id"], "n_pieces": pc.list_value_length(ids).cast(pa.int64()),
+                                   "ids": ids, "exact": exact})
+
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
+        run, "doc_id bigint, n_pieces bigint, ids array<int>, exact boolean")
 
-    Returns doc_id, n_pieces, ids (the encoded text) and exact (the decoded text equals the
-    document's). The model's folder defaults to ``TOKENIZER_DIR``."""
+
+def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode a data folder's documents and check that they decode to the same texts.
+    The model's folder defaults to ``TOKENIZER_DIR``."""
     model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    texts = documents(spark, data_dir).select(F.col("doc_id").cast("bigint"), "text")
-    return decode_pieces(encode_pieces(texts, model), model).select(
-        "doc_id", F.size("ids").cast("bigint").alias("n_pieces"), "ids",
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"))
+    return check_pieces(documents(spark, data_dir), model)

@@ -31,7 +31,7 @@ MAX_CONTEXTS = 60_000
 #: Nats that a context must save on the training texts to be kept.
 MIN_GAIN = 30.0
 #: Most frequent words whose counts every task holds; counts of other words are joined.
-COMMON_WORDS = 1 << 19
+COMMON_WORDS = 1 << 18
 ADDED = 0.1
 
 

@@ -24,13 +24,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ecgframe.llm.storage import documents, stored
-from ecgframe.llm.words import find_words, slices
+from ecgframe.llm.words import WordCache, find_words, slices
 from ecgframe.session import scratch_path
 
 SEQUENCE_TOKENS = 1024
 BATCH_SEQUENCES = 256
 #: Words whose tokens a task remembers.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 3_000_000
 
 
 class WordTokenizer:
@@ -46,11 +46,7 @@ class WordTokenizer:
         self.dtype = np.uint16 if self.tokenizer.get_vocab_size() <= 65_536 else np.uint32
         size = self.tokenizer.get_vocab_size()
         self.closes = np.array([(self.tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(size)])
-        self._forget()
-
-    def _forget(self) -> None:
-        self.place: dict[int, int] = {}
-        self.ids, self.at = np.empty(1 << 16, self.dtype), np.zeros(1 << 16, np.int64)
+        self.cache = WordCache(self.dtype, CACHED_WORDS)
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of words end to end, and how many each has.
@@ -81,35 +77,17 @@ class WordTokenizer:
         out[np.arange(len(flat)) + np.repeat(at[other] - (np.cumsum(sizes[other]) - sizes[other]), sizes[other])] = flat
         return out, sizes
 
-    def _learn(self, hashes: list[int], words: list[str]) -> None:
-        ids, sizes = self._encode_words(words)
-        known, used = len(self.place), int(self.at[len(self.place)])
-        while len(self.at) < known + len(words) + 1:
-            self.at = np.concatenate([self.at, np.zeros_like(self.at)])
-        while len(self.ids) < used + len(ids):
-            self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
-        self.at[known + 1:known + len(words) + 1] = used + np.cumsum(sizes)
-        self.ids[used:used + len(ids)] = ids
-        self.place.update(zip(hashes, range(known, known + len(words)), strict=True))
-
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all texts end to end, and the n + 1 places between texts."""
         words = find_words(texts)
-        distinct, first, inverse = np.unique(words.hash, return_index=True, return_inverse=True)
-        if len(self.place) + len(distinct) > CACHED_WORDS:
-            self._forget()
-        hashes = distinct.tolist()
-        new = [i for i, h in enumerate(hashes) if h not in self.place]
-        if new:
+
+        def learn(new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             data = words.data.tobytes()
-            spans = zip(words.start[first[new]].tolist(), words.end[first[new]].tolist(), strict=True)
-            self._learn([hashes[i] for i in new], [data[a:b].decode() for a, b in spans])
-        place = np.fromiter(map(self.place.__getitem__, hashes), np.int64, len(hashes))[inverse]
-        size = self.at[place + 1] - self.at[place]
-        end = np.cumsum(size)
-        total = int(end[-1]) if len(end) else 0
-        ids = self.ids[np.arange(total) + np.repeat(self.at[place] - (end - size), size)]
-        return ids, np.concatenate([[0], end])[words.first]
+            spans = zip(words.start[new].tolist(), words.end[new].tolist(), strict=True)
+            return self._encode_words([data[a:b].decode() for a, b in spans])
+
+        ids, after = self.cache.encode(words.hash, learn)
+        return ids, after[words.first]
 
 
 @functools.cache

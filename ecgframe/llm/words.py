@@ -165,3 +165,45 @@ def per_slice(function: Callable[[pa.RecordBatch], pa.RecordBatch], column: str
         for piece in slices(batches, column):
             yield function(piece)
     return run
+
+
+class WordCache:
+    """Token ids of the words that a worker process has met, by word hash.
+
+    Each distinct word is encoded once. Beyond ``limit`` words the cache starts anew,
+    which costs time but no result."""
+
+    def __init__(self, dtype: np.dtype, limit: int):
+        self.limit, self.dtype = limit, dtype
+        self.clear()
+
+    def clear(self) -> None:
+        self.keys, self.start, self.size = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int32)
+        self.ids, self.used = np.empty(1 << 20, self.dtype), 0
+
+    def encode(self, hashed: np.ndarray,
+               learn: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words end to end, and the n + 1 places between words.
+
+        ``learn`` gets the positions of words not met before and returns their ids end
+        to end and how many each has."""
+        distinct, first, inverse = np.unique(hashed, return_index=True, return_inverse=True)
+        if len(self.keys) + len(distinct) > self.limit:
+            self.clear()
+        at = np.searchsorted(self.keys, distinct)
+        new = np.ones(len(distinct), bool)
+        inside = at < len(self.keys)
+        new[inside] = self.keys[at[inside]] != distinct[inside]
+        if new.any():
+            ids, sizes = learn(first[new])
+            while self.used + len(ids) > len(self.ids):
+                self.ids = np.concatenate([self.ids, np.empty(len(self.ids) // 2, self.dtype)])
+            self.ids[self.used:self.used + len(ids)] = ids
+            self.keys = np.insert(self.keys, at[new], distinct[new])
+            self.start = np.insert(self.start, at[new], self.used + np.cumsum(sizes) - sizes)
+            self.size = np.insert(self.size, at[new], sizes)
+            self.used += len(ids)
+            at = np.searchsorted(self.keys, distinct)
+        place = at[inverse]
+        after = np.concatenate([[0], np.cumsum(self.size[place], dtype=np.int64)])
+        return self.ids[np.arange(after[-1]) + np.repeat(self.start[place] - after[:-1], self.size[place])], after
