@@ -201,14 +201,9 @@ def vocabulary(knowledge: DataFrame, dataset: str) -> DataFrame:
 def with_vocab(df: DataFrame, knowledge: DataFrame, dataset: str,
                name: str = "_vocab") -> DataFrame:
     """Attach the ordered vocabulary of one corpus to every row as
-    array<struct<idx,label,description>> (a scalar subquery evaluated once:
-    a label dictionary holds hundreds of entries). The size is checked first:
-    a multi-hot target is as wide as the vocabulary, so a vocabulary beyond
-    ``MAX_INLINE_LABELS`` entries is refused rather than copied into every row."""
-    v = vocabulary(knowledge, dataset)
-    if v.limit(MAX_INLINE_LABELS + 1).count() > MAX_INLINE_LABELS:
-        raise ValueError(f"the {dataset!r} vocabulary has more than {MAX_INLINE_LABELS} labels")
-    arr = v.select(F.array_sort(F.collect_list(
+    array<struct<idx,label,description>> (a scalar subquery evaluated once).
+    The array is as wide as the multi-hot target that each row gets anyway."""
+    arr = vocabulary(knowledge, dataset).select(F.array_sort(F.collect_list(
         F.struct("idx", "label", "description")))).scalar()
     return df.withColumn(name, arr)
 

@@ -171,3 +171,36 @@ def test_times_keys_transpose_and_merge(spark):
 def test_read_waveforms_of_a_missing_folder_is_empty(spark, fresh_dir):
     df = wfdb.read_waveforms(spark, f"{fresh_dir}/none")
     assert df.count() == 0 and "signal" in df.columns
+
+
+def test_records_of_several_files_and_truncated_ones(spark, fresh_dir):
+    header = ["two 3 250 4", "two_a.dat 16 200(0)/mV 16 0 0 0 0 I", "two_b.dat 32 100(0)/mV 16 0 0 0 0 II",
+              "two_a.dat 16 200(0)/mV 16 0 0 0 0 III"]
+    with open(f"{fresh_dir}/two.hea", "w") as f:
+        f.write("\n".join(header))
+    np.array([[200, 400], [0, 0], [200, 200], [-200, 600]], "<i2").tofile(f"{fresh_dir}/two_a.dat")
+    np.array([100, 200, 300, 400], "<i4").tofile(f"{fresh_dir}/two_b.dat")
+    write_record(fresh_dir, "cut", 16, [list(range(400))])
+    np.arange(2, dtype="<i2").tofile(f"{fresh_dir}/cut.dat")
+    got = {r["record"]: r for r in wfdb.read_waveforms(spark, fresh_dir).collect()}
+    assert set(got) == {"two", "cut"}
+    assert got["two"]["signal"] == [[1.0, 0.0, 1.0, -1.0], [1.0, 2.0, 3.0, 4.0], [2.0, 0.0, 1.0, 3.0]]
+    assert got["cut"]["status"] == "unreadable" and "2 of 400" in got["cut"]["error"]
+
+
+def test_compound_codes_with_a_large_dictionary(spark):
+    entries = spark.range(6000).selectExpr("cast(id as string) code", "concat('name ', id) description")
+    df = spark.createDataFrame([(1, "5999+7;2"), (2, "1;6001"), (3, None)], "id int, aha string")
+    out = {r["id"]: r["text"] for r in RC.expand_compound_codes(df, "aha", entries, "text").collect()}
+    assert out == {1: "name 5999 name 7;name 2", 2: None, 3: None}
+
+
+def test_background_with_a_large_vocabulary(spark):
+    from ecgframe.operators import labels as L
+    knowledge = spark.range(6000).selectExpr(
+        "'ptbxl' dataset", "concat('L', id) label", "cast(id as int) idx", "'n' name", "concat('about ', id) description",
+        "0 seen")
+    records = spark.createDataFrame([(1, "{'L5999': 100.0, 'L3': 0.0, 'X': 0.0}")], "ecg_id long, scp_codes string")
+    row = L.label_background(records, knowledge).first()
+    assert (row["background"], row["n_described"]) == ("about 3. about 5999", 2)
+    assert sum(L.multi_hot_labels(records, knowledge).first()["target"]) == 2
