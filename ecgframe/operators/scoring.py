@@ -22,14 +22,12 @@ from ecgframe.session import cap_arrow_batches
 from ecgframe.operators.ranking import MAX_SINGLE_TASK_ROWS, running_totals
 
 
-def _dense(signal, n_leads: int | None = None, width: int | None = None) -> np.ndarray:
+def _dense(signal) -> np.ndarray:
     leads = [np.nan_to_num(np.asarray(x, dtype=np.float32), nan=0.0, posinf=0.0, neginf=0.0)
              for x in signal]
-    n_leads = n_leads or len(leads)
-    width = width or max((x.size for x in leads), default=0)
-    mat = np.zeros((n_leads, width), dtype=np.float32)
-    for i, x in enumerate(leads[:n_leads]):
-        mat[i, :min(x.size, width)] = x[:width]
+    mat = np.zeros((len(leads), max((x.size for x in leads), default=0)), dtype=np.float32)
+    for i, x in enumerate(leads):
+        mat[i, :x.size] = x
     return mat
 
 
@@ -41,18 +39,18 @@ def score_signals(waveforms: DataFrame, make_model: Callable[[], Callable[[np.nd
 
     ``make_model()`` runs once per task and returns ``model(batch, fs)``
     mapping a (rows, leads, samples) float32 array of one sampling rate to a
-    (rows, n_outputs) array. Batches are the Arrow batches Spark hands over
-    (``spark.sql.execution.arrow.maxRecordsPerBatch``), split by rate.
+    (rows, n_outputs) array. A batch holds records of equal rate and shape, so no
+    record is padded and a score never depends on the records beside it. Leads shorter than
+    the record's longest are filled with zeros.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = make_model()
         for pdf in batches:
             outs = []
-            for fs, part in pdf.groupby("fs", sort=False):
-                mats = [_dense(s) for s in part["signal"]]
-                n_leads = max(m.shape[0] for m in mats)
-                width = max(m.shape[1] for m in mats)
-                batch = np.stack([_dense(s, n_leads, width) for s in part["signal"]])
+            mats = pd.Series([_dense(s) for s in pdf["signal"]], index=pdf.index, dtype=object)
+            shapes = mats.map(lambda m: m.shape)
+            for (fs, _), part in pdf.groupby([pdf["fs"], shapes], sort=False):
+                batch = np.stack(mats[part.index].tolist())
                 scores = np.asarray(model(batch, int(fs)), dtype=np.float32).reshape(
                     len(part), n_outputs)
                 outs.append(pd.DataFrame({key: part[key].to_numpy(), "fs": int(fs),

@@ -131,3 +131,18 @@ def test_display_names_keep_a_corpus_of_markers_only(spark):
          ("b", "delete_all", 2, "delete_all")], "dataset string, label string, idx int, name string")
     got = {r["dataset"]: (r["names"], r["n"]) for r in L.label_display_names(knowledge).collect()}
     assert got == {"a": ([], 0), "b": (["First", "Second"], 2)}
+
+
+def test_scores_do_not_depend_on_the_batch(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, 100, [rng.normal(size=50 + 10 * (i % 4)).tolist() for _ in range(2)]) for i in range(12)]
+    df = spark.createDataFrame(rows, "ecg_id long, fs int, signal array<array<float>>")
+
+    def make_model():
+        return lambda batch, fs: np.stack([batch.mean((1, 2)), batch[:, 0, -1]], 1)
+
+    alone = {i: np.array([np.mean(s), np.float32(s[0][-1])]) for i, _, s in rows}
+    for parts in (1, 5):
+        got = SC.score_signals(df.repartition(parts), make_model, 2).collect()
+        assert len(got) == 12
+        assert all(np.allclose(r["scores"], alone[r["ecg_id"]], atol=1e-5) for r in got)
