@@ -35,8 +35,9 @@ def describe_labels(knowledge: DataFrame, client_factory: Callable[[], object],
                     concurrency: int | None = None) -> DataFrame:
     """Generate one description per label lacking one (or written in Chinese).
 
-    Returns (dataset, label, description, status) for the generated rows; with
-    ``out_path`` they are appended there as the description store. A failed
+    Returns one row (dataset, label, description, status) for each label; with
+    ``out_path`` every attempt is appended there as the description store, and the
+    result also covers earlier runs, a successful attempt before a failed one. A failed
     call is stored with status 'error' and an empty description, and is asked
     again next time.
     """
@@ -59,7 +60,10 @@ def describe_labels(knowledge: DataFrame, client_factory: Callable[[], object],
         F.when(F.col("target") == "error", "error").otherwise("ok").alias("status"))
     if out_path is not None:
         out.write.mode("append").parquet(out_path)
-        return knowledge.sparkSession.read.schema(STORE_SCHEMA).parquet(out_path)
+        attempts = knowledge.sparkSession.read.schema(STORE_SCHEMA).parquet(out_path)
+        best = F.max(F.struct((F.col("status") == "ok").alias("good"), "description", "status")).alias("best")
+        return attempts.groupBy("dataset", "label").agg(best).select(
+            "dataset", "label", "best.description", "best.status")
     return out
 
 

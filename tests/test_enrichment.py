@@ -81,3 +81,41 @@ def test_ptbxl_wave_reports_append_features(spark, odd_dir):
     for key, row in got.items():
         assert row["text"] == texts[key] + row["wave_text"]
         assert row["wave_text"].startswith(" RR: ")
+
+
+def test_a_good_translation_is_never_lost(spark):
+    class MadeUpClient:
+        """Made up for the test: every call fails."""
+
+        def complete(self, prompt: str) -> str:
+            raise RuntimeError("made-up failure")
+
+    # Made-up log rows: a good attempt followed by a failed one, and a good one listed for review.
+    rows = [(1, 1, 1, "2024-01-01 00:00:00", "sinusrhythmus normales ekg", "sinus rhythm normal ecg today"),
+            (2, 1, 2, "2024-01-02 00:00:00", "sinusrhythmus normales ekg", "error"),
+            (3, 2, 1, "2024-01-01 00:00:00", "vorhofflimmern mit schneller", "atrial fibrillation with fast rate")]
+    log = spark.createDataFrame(rows, LOG_SCHEMA.replace("timestamp_ntz", "string")) \
+        .withColumn("logged_at", F.col("logged_at").cast("timestamp_ntz"))
+    listed = spark.createDataFrame([(2,)], "ecg_id long")
+    out = {r["ecg_id"]: r for r in TR.regenerate_where(log, MadeUpClient, listed).collect()}
+    assert len(out) == 2 and not out[1]["redone"] and not out[2]["redone"]
+    assert out[1]["text"] == "sinus rhythm normal ecg today"
+    assert out[2]["text"] == "atrial fibrillation with fast rate"
+
+
+def test_descriptions_have_one_row_for_each_label(spark, fresh_dir):
+    from ecgframe.operators import knowledge as KN
+
+    class MadeUpClient:
+        """Made up for the test: fails for one label."""
+
+        def complete(self, prompt: str) -> str:
+            if "bad" in prompt:
+                raise RuntimeError("made-up failure")
+            return "a description"
+
+    rows = spark.createDataFrame([("d", "a", 0, "good", None, 0), ("d", "b", 1, "bad", None, 0)],
+                                 "dataset string, label string, idx int, name string, description string, seen int")
+    for _ in range(3):
+        out = KN.describe_labels(rows, MadeUpClient, f"{fresh_dir}/store")
+    assert sorted((r["label"], r["status"]) for r in out.collect()) == [("a", "ok"), ("b", "error")]
