@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ecgframe.operators.ranking import hash_rank, last_k_positions, three_way_split
+from ecgframe.session import scratch_path
 
 
 def split_by_fold(df: DataFrame, test_fold: int = 10, val_fold: int | None = None,
@@ -25,8 +26,15 @@ def split_by_fold(df: DataFrame, test_fold: int = 10, val_fold: int | None = Non
 
 
 def flag_repeat_patients(records: DataFrame, patient: str = "patient_id") -> DataFrame:
-    """Add n_records (rows of the same patient) and repeat = n_records > 1."""
+    """Add n_records (rows of the same patient) and repeat = n_records > 1.
+
+    The counts are written to the shared folder first: joined to a table that is read,
+    not to an aggregate, the rows of a very frequent patient can be split over tasks."""
+    spark = records.sparkSession
     counts = records.groupBy(patient).agg(F.count(F.lit(1)).alias("n_records"))
+    path = scratch_path(spark, "patient-counts")
+    counts.write.parquet(path)
+    counts = spark.read.schema(counts.schema).parquet(path)
     return (records.join(counts, patient)
             .withColumn("repeat", F.col("n_records") > 1))
 
