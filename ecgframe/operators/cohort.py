@@ -30,7 +30,8 @@ def distinct_studies(studies: DataFrame, columns: tuple[str, ...] = STUDY_COLUMN
     return studies.select(*columns).dropDuplicates(["study_id"])
 
 
-def ecgs_during_admission(studies: DataFrame, admissions: DataFrame) -> DataFrame:
+def ecgs_during_admission(studies: DataFrame, admissions: DataFrame,
+                          carry: tuple[str, ...] = ("age", "gender")) -> DataFrame:
     """(study, stay) pairs with the same subject and admittime <= ecg_time <= dischtime.
 
     A range join: each closed stay is expanded to the calendar days it covers
@@ -45,11 +46,24 @@ def ecgs_during_admission(studies: DataFrame, admissions: DataFrame) -> DataFram
     closed = admissions.filter(F.col("dischtime").isNotNull()
                                & (F.col("dischtime") >= F.col("admittime")))
     stays = each_element(closed, F.sequence(F.to_date("admittime"), F.to_date("dischtime")),
-                         "_day", ("hadm_id", "subject_id", "admittime", "dischtime", "age",
-                                  "gender"))
+                         "_day", ("hadm_id", "subject_id", "admittime", "dischtime", *carry))
     joined = ecgs.join(stays, ["subject_id", "_day"])
     return (joined.filter(F.col("ecg_time").between(F.col("admittime"), F.col("dischtime")))
-            .select("study_id", "subject_id", "hadm_id", "ecg_time", "age", "gender"))
+            .select("study_id", "subject_id", "hadm_id", "ecg_time", *carry))
+
+
+def label_mortality(annotations: DataFrame, studies: DataFrame, admissions: DataFrame) -> DataFrame:
+    """Hospital and one-year mortality of the stays during which an ECG showed a label.
+
+    Returns (label, n_stays, n_subjects, hospital_mortality, one_year_mortality). A stay
+    counts once for each label, however many studies or annotations show it."""
+    died = ("hospital_mortality", "one_year_mortality")
+    stays = ecgs_during_admission(studies, admissions, died)
+    labels = each_element(annotations, "labels", "label", ("study_id",)).filter(F.col("label").isNotNull())
+    shown = labels.join(stays, "study_id").select("label", "hadm_id", "subject_id", *died).distinct()
+    share = [F.avg(F.when(F.col(c) == 1, 1.0).otherwise(0.0)).alias(c) for c in died]
+    return shown.groupBy("label").agg(F.count("*").alias("n_stays"),
+                                      F.countDistinct("subject_id").alias("n_subjects"), *share)
 
 
 def cohort_summary(matches: DataFrame) -> DataFrame:

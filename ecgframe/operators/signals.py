@@ -77,8 +77,10 @@ def select_lead(waveforms: DataFrame, lead_index: int = 1) -> DataFrame:
                        F.transform(F.col("signal")[lead_index], sg.finite_or_zero).alias("lead"))
 
 
-def swap_leads(waveforms: DataFrame, a: str = "aVL", b: str = "aVF") -> DataFrame:
-    """Exchange two named leads and their names where both are present."""
+def swap_leads(waveforms: DataFrame, a: str = "aVL", b: str = "aVF",
+               carry: tuple[str, ...] = ()) -> DataFrame:
+    """Exchange two named leads and their names where both are present.
+    Columns named in ``carry`` are kept."""
     pa = F.array_position("lead_names", a) - 1
     pb = F.array_position("lead_names", b) - 1
     both = (pa >= 0) & (pb >= 0)
@@ -87,7 +89,7 @@ def swap_leads(waveforms: DataFrame, a: str = "aVL", b: str = "aVF") -> DataFram
     # rather than gaining a missing lead.
     in_signal = (F.size(sig) > pa) & (F.size(sig) > pb)
     return waveforms.select(
-        "ecg_id",
+        "ecg_id", *carry,
         F.when(both, sg.swap_positions("lead_names", pa, pb)).otherwise(F.col("lead_names"))
         .alias("lead_names"),
         F.when(both & sig.isNotNull() & in_signal, sg.swap_positions(sig, pa, pb))
@@ -172,10 +174,12 @@ def _zscore_udf(axis: str):
     return zscore
 
 
-def zscore_signals(waveforms: DataFrame, axis: str = "lead") -> DataFrame:
+def zscore_signals(waveforms: DataFrame, axis: str = "lead",
+                   carry: tuple[str, ...] = ()) -> DataFrame:
     """(x - mean) / (population std + 1e-8) per lead, or per sample index
-    across leads (``axis='instant'``); non-finite samples count as 0."""
-    return _to_python(waveforms).select("ecg_id", _zscore_udf(axis)("signal").alias("signal"))
+    across leads (``axis='instant'``); non-finite samples count as 0.
+    Columns named in ``carry`` are kept."""
+    return _to_python(waveforms).select("ecg_id", *carry, _zscore_udf(axis)("signal").alias("signal"))
 
 
 def fourier_resample(x: np.ndarray, m: int) -> np.ndarray:

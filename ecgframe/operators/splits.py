@@ -69,6 +69,24 @@ def patient_split_manifest(rows: DataFrame, seed: int = 42, train: float = 0.9,
     return ranked.select(patient, split.alias("split"))
 
 
+def patient_leaks(records: DataFrame, patient: str = "patient_id", split_col: str = "split",
+                  groups: tuple[str, ...] = ("dataset",)) -> DataFrame:
+    """Records and patients of each evaluation split, and how many of them belong to
+    patients who also have training records: (*groups, split, n_records, n_patients,
+    leaked_records, leaked_patients). Rows are counted per patient first, so a very
+    frequent patient costs one row per task in the shuffle."""
+    per_patient = records.groupBy(*groups, patient, split_col).agg(F.count("*").alias("_n"))
+    trained = F.max(F.when(F.col(split_col) == "train", 1).otherwise(0))
+    splits = per_patient.groupBy(*groups, patient).agg(
+        trained.alias("_trained"), F.collect_list(F.struct(split_col, "_n")).alias("_splits"))
+    rows = (splits.select(*groups, "_trained", F.explode("_splits").alias("_s"))
+            .select(*groups, "_trained", "_s.*").filter(F.col(split_col) != "train"))
+    return rows.groupBy(*groups, split_col).agg(
+        F.sum("_n").alias("n_records"), F.count("*").alias("n_patients"),
+        F.sum(F.col("_n") * F.col("_trained")).alias("leaked_records"),
+        F.sum("_trained").cast("bigint").alias("leaked_patients"))
+
+
 def downsample(records: DataFrame, rate: float, seed: int, key: str = "ecg_id") -> DataFrame:
     """Exactly int(n * rate) rows without replacement, chosen by seeded hash."""
     if not 0 < rate <= 1:
@@ -149,6 +167,6 @@ def union_corpora(*frames: DataFrame) -> DataFrame:
 
 
 __all__ = ["split_by_fold", "flag_repeat_patients", "split_repeats_to_test",
-           "split_by_patient", "patient_split_manifest", "downsample", "assign_batches",
+           "split_by_patient", "patient_split_manifest", "patient_leaks", "downsample", "assign_batches",
            "count_batches", "tail_holdout", "three_way_split", "complement",
            "union_corpora"]

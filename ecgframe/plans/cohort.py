@@ -63,3 +63,22 @@ ADMISSION_ECG_COUNTS_SQL = f"""
 WITH m AS ({ECGS_DURING_ADMISSION_SQL})
 SELECT count(DISTINCT study_id) AS n_studies, count(DISTINCT subject_id) AS n_subjects FROM m
 """
+
+
+def label_mortality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mortality of hospital stays per diagnosis label that an ECG showed during them."""
+    t = Tables(spark, data_dir)
+    return C.label_mortality(t.study_labels, t.ecg_studies, t.admissions)
+
+
+LABEL_MORTALITY_SQL = """
+WITH l AS (SELECT study_id, unnest(labels) AS label FROM study_labels),
+s AS (SELECT DISTINCT l.label, a.hadm_id, a.subject_id, a.hospital_mortality, a.one_year_mortality
+      FROM l JOIN ecg_studies e USING (study_id)
+      JOIN admissions a ON a.subject_id = e.subject_id AND e.ecg_time BETWEEN a.admittime AND a.dischtime
+      WHERE l.label IS NOT NULL)
+SELECT label, count(*) AS n_stays, count(DISTINCT subject_id) AS n_subjects,
+       avg(CASE WHEN hospital_mortality = 1 THEN 1.0 ELSE 0.0 END) AS hospital_mortality,
+       avg(CASE WHEN one_year_mortality = 1 THEN 1.0 ELSE 0.0 END) AS one_year_mortality
+FROM s GROUP BY label
+"""

@@ -28,7 +28,7 @@ SPLIT_SEED = 42
 MAX_BROADCAST_RECORDS = 100_000
 
 
-def _written(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+def written(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as Parquet at a new ``path`` and read it back, so the
     result is what was stored and later steps start from the table, not from
     the lineage that built it."""
@@ -103,7 +103,7 @@ def chapman_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = No
     headers = H.read_header_files(spark, table_path(data_dir, "header_files"))
     catalog = build_chapman_catalog(headers, t.snomed_terms)
     target = out_dir or output_dir(spark, "chapman_catalog")
-    return _written(catalog, f"{target}/catalog")
+    return written(catalog, f"{target}/catalog")
 
 
 def build_shaoxing_labelled(headers: DataFrame, snomed_terms: DataFrame,
@@ -132,7 +132,7 @@ def shaoxing_labelled(spark: SparkSession, data_dir: str, min_records: int = 100
     headers = H.read_header_files(spark, table_path(data_dir, "header_files"))
     labelled = build_shaoxing_labelled(headers, t.snomed_terms, min_records)
     target = out_dir or output_dir(spark, "shaoxing_labelled")
-    return _written(labelled, f"{target}/labelled", ("split",)).select(
+    return written(labelled, f"{target}/labelled", ("split",)).select(
         "record", "codes", "names", "report", "split")
 
 
@@ -156,7 +156,7 @@ def mimic_text_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = N
     t = Tables(spark, data_dir)
     pairs = build_mimic_text_pairs(t.ecg_studies, t.machine_reports)
     target = out_dir or output_dir(spark, "mimic_text_pairs")
-    return _written(pairs, f"{target}/pairs", ("split",)).select(
+    return written(pairs, f"{target}/pairs", ("split",)).select(
         "study_id", "path", "split", "text")
 
 
@@ -200,11 +200,11 @@ def mimic_labelled(spark: SparkSession, data_dir: str, min_count: int = 2000,
     joined = pruned.join(reports, ["subject_id", "study_id"]).select(
         "study_id", "subject_id", F.col("kept").alias("labels"), "report")
     target = out_dir or output_dir(spark, "mimic_labelled")
-    manifest = _written(S.patient_split_manifest(joined, seed, 0.9, 0.95, "subject_id"),
+    manifest = written(S.patient_split_manifest(joined, seed, 0.9, 0.95, "subject_id"),
                         f"{target}/patient_splits")
     labelled = joined.join(manifest, "subject_id").select(
         "study_id", "subject_id", "labels", "report", "split")
-    return _written(labelled, f"{target}/labelled", ("split",)).select(
+    return written(labelled, f"{target}/labelled", ("split",)).select(
         "study_id", "subject_id", "labels", "report", "split")
 
 
@@ -263,7 +263,7 @@ def ptbxl_labelled(spark: SparkSession, data_dir: str, task: str = "superdiagnos
     out = build_ptbxl_labelled(t.ptbxl_records, t.scp_statements, t.translation_log, task,
                                min_samples)
     target = out_dir or output_dir(spark, f"ptbxl_labelled_{task}")
-    return _written(out, f"{target}/labelled", ("split",)).select(
+    return written(out, f"{target}/labelled", ("split",)).select(
         "ecg_id", "labels", "text", "split")
 
 
@@ -343,7 +343,7 @@ def text_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None
                        .alias("split"), F.col("report").alias("text")))
     corpus = mimic.unionByName(ptb).unionByName(chapman)
     target = out_dir or output_dir(spark, "text_corpus")
-    return _written(corpus, f"{target}/corpus", ("dataset", "split")).select(
+    return written(corpus, f"{target}/corpus", ("dataset", "split")).select(
         "dataset", "record", "split", "text")
 
 

@@ -16,6 +16,7 @@ from ecgframe.operators import signals as G
 from ecgframe.plans.splits import TRAIN_FOLDS_MAX
 from ecgframe.session import output_dir
 from ecgframe.sources.tables import Tables
+from ecgframe.sources.wfdb import decode_record_files
 
 
 def _waveforms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,3 +213,9 @@ def wave_features(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     records = t.ptbxl_records.select("ecg_id", "patient_id", "strat_fold")
     return B.wave_features(records, t.waveforms)
+
+
+def read_waveforms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the record files, decoded into leads in physical units, with the
+    reason for those that cannot be read whole."""
+    return decode_record_files(Tables(spark, data_dir).record_files)

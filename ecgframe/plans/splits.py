@@ -180,3 +180,28 @@ SELECT s.study_id,
             WHEN p.from_end < 10000 THEN 'val' ELSE 'train' END AS split
 FROM s LEFT JOIN p USING (study_id)
 """
+
+
+def split_patient_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leaks of patients from training into the fixed evaluation splits of two corpora."""
+    t = Tables(spark, data_dir)
+    studies = t.ecg_studies.select("study_id", "subject_id", "file_name").dropDuplicates(["study_id"])
+    mimic = S.tail_holdout(studies).select(
+        F.lit("mimic").alias("dataset"), F.col("subject_id").alias("patient_id"), "split")
+    ptbxl = S.split_by_fold(t.ptbxl_records, val_fold=9).select(
+        F.lit("ptbxl").alias("dataset"), "patient_id", "split")
+    return S.patient_leaks(mimic.unionByName(ptbxl))
+
+
+SPLIT_PATIENT_LEAKS_SQL = f"""
+WITH h AS ({MIMIC_HOLDOUT_SPLIT_SQL}),
+r AS (SELECT 'mimic' AS dataset, s.subject_id AS patient, h.split
+      FROM h JOIN (SELECT DISTINCT study_id, subject_id FROM ecg_studies) s USING (study_id)
+      UNION ALL
+      SELECT 'ptbxl', patient_id, CASE strat_fold WHEN 10 THEN 'test' WHEN 9 THEN 'val' ELSE 'train' END
+      FROM ptbxl_records),
+t AS (SELECT DISTINCT dataset, patient, 1 AS leaked FROM r WHERE split = 'train')
+SELECT dataset, split, count(*) AS n_records, count(DISTINCT patient) AS n_patients,
+       count(leaked) AS leaked_records, count(DISTINCT CASE WHEN leaked = 1 THEN patient END) AS leaked_patients
+FROM r LEFT JOIN t USING (dataset, patient) WHERE split <> 'train' GROUP BY dataset, split
+"""

@@ -18,6 +18,8 @@ def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
 
 
 REPORT_LINES = [f"report_{i}" for i in range(18)]
+SPH_WAVE_COLUMNS = ["rr_interval", "pr_interval", "qrs_complex", "qt_interval", "qtc_interval",
+                    "p_wave_peak", "r_wave_peak", "t_wave_peak"]
 
 SCHEMAS: dict[str, T.StructType] = {
     "ecg_studies": _struct(
@@ -49,6 +51,14 @@ SCHEMAS: dict[str, T.StructType] = {
         ("dataset", _S), ("label", _S), ("idx", _I), ("name", _S),
         ("description", _S), ("seen", _I)),
     "run_log": _struct(("run_id", _S), ("line_no", _I), ("line", _S)),
+    "record_files": _struct(("path", _S), ("content", T.BinaryType())),
+    "sph_records": _struct(
+        ("ecg_id", _S), ("patient_id", _S), ("age", _I), ("sex", _S), ("aha_code", _S),
+        *[(c, _I) for c in SPH_WAVE_COLUMNS]),
+    "aha_codes": _struct(("code", _S), ("description", _S)),
+    "cpsc_reference": _struct(
+        ("recording", _S), ("folder", _S), ("first_label", _I), ("second_label", _I),
+        ("third_label", _I)),
 }
 
 

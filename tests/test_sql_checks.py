@@ -9,11 +9,11 @@ import math
 import duckdb
 import pytest
 
-from ecgframe.plans import cohort, datasets, exports, labels, reports, signals, splits, streams
+from ecgframe.plans import cohort, datasets, exports, labels, reports, signals, splits, streams, training
 
 TABLES = ("ecg_studies", "machine_reports", "admissions", "study_labels", "ptbxl_records",
           "scp_statements", "header_files", "snomed_terms", "waveforms", "translation_log",
-          "label_knowledge", "run_log")
+          "label_knowledge", "run_log", "record_files", "sph_records", "aha_codes", "cpsc_reference")
 
 CASES = [
     (cohort.ecgs_during_admission, cohort.ECGS_DURING_ADMISSION_SQL),
@@ -63,6 +63,11 @@ CASES = [
     (labels.ptbxl_label_reports, labels.PTBXL_LABEL_REPORTS_SQL),
     (labels.cjk_descriptions, labels.CJK_DESCRIPTIONS_SQL),
     (labels.pending_label_descriptions, labels.PENDING_LABEL_DESCRIPTIONS_SQL),
+    (cohort.label_mortality, cohort.LABEL_MORTALITY_SQL),
+    (splits.split_patient_leaks, splits.SPLIT_PATIENT_LEAKS_SQL),
+    (training.diagnostic_eval_sets, training.DIAGNOSTIC_EVAL_SETS_SQL),
+    (training.feature_report_texts, training.FEATURE_REPORT_TEXTS_SQL),
+    (training.sph_text_pairs, training.SPH_TEXT_PAIRS_SQL),
     (reports.combine_report_lines, reports.COMBINE_REPORT_LINES_SQL),
     (reports.clean_translated_report, reports.CLEAN_TRANSLATED_REPORT_SQL),
     (reports.repair_translation, reports.REPAIR_TRANSLATION_SQL),
