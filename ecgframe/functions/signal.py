@@ -39,12 +39,18 @@ def quantize(signal: str | Column, gain: float = 1000.0) -> Column:
     """mV -> integer counts, truncating toward zero; non-finite samples -> 0.
 
     The product is taken in single precision like the stored samples, so a
-    sample stored as k steps of 1/gain gives exactly k counts.
+    sample stored as k steps of 1/gain gives exactly k counts. Samples beyond the
+    range of 32-bit counts take its nearest end (the lowest value marks a missing
+    sample in record files, so it is left out).
     """
-    g = F.lit(float(gain)).cast("float")
-    return F.transform(_col(signal), lambda lead: F.transform(
-        lead, lambda x: F.when(is_finite(x), (x.cast("float") * g).cast("int"))
-        .otherwise(F.lit(0))))
+    g, most = F.lit(float(gain)).cast("float"), 2 ** 31 - 1
+
+    def count(x: Column) -> Column:
+        scaled = x.cast("float") * g
+        return (F.when(~is_finite(x), F.lit(0)).when(scaled >= float(most), F.lit(most))
+                .when(scaled <= float(-most), F.lit(-most)).otherwise(scaled.cast("int")))
+
+    return F.transform(_col(signal), lambda lead: F.transform(lead, count))
 
 
 def lead_lengths(signal: str | Column) -> Column:

@@ -10,6 +10,9 @@ from ecgframe.operators.arrays import each_element
 STUDY_COLUMNS = ("study_id", "subject_id", "file_name", "ecg_time", "path", "cart_id",
                  "received_at")
 
+#: Widths in days of the calendar cells that stays are joined on.
+CELL_DAYS = (1, 32, 32 ** 2, 32 ** 3)
+
 
 def dedupe_study_arrivals(studies: DataFrame) -> DataFrame:
     """One row per study_id with its values and the number of copies received.
@@ -34,20 +37,27 @@ def ecgs_during_admission(studies: DataFrame, admissions: DataFrame,
                           carry: tuple[str, ...] = ("age", "gender")) -> DataFrame:
     """(study, stay) pairs with the same subject and admittime <= ecg_time <= dischtime.
 
-    A range join: each closed stay is expanded to the calendar days it covers
-    and joined on (subject_id, day), then the exact bounds are checked. The
-    day key spreads a frequent patient's rows over many join keys (a patient
-    with a third of all studies no longer lands in one task) and keeps every
-    key's candidate list to the stays overlapping that day. Open stays
-    (null dischtime) match nothing.
+    A range join: each closed stay is expanded to the calendar cells it covers
+    and joined on (subject_id, cell width, cell), then the exact bounds are checked.
+    Cells are a day wide for stays of up to 32 days and 32 times wider for each longer
+    class, so even a stay with a placeholder discharge date covers few of them. The
+    key spreads a frequent patient's rows over many join keys. Open stays (null
+    dischtime) match nothing.
     """
-    ecgs = (distinct_studies(studies, ("study_id", "subject_id", "ecg_time"))
-            .withColumn("_day", F.to_date("ecg_time")))
     closed = admissions.filter(F.col("dischtime").isNotNull()
                                & (F.col("dischtime") >= F.col("admittime")))
-    stays = each_element(closed, F.sequence(F.to_date("admittime"), F.to_date("dischtime")),
-                         "_day", ("hadm_id", "subject_id", "admittime", "dischtime", *carry))
-    joined = ecgs.join(stays, ["subject_id", "_day"])
+    first, last = F.unix_date(F.to_date("admittime")), F.unix_date(F.to_date("dischtime"))
+    width = F.lit(1)
+    for days in CELL_DAYS[1:]:
+        width = F.when(last - first >= days, days).otherwise(width)
+    closed = closed.withColumn("_width", width.cast("int"))
+    widths = [r[0] for r in closed.select("_width").distinct().collect()]  # at most len(CELL_DAYS)
+    stays = each_element(closed, F.sequence(F.floor(first / F.col("_width")), F.floor(last / F.col("_width"))),
+                         "_cell", ("_width", "hadm_id", "subject_id", "admittime", "dischtime", *carry))
+    ecgs = (distinct_studies(studies, ("study_id", "subject_id", "ecg_time"))
+            .withColumn("_width", F.explode(F.array(*[F.lit(w) for w in widths]).cast("array<int>")))
+            .withColumn("_cell", F.floor(F.unix_date(F.to_date("ecg_time")) / F.col("_width"))))
+    joined = ecgs.join(stays, ["subject_id", "_width", "_cell"])
     return (joined.filter(F.col("ecg_time").between(F.col("admittime"), F.col("dischtime")))
             .select("study_id", "subject_id", "hadm_id", "ecg_time", *carry))
 

@@ -231,13 +231,15 @@ def fit_standardizer(waveforms: DataFrame, records: DataFrame,
     waveforms (strat_fold <= 8 by default); std 0 is reported as 1.
 
     Each row contributes (n, mean, M2) from one NumPy pass; rows merge with
-    the parallel-variance formula, so the samples are never exploded.
+    the parallel-variance formula, so the samples are never exploded. Only these
+    narrow rows are joined to the folds; signals don't move.
     """
     train = records.filter(train_folds if train_folds is not None
-                           else F.col("strat_fold") <= 8).select("ecg_id")
-    rows = _to_python(waveforms).join(train, "ecg_id", "left_semi")
+                           else F.col("strat_fold") <= 8).select("ecg_id").distinct()
     signal_stats = F.pandas_udf(_signal_stats_rows, STATS_TYPE)
-    stats = rows.select(signal_stats("signal").alias("s")).select("s.*")
+    rows = _to_python(waveforms).select("ecg_id", signal_stats("signal").alias("s"))
+    # An inner join: Spark would push a semi join below the statistics.
+    stats = rows.join(train, "ecg_id").select("s.*")
     agg = stats.agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("mean")).alias("_s1"),
                     F.sum("m2").alias("_m2"),
                     F.sum(F.col("n") * F.col("mean") * F.col("mean")).alias("_s2"))

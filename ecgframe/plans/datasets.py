@@ -19,7 +19,7 @@ from ecgframe.operators import splits as S
 from ecgframe.operators import translation as TR
 from ecgframe.operators.lookup import map_each, small_side
 from ecgframe.operators.ranking import exact_rank, hash_rank
-from ecgframe.session import output_dir
+from ecgframe.session import output_dir, scratch_path
 from ecgframe.sources import headers as H
 from ecgframe.sources.tables import Tables, table_path
 
@@ -42,8 +42,10 @@ def written(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> Dat
 def eight_one_one(df: DataFrame, keys: list[str], seed: int = SPLIT_SEED,
                   split_col: str = "split") -> DataFrame:
     """test = ceil(n/10) records, val = ceil((n - test)/9), train the rest;
-    membership by seeded hash, exact in integer arithmetic."""
-    ranked = hash_rank(df, seed, keys)
+    membership by seeded hash, exact in integer arithmetic. The ranking reads its
+    rows twice, so they are stored first instead of being computed again."""
+    stored = written(df, scratch_path(df.sparkSession, "unsplit"))
+    ranked = hash_rank(stored, seed, keys)
     n = F.col("_n")
     n_test = F.floor((n + 9) / 10)
     n_val = F.floor((n - n_test + 8) / 9)
@@ -200,6 +202,7 @@ def mimic_labelled(spark: SparkSession, data_dir: str, min_count: int = 2000,
     joined = pruned.join(reports, ["subject_id", "study_id"]).select(
         "study_id", "subject_id", F.col("kept").alias("labels"), "report")
     target = out_dir or output_dir(spark, "mimic_labelled")
+    joined = written(joined, f"{target}/unsplit")  # read for the patients and for the rows
     manifest = written(S.patient_split_manifest(joined, seed, 0.9, 0.95, "subject_id"),
                         f"{target}/patient_splits")
     labelled = joined.join(manifest, "subject_id").select(
@@ -357,7 +360,8 @@ def best_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
     log = Tables(spark, data_dir).run_log
     parsed = log.select("run_id", "line_no", F.from_json(
         F.when(F.trim("line").startswith("{"), F.col("line")), RUN_LINE_SCHEMA).alias("j"))
-    epochs = (parsed.filter(F.col("j.epoch").isNotNull() & F.col("j.val_auc").isNotNull())
+    epochs = (parsed.filter(F.col("j.epoch").isNotNull() & F.col("j.val_auc").isNotNull()
+                            & ~F.isnan("j.epoch") & ~F.isnan("j.val_auc"))
               .groupBy("run_id", F.col("j.epoch").cast("int").alias("epoch"))
               .agg(F.max_by("j.val_auc", "line_no").alias("val_auc")))
     # A run holds tens to hundreds of epochs, so one run per window partition is bounded.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ecgframe.operators import beats as B
 from ecgframe.operators import signals as G
+from ecgframe.plans.datasets import written
 from ecgframe.plans.splits import TRAIN_FOLDS_MAX
 from ecgframe.session import output_dir
 from ecgframe.sources.tables import Tables
@@ -26,9 +27,10 @@ def _waveforms(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_signals(spark: SparkSession, data_dir: str, out_dir: str | None = None
                        ) -> DataFrame:
     """Status of every waveform; the rejected ones are written with their reason
-    so that training inputs can be filtered against the list."""
-    status = G.quarantine(_waveforms(spark, data_dir))
+    so that training inputs can be filtered against the list. Signals are read once,
+    for the status table that both are taken from."""
     target = out_dir or output_dir(spark, "quarantine_signals")
+    status = written(G.quarantine(_waveforms(spark, data_dir)), f"{target}/status")
     (status.filter(F.col("status") != "ok").select("ecg_id", F.col("status").alias("reason"))
      .write.mode("errorifexists").parquet(f"{target}/rejected"))
     return status

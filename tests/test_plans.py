@@ -108,6 +108,6 @@ def test_written_datasets_are_built_in_the_jvm(spark, small_dir):
 def test_hot_keys_are_not_windowed_or_joined_alone(spark, small_dir):
     plan = physical(cohort.ecgs_during_admission(spark, small_dir))
     joins = [line for line in plan.splitlines() if "Join" in line and "subject_id" in line]
-    assert joins and all("_day" in line for line in joins)
+    assert joins and all("_cell" in line for line in joins)
     # Records per patient: an aggregate joined back, never a window over a patient.
     assert "Window" not in physical(splits.flag_repeat_patients(spark, small_dir))

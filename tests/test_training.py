@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 
+from ecgframe.operators import cohort, signals
 from ecgframe.plans import datasets, training
 from ecgframe.sources.tables import Tables
 from ecgframe.sources.wfdb import decode_record_files
@@ -74,3 +75,31 @@ def test_mimic_training_set(spark, odd_dir, fresh_dir):
         assert r["lead_names"] == [record["lead_names"][i] for i in order]
         assert_signal(r["signal"], [record["signal"][i] for i in order])
         assert r["text"].startswith(r["report"].rstrip(".") + ". RR: ")
+
+
+def test_stays_of_any_length_are_matched(spark):
+    # Made-up stays: a few hours, two months, and one with a placeholder discharge date.
+    stays = spark.sql("""SELECT * FROM VALUES
+        (1L, 7L, timestamp_ntz'2110-01-01 10:00', timestamp_ntz'2110-01-01 12:00'),
+        (2L, 7L, timestamp_ntz'2109-12-01 00:00', timestamp_ntz'2110-02-10 00:00'),
+        (3L, 7L, timestamp_ntz'2110-01-01 11:00', timestamp_ntz'9999-12-31 00:00'),
+        (4L, 7L, timestamp_ntz'2110-01-01 11:00', NULL)
+        AS t(hadm_id, subject_id, admittime, dischtime)""")
+    studies = spark.sql("""SELECT * FROM VALUES
+        (10L, 7L, timestamp_ntz'2110-01-01 12:00'), (11L, 7L, timestamp_ntz'2110-02-10 00:00'),
+        (12L, 7L, timestamp_ntz'2300-01-01 00:00'), (13L, 8L, timestamp_ntz'2110-01-01 12:00')
+        AS t(study_id, subject_id, ecg_time)""")
+    found = cohort.ecgs_during_admission(studies, stays, carry=())
+    assert sorted((r["study_id"], r["hadm_id"]) for r in found.collect()) == [
+        (10, 1), (10, 2), (10, 3), (11, 2), (11, 3), (12, 3)]
+
+
+def test_counts_beyond_the_integer_range(spark):
+    rows = spark.sql("SELECT 1L AS ecg_id, array(array(3e9F, -3e9F, float('nan'), 0.0019F)) AS signal")
+    assert signals.quantize_signals(rows).first()["counts"] == [[2147483647, -2147483647, 0, 1]]
+
+
+def test_standardizer_leaves_signals_in_place(spark, small_dir):
+    t = Tables(spark, small_dir)
+    plan = signals.fit_standardizer(t.waveforms, t.ptbxl_records)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("ArrowEvalPython")  # statistics are made below the join
