@@ -108,10 +108,10 @@ class _FileWriter:
     def __init__(self, sink, dtype: np.dtype, length: int):
         self.length, self.schema = length, file_schema(dtype, length)
         self.writer = pa.ipc.new_file(sink, self.schema)
-        self.ids, self.ends, self.docs = [np.empty(0, dtype)], [np.empty(0, bool)], [np.empty(0, np.int64)]
+        self.ids, self.ends, self.docs = [np.empty(0, dtype)], [np.empty(0, bool)], [pa.array([], pa.int64())]
         self.waiting = self.tokens = self.documents = 0
 
-    def add(self, ids: np.ndarray, end: np.ndarray, doc_ids: np.ndarray) -> None:
+    def add(self, ids: np.ndarray, end: np.ndarray, doc_ids: pa.Array) -> None:
         ends = np.zeros(len(ids), bool)
         ends[end - 1] = True
         self.ids.append(ids)
@@ -124,7 +124,7 @@ class _FileWriter:
             self._flush(self.waiting // (self.length * BATCH_SEQUENCES) * self.length * BATCH_SEQUENCES)
 
     def _flush(self, size: int) -> None:
-        ids, ends, docs = np.concatenate(self.ids), np.concatenate(self.ends), np.concatenate(self.docs)
+        ids, ends, docs = np.concatenate(self.ids), np.concatenate(self.ends), pa.concat_arrays(self.docs)
         held, step = min(size, len(ids)), self.length * BATCH_SEQUENCES
         done = 0
         for at in range(0, held, step):
@@ -137,9 +137,9 @@ class _FileWriter:
             fixed = lambda values: pa.FixedSizeListArray.from_arrays(pa.array(values), self.length)
             self.writer.write_batch(pa.record_batch([
                 fixed(part), fixed(np.arange(padded) < filled), fixed(last),
-                pa.ListArray.from_arrays(of.astype(np.int32), docs[done:done + of[-1]])], schema=self.schema))
+                pa.ListArray.from_arrays(of.astype(np.int32), docs.slice(done, of[-1]))], schema=self.schema))
             done += int(of[-1])
-        self.ids, self.ends, self.docs = [ids[held:]], [ends[held:]], [docs[done:]]
+        self.ids, self.ends, self.docs = [ids[held:]], [ends[held:]], [docs.slice(done)]
         self.waiting -= held
 
     def close(self) -> None:
@@ -158,7 +158,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
 
     ``folder`` is any place that pyarrow and all executors reach (a shared path,
     HDFS, an object store). ``end_id`` closes each document; a null text counts as
-    empty. Each task writes one file under a name of its own, so a repeated task
+    empty, and rows without an id come first. Each task writes one file under a name of its own, so a repeated task
     never spoils a file. Returns the manifest of the files that count, in order:
     part, file, n_docs, n_tokens and start (tokens in all files before).
     """
@@ -176,7 +176,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
             ids, at = tokenizer.encode(batch["text"])
             end = at[1:] + np.arange(1, len(at))
             ids = np.insert(ids, at[1:], end_id)
-            writer.add(ids, end, batch["doc_id"].to_numpy(zero_copy_only=False))
+            writer.add(ids, end, batch["doc_id"])
         if writer is not None:
             writer.close()
             sink.close()

@@ -265,10 +265,10 @@ def test_token_files_round_trip(docs, fresh_dir):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
-    rows = sorted((r["doc_id"], r["text"] or "") for r in docs.filter("doc_id is not null").collect())
+    rows = sorted(((r["doc_id"], r["text"] or "") for r in docs.collect()), key=lambda r: (r[0] is not None, r))
     ids = [[*library.encode(t, add_special_tokens=False).ids, 2] for _, t in rows]
-    manifest = token_files.write_token_files(docs.filter("doc_id is not null"), fresh_dir, path, sequence_tokens=64)
-    found = sorted(tuple(r) for r in token_files.read_token_files(manifest).collect())
+    manifest = token_files.write_token_files(docs, fresh_dir, path, sequence_tokens=64)
+    found = sorted((tuple(r) for r in token_files.read_token_files(manifest).collect()), key=lambda r: r[1])
     start = np.cumsum([0, *map(len, ids)]).tolist()
     assert found == [(d, s, len(i), zlib.crc32(np.array(i, "<u4").tobytes()))
                      for (d, _), s, i in zip(rows, start, ids, strict=False)]
