@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from ecgframe.functions import signal as sg
 from ecgframe.operators.arrays import each_element
+from ecgframe.operators.lookup import small_side
 from ecgframe.session import cap_arrow_batches
 
 SIGNAL_TYPE = T.ArrayType(T.ArrayType(T.FloatType()))
@@ -36,30 +37,33 @@ def _to_python(waveforms: DataFrame) -> DataFrame:
     return readable(waveforms)
 
 
-def quarantine(waveforms: DataFrame) -> DataFrame:
-    """Status per record, first match wins: unreadable (null signal), ragged
-    (unequal lead lengths or lead count differs from lead_names), nonfinite
-    (any NaN or infinite sample), else ok."""
+def signal_status() -> Column:
+    """First match wins: unreadable (null signal), ragged (unequal lead lengths or
+    lead count differs from lead_names), nonfinite (any NaN or infinite sample),
+    else ok."""
     sig = F.col("signal")
     lengths = sg.lead_lengths(sig)
     ragged = ((F.size(F.array_distinct(lengths)) > 1)
               | (F.size(sig) != F.coalesce(F.size("lead_names"), F.lit(-1))))
     nonfinite = F.exists(sig, lambda lead: F.exists(lead, lambda x: ~sg.is_finite(x)))
-    status = (F.when(sig.isNull(), "unreadable").when(ragged, "ragged")
-              .when(nonfinite, "nonfinite").otherwise("ok"))
+    return (F.when(sig.isNull(), "unreadable").when(ragged, "ragged")
+            .when(nonfinite, "nonfinite").otherwise("ok"))
+
+
+def quarantine(waveforms: DataFrame) -> DataFrame:
+    """(ecg_id, status, n_leads, n_samples) of every record."""
+    sig = F.col("signal")
+    lengths = sg.lead_lengths(sig)
     return waveforms.select(
-        "ecg_id", status.alias("status"),
+        "ecg_id", signal_status().alias("status"),
         F.when(sig.isNotNull(), F.size(sig)).alias("n_leads"),
         F.when(sig.isNotNull(), F.coalesce(F.array_max(lengths), F.lit(0))).alias("n_samples"))
 
 
 def split_quarantine(waveforms: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(usable waveforms, rejected (ecg_id, status, reason)) ."""
-    q = quarantine(waveforms)
-    usable = waveforms.join(q.filter(F.col("status") == "ok").select("ecg_id"), "ecg_id",
-                            "left_semi")
-    rejected = q.filter(F.col("status") != "ok").select("ecg_id", "status")
-    return usable, rejected
+    """(usable waveforms, rejected (ecg_id, status))."""
+    rejected = waveforms.select("ecg_id", signal_status().alias("status")).filter("status <> 'ok'")
+    return waveforms.filter(signal_status() == "ok"), rejected
 
 
 def sanitize_signals(waveforms: DataFrame) -> DataFrame:
@@ -128,6 +132,13 @@ def adaptive_average(x: np.ndarray, bins: int) -> np.ndarray:
     return (cs[stop] - cs[start]) / (stop - start)
 
 
+def adaptive_maximum(x: np.ndarray, bins: int) -> np.ndarray:
+    """The maximum of each bin of ``adaptive_average``."""
+    i = np.arange(bins)
+    edges = np.stack([(i * x.size) // bins, -((-(i + 1) * x.size) // bins)], 1).ravel()
+    return np.maximum.reduceat(np.append(x, -np.inf), edges)[::2]
+
+
 def _pool_udf(bins: int):
     @F.pandas_udf("array<array<double>>")
     def pool(signals: pd.Series) -> pd.Series:
@@ -143,6 +154,17 @@ def pool_tokens(waveforms: DataFrame, bins: int = 100) -> DataFrame:
     return _to_python(waveforms).select("ecg_id", _pool_udf(bins)("signal").alias("pooled"))
 
 
+def pool_max_mean(waveforms: DataFrame, bins: int = 1) -> DataFrame:
+    """Adaptive maximum and average pooling, end to end: the maxima of all leads
+    in ``bins`` bins each, then their means. An empty lead gives nulls."""
+    @F.pandas_udf("array<array<double>>")
+    def pool(signals: pd.Series) -> pd.Series:
+        return pd.Series([[kind(x, bins) if x.size else [None] * bins
+                           for kind in (adaptive_maximum, adaptive_average) for x in leads]
+                          for leads in map(_as_matrix, signals)])
+    return _to_python(waveforms).select("ecg_id", pool("signal").alias("pooled"))
+
+
 # ---------------------------------------------------------------- NumPy kernels
 
 def _as_matrix(leads) -> list[np.ndarray]:
@@ -264,24 +286,43 @@ def standardize_signals(waveforms: DataFrame, stats: DataFrame) -> DataFrame:
     return staged.select("ecg_id", out.alias("signal"))
 
 
+def _as_grid(signal) -> np.ndarray:
+    """One (leads, samples) array; shorter leads end in zeros."""
+    leads = _as_matrix(signal)
+    grid = np.zeros((len(leads), max((x.size for x in leads), default=0)), dtype=np.float32)
+    for i, x in enumerate(leads):
+        grid[i, :x.size] = x
+    return grid
+
+
 def map_signals(waveforms: DataFrame, fn: Callable[[np.ndarray, int], np.ndarray],
                 out_type: T.DataType = SIGNAL_TYPE) -> DataFrame:
     """Apply a caller's transform ``fn(matrix (leads, samples), fs) -> array``
     to every readable waveform in Arrow batches."""
     @F.pandas_udf(out_type)
     def apply(signals: pd.Series, fs: pd.Series) -> pd.Series:
-        out = []
-        for s, rate in zip(signals, fs):
-            leads = _as_matrix(s)
-            width = max((x.size for x in leads), default=0)
-            mat = np.zeros((len(leads), width), dtype=np.float32)
-            for i, x in enumerate(leads):
-                mat[i, :x.size] = x
-            out.append(np.asarray(fn(mat, int(rate))).tolist())
-        return pd.Series(out)
+        return pd.Series([np.asarray(fn(_as_grid(s), int(rate))).tolist()
+                          for s, rate in zip(signals, fs)])
     return _to_python(waveforms).select("ecg_id", "fs", apply("signal", "fs").alias("signal"))
 
 
+def map_signals_by_split(waveforms: DataFrame, records: DataFrame,
+                         train_fn: Callable[[np.ndarray, int], np.ndarray],
+                         eval_fn: Callable[[np.ndarray, int], np.ndarray],
+                         out_type: T.DataType = SIGNAL_TYPE) -> DataFrame:
+    """Like ``map_signals``, with one transform for the training folds (strat_fold up
+    to 8) and another for all other waveforms, those without a record included. All
+    waveforms are transformed in one pass; ``split`` tells 'train' from 'eval'."""
+    @F.pandas_udf(out_type)
+    def apply(signals: pd.Series, fs: pd.Series, split: pd.Series) -> pd.Series:
+        return pd.Series([np.asarray((train_fn if name == "train" else eval_fn)(_as_grid(s), int(rate))).tolist()
+                          for s, rate, name in zip(signals, fs, split)])
+    train = records.filter("strat_fold <= 8").select("ecg_id", F.lit("train").alias("split")).distinct()
+    rows = _to_python(waveforms).select("ecg_id", "fs", "signal").join(small_side(train), "ecg_id", "left")
+    split = F.coalesce("split", F.lit("eval"))
+    return rows.select("ecg_id", "fs", apply("signal", "fs", split).alias("signal"), split.alias("split"))
+
+
 def zero_signals(waveforms: DataFrame) -> DataFrame:
     """Records whose samples sum to 0 (placeholder audit)."""
     return readable(waveforms).filter(sg.sum_samples("signal") == 0).select("ecg_id")

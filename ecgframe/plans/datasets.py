@@ -66,6 +66,14 @@ def _header_comments(headers: DataFrame) -> DataFrame:
                           H.comments(H.header_lines("content")).alias("_cm"))
 
 
+def prefer_names(terms: DataFrame, preferred: DataFrame) -> DataFrame:
+    """``terms`` (code, name) with the names of ``preferred`` in place of their own;
+    codes that only ``preferred`` has are added."""
+    code = F.trim("code").alias("code")
+    own = terms.select(code, "name").join(preferred.select(code).distinct(), "code", "left_anti")
+    return own.unionByName(preferred.select(code, "name"))
+
+
 def _code_names(snomed_terms: DataFrame, normalise: bool = False) -> DataFrame:
     """SNOMED code -> name as (key, value), unique keys; with ``normalise``
     codes lose their leading zeros like record codes do (first name wins)."""
@@ -98,12 +106,14 @@ def build_chapman_catalog(headers: DataFrame, snomed_terms: DataFrame) -> DataFr
                     F.pmod(F.col("_pos"), F.lit(10)).cast("int").alias("strat_fold")))
 
 
-def chapman_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None
-                    ) -> DataFrame:
-    """Record catalog of the Chapman-Shaoxing headers, written as a table."""
+def chapman_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                    names: DataFrame | None = None) -> DataFrame:
+    """Record catalog of the Chapman-Shaoxing headers, written as a table. ``names``
+    (code, name) are used in reports before those of the code table."""
     t = Tables(spark, data_dir)
     headers = H.read_header_files(spark, table_path(data_dir, "header_files"))
-    catalog = build_chapman_catalog(headers, t.snomed_terms)
+    terms = t.snomed_terms if names is None else prefer_names(t.snomed_terms, names)
+    catalog = build_chapman_catalog(headers, terms)
     target = out_dir or output_dir(spark, "chapman_catalog")
     return written(catalog, f"{target}/catalog")
 

@@ -185,6 +185,34 @@ FROM waveforms WHERE signal IS NOT NULL
 POOL_TOKENS_SQL = pool_tokens_sql()
 
 
+def pool_max_mean(spark: SparkSession, data_dir: str, bins: int = 1) -> DataFrame:
+    """The maxima of all leads of every waveform, then their means: the input of a
+    classifier head that pools both ways."""
+    return G.pool_max_mean(_waveforms(spark, data_dir), bins)
+
+
+POOL_MAX_MEAN_SQL = """
+WITH s AS (SELECT ecg_id, list_transform(signal, lambda l: list_transform(l, lambda x:
+             CASE WHEN isfinite(x) THEN CAST(x AS DOUBLE) ELSE 0.0 END)) AS signal
+           FROM waveforms WHERE signal IS NOT NULL)
+SELECT ecg_id, list_concat(list_transform(signal, lambda l: [list_max(l)]),
+                           list_transform(signal, lambda l: [list_avg(l)])) AS pooled
+FROM s
+"""
+
+
+def placeholder_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Waveforms whose samples sum to zero: stand-ins for recordings that could not be read."""
+    return G.zero_signals(_waveforms(spark, data_dir))
+
+
+PLACEHOLDER_SIGNALS_SQL = """
+SELECT ecg_id FROM waveforms
+WHERE signal IS NOT NULL AND coalesce(list_sum(list_transform(signal, lambda l: coalesce(list_sum(
+  list_transform(l, lambda x: CASE WHEN isfinite(x) THEN CAST(x AS DOUBLE) ELSE 0.0 END)), 0.0))), 0.0) = 0.0
+"""
+
+
 def clean_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysed lead (II) with baseline wander and mains noise removed."""
     return B.clean_signals(_waveforms(spark, data_dir))

@@ -1,18 +1,20 @@
 """Writers for training readers and other tools: WFDB records and array shards.
 
 Files are written from the executors through ``pyarrow.fs``, so the target
-may be any file system Arrow reaches (local, HDFS, S3). File names derive
-from record keys and shard numbers only: a task that runs again rewrites the
-same files with the same bytes, and the returned manifest lists what exists.
+may be any file system Arrow reaches (local, HDFS, S3). WFDB files are named
+after record keys, so a task that runs again rewrites the same files with the same
+bytes. The returned manifest lists the files that count.
 """
 
 from __future__ import annotations
 
 import io
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from ecgframe.session import cap_arrow_batches
 
 WFDB_MISSING_32 = -(2 ** 31)  # format 32 marks a missing sample with its minimum value
 MANIFEST_WFDB = "ecg_id long, record string, n_leads int, n_samples int, status string"
-MANIFEST_SHARDS = "ecg_id long, fs int, shard int, row int, n_leads int, n_samples int, file string"
+MANIFEST_SHARDS = "ecg_id long, fs int, row int, n_leads int, n_samples int, file string"
 
 
 def _filesystem(root: str):
@@ -109,29 +111,45 @@ def _npy_bytes(array: np.ndarray) -> bytes:
     return buf.getvalue()
 
 
-def _shard_writer(out_root: str):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+def _put_shard(filesystem, base: str, fs: int, stem: str, rows: pd.DataFrame) -> pd.DataFrame:
+    """Write one shard's arrays; returns its rows of the manifest."""
+    leads = [[np.asarray(x, dtype=np.float32) for x in s] for s in rows["signal"]]
+    lengths = np.full((len(leads), max((len(s) for s in leads), default=0)), -1, dtype=np.int32)
+    for r, s in enumerate(leads):
+        lengths[r, :len(s)] = [x.size for x in s]
+    signals = np.zeros((*lengths.shape, max(int(lengths.max(initial=0)), 0)), dtype=np.float32)
+    for r, s in enumerate(leads):
+        for i, x in enumerate(s):
+            signals[r, i, :x.size] = x
+    targets = np.asarray([np.asarray(t, dtype=np.int8) for t in rows["target"]])
+    file = f"fs={fs}/shard-{stem}"
+    for name, array in (("signals", signals), ("lengths", lengths), ("targets", targets),
+                        ("ids", rows["ecg_id"].to_numpy(np.int64))):
+        _put(filesystem, f"{base}/{file}-{name}.npy", _npy_bytes(array))
+    return pd.DataFrame({
+        "ecg_id": rows["ecg_id"].astype("int64"), "fs": fs, "row": np.arange(len(rows), dtype=np.int32),
+        "n_leads": [len(s) for s in leads], "n_samples": lengths.max(axis=1, initial=0), "file": file})
+
+
+def _shard_writer(out_root: str, rows_per_shard: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         filesystem, base = _filesystem(out_root)
-        pdf = pdf.sort_values("ecg_id").reset_index(drop=True)
-        fs, shard = int(pdf["fs"].iloc[0]), int(pdf["shard"].iloc[0])
-        leads = [[np.asarray(x, dtype=np.float32) for x in s] for s in pdf["signal"]]
-        n_leads = max((len(s) for s in leads), default=0)
-        width = max((x.size for s in leads for x in s), default=0)
-        signals = np.zeros((len(leads), n_leads, width), dtype=np.float32)
-        for r, s in enumerate(leads):
-            for i, x in enumerate(s):
-                signals[r, i, :x.size] = x
-        targets = np.asarray([np.asarray(t, dtype=np.int8) for t in pdf["target"]])
-        stem = f"{base}/fs={fs}/shard-{shard:05d}"
-        _put(filesystem, f"{stem}-signals.npy", _npy_bytes(signals))
-        _put(filesystem, f"{stem}-targets.npy", _npy_bytes(targets))
-        _put(filesystem, f"{stem}-ids.npy", _npy_bytes(pdf["ecg_id"].to_numpy(np.int64)))
-        return pd.DataFrame({
-            "ecg_id": pdf["ecg_id"].astype("int64"), "fs": fs, "shard": shard,
-            "row": np.arange(len(pdf), dtype=np.int32),
-            "n_leads": [len(s) for s in leads],
-            "n_samples": [max((x.size for x in s), default=0) for s in leads],
-            "file": f"fs={fs}/shard-{shard:05d}"})
+        part, waiting = TaskContext.get().partitionId(), {}
+
+        def put(fs: int, rows: pd.DataFrame) -> pd.DataFrame:
+            # Each attempt of a task writes names of its own; the manifest lists those that count.
+            return _put_shard(filesystem, base, fs, f"{part:05d}-{uuid.uuid4().hex[:12]}", rows)
+
+        for pdf in batches:
+            for fs, rows in pdf.groupby("fs"):
+                rows = pd.concat([waiting[fs], rows]) if fs in waiting else rows
+                while len(rows) >= rows_per_shard:
+                    yield put(int(fs), rows.iloc[:rows_per_shard])
+                    rows = rows.iloc[rows_per_shard:]
+                waiting[fs] = rows
+        for fs, rows in waiting.items():
+            if len(rows):
+                yield put(int(fs), rows)
     return run
 
 
@@ -139,15 +157,12 @@ def export_tensor_shards(examples: DataFrame, out_root: str, rows_per_shard: int
                          ) -> DataFrame:
     """Write (signal, target) examples as ``.npy`` shards, one folder per
     sampling rate: ``shard-N-signals.npy`` (rows, leads, samples) float32 with
-    zero padding, ``shard-N-targets.npy`` (rows, labels) int8 and
-    ``shard-N-ids.npy``. Shards are assigned by a hash of the key, so a shard
-    holds about ``rows_per_shard`` rows whatever the partitioning; one shard
-    is one group in memory. Returns the key manifest (which file and row holds
-    each record)."""
-    n = examples.count()
-    n_shards = max(1, -(-n // rows_per_shard))
-    staged = examples.select(
-        "ecg_id", "fs", "signal", "target",
-        F.pmod(F.xxhash64("ecg_id"), F.lit(n_shards)).cast("int").alias("shard"))
-    return staged.groupBy("fs", "shard").applyInPandas(_shard_writer(out_root),
-                                                       MANIFEST_SHARDS)
+    zero padding, ``shard-N-lengths.npy`` (rows, leads) with each lead's length
+    (-1: no such lead), ``shard-N-targets.npy`` (rows, labels) int8 and
+    ``shard-N-ids.npy``. Each task writes the rows that it reads, at most
+    ``rows_per_shard`` to a shard, so no signal is shuffled. Returns the key
+    manifest (which file and row holds each record); store it before use, as
+    every evaluation writes new shards."""
+    cap_arrow_batches(examples.sparkSession)
+    return examples.select("ecg_id", "fs", "signal", "target").mapInPandas(
+        _shard_writer(out_root, rows_per_shard), MANIFEST_SHARDS)

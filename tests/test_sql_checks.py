@@ -38,6 +38,8 @@ CASES = [
     (exports.export_wfdb, exports.EXPORT_WFDB_SQL),
     (labels.parse_scp_codes, labels.PARSE_SCP_CODES_SQL),
     (signals.pool_tokens, signals.POOL_TOKENS_SQL),
+    (signals.pool_max_mean, signals.POOL_MAX_MEAN_SQL),
+    (signals.placeholder_signals, signals.PLACEHOLDER_SIGNALS_SQL),
     (streams.signal_cache_stream, streams.SIGNAL_CACHE_STREAM_SQL),
     (splits.mimic_holdout_split, splits.MIMIC_HOLDOUT_SPLIT_SQL),
     (signals.quarantine_signals, signals.QUARANTINE_SIGNALS_SQL),
