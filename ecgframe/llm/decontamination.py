@@ -81,8 +81,8 @@ def _regions(low: np.ndarray, high: np.ndarray):
 
 
 def overlap(doc: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int] | None:
-    """The widest stretch of aligned words in which every 13 hold at most two
-    substitutions: its first word in ``doc``, its length and its equal words.
+    """The widest stretch of aligned words that is covered by windows of 13 with at most
+    two substitutions each: its first word in ``doc``, its length and its equal words.
     ``shift`` is the document's place less the item's. An item of 8 to 12 words must
     lie in the document whole, without substitution."""
     start, end = max(0, shift), min(len(doc), len(item) + shift)
