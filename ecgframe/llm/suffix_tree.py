@@ -227,7 +227,7 @@ def _score_rows(model, common):
             found, count = known.look_up(hashed)
             spelt, ending = model.value.score(words, states)
             mixed = np.log10(np.maximum(count, 1) + known.kinds * 10 ** spelt)
-            last = np.log10(known.ends + known.kinds * (10 ** ending if known.ends else np.ones(n)))
+            last = np.log10(known.ends + known.kinds * 10 ** ending)
             rare = np.concatenate([[0], np.cumsum(~found)])[words.first].astype(np.int32)
             yield pa.record_batch({
                 "row": row + np.arange(n), "doc_id": batch["doc_id"], "n_words": words.count,
@@ -248,9 +248,10 @@ def score_texts(docs: DataFrame, training: DataFrame, max_contexts: int = MAX_CO
     (log10 probability by token frequency with 0.1 added to each count) and score.
 
     The score joins the suffix tree, which spells each token, to the tokens'
-    frequencies: (count + kinds * p) / (all + 2 * kinds), with p the tree's probability of
-    the token after the text before it and kinds the number of distinct tokens. As for the base score, all tokens
-    that training lacks are one unknown token; its share is kinds / (all + 2 * kinds).
+    frequencies: (count + kinds * p) / (all + kinds), with p the tree's probability of
+    the token after the text before it and kinds the number of distinct tokens. A token
+    that training lacks has count 0, so its spelling alone decides; the base score
+    takes all such tokens for one.
     Null texts count as empty. Without training texts every token is unknown.
     """
     context = docs.sparkSession.sparkContext
@@ -273,8 +274,9 @@ def score_texts(docs: DataFrame, training: DataFrame, max_contexts: int = MAX_CO
             .select("row", F.col("word.rare").alias("hash"), F.col("word.spelt").cast("double").alias("spelt"))
             .join(words, "hash", "left").groupBy("row").agg(
         F.count("count").alias("more_found"), F.sum(F.log10(count + ADDED)).alias("more_base"),
-        F.sum(F.log10(
-            F.when(count > 0, count + kinds * F.pow(F.lit(10.0), "spelt")).otherwise(kinds))).alias("more_score")))
+        # The power of a long word's probability may be 0, so its logarithm is used as it is.
+        F.sum(F.when(count > 0, F.log10(count + kinds * F.pow(F.lit(10.0), "spelt")))
+              .otherwise(F.col("spelt") + float(np.log10(kinds)))).alias("more_score")))
     tokens = F.col("n_words") + 1
     base = F.col("base") + F.coalesce("more_base", F.lit(0.0)) + float(np.log10(n_ends + ADDED))
     return scored.drop("rare", "spelt").join(rare, "row", "left").select(
@@ -282,7 +284,7 @@ def score_texts(docs: DataFrame, training: DataFrame, max_contexts: int = MAX_CO
         (F.col("n_found") + F.coalesce("more_found", F.lit(0)) + int(n_ends > 0)).alias("n_known"),
         F.lit(n_train).cast("bigint").alias("train_tokens"),
         (base - tokens * float(np.log10(n_train + ADDED * (n_kinds + 1)))).alias("base_score"),
-        (F.col("score") + F.coalesce("more_score", F.lit(0.0)) - tokens * float(np.log10(n_train + 2 * kinds)))
+        (F.col("score") + F.coalesce("more_score", F.lit(0.0)) - tokens * float(np.log10(n_train + kinds)))
         .alias("score"))
 
 

@@ -220,6 +220,18 @@ def test_suffix_tree_scores(docs):
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
 
 
+def test_unseen_words_are_scored_by_their_spelling(spark, prose):
+    # Made-up words: the first is built like the training words, the others aren't.
+    texts = ["erstoblething", "qzxkvjqwzxkvj", "qzxkv jqwzx " * 20, "z" * 5000, prose[0]]
+    assert not {w for t in texts[:4] for w in t.split()} & {w for t in prose for w in t.split()}
+    training = spark.createDataFrame([(t,) for t in prose], "text string")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r["doc_id"]: r["score"] / r["n_tokens"] for r in suffix_tree.score_texts(docs, training).collect()}
+    assert found[0] > found[1] + 1
+    assert found[4] > found[2] + 1
+    assert -math.inf < found[3] < found[1]
+
+
 def test_suffix_tree_distributions_sum_to_one(docs):
     grams = docs.select("text").mapInArrow(suffix_tree._count, "word boolean, key bigint, n bigint").filter("not word")
     tree = suffix_tree.fit_suffix_tree(stored(grams.select("key", "n"), "grams"))
