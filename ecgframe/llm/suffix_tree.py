@@ -26,12 +26,12 @@ SYMBOLS = 64
 OTHER, GAP, END = 61, 62, 63
 #: The bytes that stand for a gap between words and the end of a text; no word holds them.
 GAP_BYTE, END_BYTE = 32, 10
-#: Contexts that the tree keeps at most: those that tell most about the next symbol.
-MAX_CONTEXTS = 60_000
 #: Nats that a context must save on the training texts to be kept.
 MIN_GAIN = 30.0
 #: Most frequent words whose counts every task holds; counts of other words are joined.
 COMMON_WORDS = 1 << 18
+#: Contexts whose distributions are worked out at once.
+PART = 1 << 16
 ADDED = 0.1
 
 
@@ -116,7 +116,7 @@ class SuffixTree:
 
     def states(self) -> np.ndarray:
         """The state of every possible context: its longest ending that was kept."""
-        table = np.zeros(SYMBOLS ** DEPTH, np.uint16)
+        table = np.zeros(SYMBOLS ** DEPTH, np.min_scalar_type(len(self.length)))
         for length in range(1, DEPTH + 1):
             kept = np.flatnonzero(self.length == length)
             table.reshape(-1, SYMBOLS ** length)[:, self.context[kept]] = kept
@@ -132,12 +132,12 @@ class SuffixTree:
         return total[start + words.end - words.start + 1] - total[start], each[text == END_BYTE]
 
 
-def fit_suffix_tree(grams: DataFrame, max_contexts: int = MAX_CONTEXTS) -> SuffixTree:
+def fit_suffix_tree(grams: DataFrame) -> SuffixTree:
     """Build the tree from (key, n), the counts of five-byte strings.
 
     A context is kept if the divergence of its next symbols from those of the context
-    one shorter, times its count, is at least ``MIN_GAIN``. Each distribution is
-    smoothed by that of the longest shorter context kept."""
+    one shorter, times its count, is at least ``MIN_GAIN``; nothing else limits their
+    number. Each distribution is smoothed by that of the longest shorter context kept."""
     counts = np.zeros(256)
     for row in grams.groupBy((F.col("key") % 256).alias("byte")).agg(F.sum("n").alias("n")).collect():
         counts[row["byte"]] = row["n"]
@@ -172,27 +172,31 @@ def fit_suffix_tree(grams: DataFrame, max_contexts: int = MAX_CONTEXTS) -> Suffi
     found = kept[0]
     for more in kept[1:]:
         found = found.union(more)
-    found = found.orderBy(F.desc("gain"), "length", "context").limit(max_contexts).toArrow().sort_by(
+    found = found.select("length", "context", "next", "n").toArrow().sort_by(
         [("length", "ascending"), ("context", "ascending")]).combine_chunks()
 
     length = np.append(0, found["length"].to_numpy()).astype(np.int64)
     contexts = np.append(0, found["context"].to_numpy()).astype(np.int64)
-    nexts = np.zeros((len(length), SYMBOLS))
-    if len(length) > 1:
-        lists = found["next"].combine_chunks()
-        state = np.repeat(np.arange(1, len(length)), np.diff(lists.offsets.to_numpy()))
-        nexts[state, lists.flatten().to_numpy()] = found["n"].combine_chunks().flatten().to_numpy()
-    np.add.at(nexts[0], symbol, counts)
-    probability = np.zeros_like(nexts)
-    probability[0] = (nexts[0] + 0.5) / (nexts[0] + 0.5).sum()
+    lists, more = found["next"].combine_chunks(), found["n"].combine_chunks()
+    at, following, n = lists.offsets.to_numpy(), lists.flatten().to_numpy(), more.flatten().to_numpy()
+    whole = np.bincount(symbol, counts, SYMBOLS) + 0.5
+    probability = np.zeros((len(length), SYMBOLS), np.float32)
+    probability[0] = whole / whole.sum()
     tree = SuffixTree(symbol, within, length, contexts, probability)
     for size in range(1, DEPTH + 1):
-        here = np.flatnonzero(length == size)
         tree.length = np.where(length < size, length, -1)
-        parent = tree.states()[contexts[here] & (SYMBOLS ** (size - 1) - 1)]
-        seen, kinds = nexts[here], (nexts[here] > 0).sum(1, keepdims=True)
-        probability[here] = (seen + kinds * probability[parent]) / (seen.sum(1, keepdims=True) + kinds)
-    return SuffixTree(symbol, within, length, contexts, np.log10(probability).astype(np.float32))
+        states, same = tree.states(), np.flatnonzero(length == size)
+        # A part of the contexts at a time, so that the counts stay small beside the tree.
+        for here in np.split(same, range(PART, len(same), PART)):
+            if not len(here):
+                continue
+            own = slice(at[here[0] - 1], at[here[-1]])
+            seen = np.zeros((len(here), SYMBOLS))
+            seen[np.repeat(np.arange(len(here)), np.diff(at[here[0] - 1:here[-1] + 1])), following[own]] = n[own]
+            kinds = (seen > 0).sum(1, keepdims=True)
+            parent = states[contexts[here] & (SYMBOLS ** (size - 1) - 1)]
+            probability[here] = (seen + kinds * probability[parent]) / (seen.sum(1, keepdims=True) + kinds)
+    return SuffixTree(symbol, within, length, contexts, np.log10(probability, out=probability))
 
 
 @dataclass
@@ -240,7 +244,7 @@ def _score_rows(model, common):
     return run
 
 
-def score_texts(docs: DataFrame, training: DataFrame, max_contexts: int = MAX_CONTEXTS) -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Score ``docs`` (doc_id, text) by models learnt from the texts of ``training``.
 
     A-Z fold to lower case; a text's tokens are its words and one end. Returns doc_id,
@@ -265,7 +269,7 @@ def score_texts(docs: DataFrame, training: DataFrame, max_contexts: int = MAX_CO
     common = words.orderBy(F.desc("count"), "hash").limit(COMMON_WORDS).toArrow().sort_by("hash")
     common = context.broadcast(WordCounts(common["hash"].to_numpy(), common["count"].to_numpy(),
                                           n_ends, n_train, max(n_kinds, 1)))
-    model = context.broadcast(fit_suffix_tree(counts.filter("not word"), max_contexts))
+    model = context.broadcast(fit_suffix_tree(counts.filter("not word")))
     scored = stored(docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
         _score_rows(model, common), "row bigint, doc_id bigint, n_words bigint, n_found bigint, base double, "
         "score double, rare array<bigint>, spelt array<float>"), "scored")

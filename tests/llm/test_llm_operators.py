@@ -14,6 +14,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from ecgframe.llm import boosted_rules, decontamination, document_stats, jaccard_join, kernel_quality
 from ecgframe.llm import language_filters, licenses, pieces, sharding, suffix_tree, token_files
@@ -239,6 +240,18 @@ def test_suffix_tree_distributions_sum_to_one(docs):
     assert np.allclose((10.0 ** tree.log_next).sum(1), 1, atol=1e-4)
 
 
+def test_suffix_tree_keeps_every_context_that_tells_something(spark):
+    # Made-up counts: after each of 70,000 contexts another symbol follows than after most others.
+    grams = spark.range(70_000).select(F.expr(
+        "(97 + id % 41) << 32 | (97 + id div 41 % 41) << 24 | (97 + id div 1681 % 41) << 16 | (97 + id div 68921) << 8 "
+        "| (97 + (id * 7 + id div 41 * 3 + id div 1681) % 41)").alias("key"), F.lit(50).cast("bigint").alias("n"))
+    tree = suffix_tree.fit_suffix_tree(grams)
+    assert (tree.length == 4).sum() == 70_000
+    kept = np.flatnonzero(tree.length == 4)
+    assert (tree.states()[tree.context[kept]] == kept).all()
+    assert np.allclose((10.0 ** tree.log_next).sum(1), 1, atol=1e-4)
+
+
 def test_pieces_equal_the_library_and_decode(docs, prose):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     from sentencepiece import SentencePieceProcessor
