@@ -1,16 +1,25 @@
 """Recognise licence texts by the digest of their canonical form.
 
 Licence texts differ in case, punctuation, line breaks, spelling and the name of
-the copyright holder. These are normalised away, and what is left is looked up as
-a whole among the digests of known texts.
+the copyright holder. These are normalised away, and what is left is looked up among
+the digests of known texts: as a whole, and each run of lines as long as a known text.
 """
 
 from __future__ import annotations
 
+import hashlib
+import re
+from collections.abc import Iterator
+from importlib.resources import files
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ecgframe.llm.storage import documents
+from ecgframe.llm.words import find_words, slices, text_bytes
 
 #: Usual notices, as publishers put them under a work.
 NOTICES = {
@@ -39,10 +48,16 @@ COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER I
 OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""),
 }
 
-#: Words that count as the same in a licence.
+#: Headings that stand above a licence's terms, besides the one in its file.
+HEADINGS = {"BSD-2-Clause": ("The BSD 2-Clause License", "Simplified BSD License"),
+            "BSD-3-Clause": ("The BSD 3-Clause License", "New BSD License", "BSD License"),
+            "MIT": ("MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)")}
+
+#: Words that count as the same in a licence; they may stand on two lines.
 SPELLINGS = {"licence": "license", "licenced": "licensed", "sublicence": "sublicense", "organisation": "organization",
              "authorised": "authorized", "favour": "favor", "honour": "honor", "fulfil": "fulfill",
-             "merchantibility": "merchantability", "per cent": "percent", "copyright holder": "copyright owner"}
+             "merchantibility": "merchantability", r"per\s+cent": "percent", r"copyright(\s+)holder": "copyright$1owner",
+             r"(neither\s+the\s+name\s+of\s)[^\n\r]{1,200}?(?:[\n\r]+[^\n\r]{0,200}?)?(\snor\s+the\s+name)": "$1$2"}
 
 
 def canonical_lines(text: Column) -> Column:
@@ -59,33 +74,73 @@ def digest(canonical: Column) -> Column:
     return F.sha2(canonical, 256)
 
 
+def full_texts() -> list[tuple[str, str]]:
+    """The built-in full licence texts, with and without their heading and appendix."""
+    found = []
+    for file in sorted((files("ecgframe.llm") / "license_texts").iterdir(), key=lambda file: file.name):
+        name, (heading, terms, appendix) = file.name.removesuffix(".txt"), file.read_text("utf-8").split("%%\n")
+        for above in ("", heading, *HEADINGS.get(name, ())):
+            found += [(name, f"{above}\n{terms}\n{below}") for below in {"", appendix}]
+    found += [("MIT", f"{above}\n{NOTICES['MIT'][-1]}") for above in HEADINGS["MIT"]]
+    # Short licences also number their conditions with marks, which the canonical form drops.
+    return found + [(name, re.sub(r"(?m)^\s*\d\. ", "* ", text)) for name, text in found if name.startswith("BSD")]
+
+
 def known_notices(spark: SparkSession) -> DataFrame:
-    """The built-in notices as a table (license, text)."""
-    return spark.createDataFrame([(name, text) for name, texts in NOTICES.items() for text in texts],
-                                 "license string, text string")
+    """The built-in notices and full texts as a table (license, text)."""
+    notices = [(name, text) for name, texts in NOTICES.items() for text in texts]
+    return spark.createDataFrame(notices + full_texts(), "license string, text string")
+
+
+def _find_runs(sizes: np.ndarray, hashes: np.ndarray):
+    """Digests of the runs of lines that have the size and hash of a known text."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            data, at = text_bytes(batch["text"])
+            words = find_words(pc.replace_substring(batch["text"], "\n", " "))
+            stop = np.zeros(len(data) + 1, bool)
+            stop[np.append(np.flatnonzero(data == 10), at[1:])] = True
+            start = np.unique(np.append(np.flatnonzero(data == 10) + 1, at[:-1]))
+            row = np.searchsorted(at, start, "right") - 1
+            start, row = start[row < batch.num_rows], row[row < batch.num_rows]
+            rows, digests = [np.arange(batch.num_rows)], batch["digest"].to_pylist()
+            for size in sizes:
+                fits = np.flatnonzero(start + size <= at[row + 1])
+                fits = fits[stop[start[fits] + size]]
+                fits = fits[np.isin(words.span_hash(start[fits], start[fits] + size), hashes)]
+                rows.append(row[fits])
+                digests += [hashlib.sha256(words.data[i:i + size].tobytes()).hexdigest() for i in start[fits]]
+            rows = np.concatenate(rows)
+            yield pa.record_batch({"doc_id": batch["doc_id"].take(pa.array(rows)), "digest": pa.array(digests, pa.string()),
+                                   "whole": np.arange(len(rows)) < batch.num_rows})
+    return run
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
-    """Look up every document, whole and line by line, among known licence texts.
+    """Look up every document, whole and by runs of lines, among known licence texts.
 
     ``docs`` needs doc_id and text, ``known`` license and text. Returns one row per
     document: doc_id, digest (of the canonical text), text_license (the licence
     that the whole text is, or null) and line_licenses (sorted names of those that
-    stand on a line of their own). A null text has a null digest and no licence.
+    stand on lines of their own). A null text has a null digest and no licence.
     """
-    digests = known.select("license", digest(F.array_join(canonical_lines(F.col("text")), " ")).alias("digest")) \
+    known = known.select("license", F.array_join(canonical_lines(F.col("text")), " ").alias("text"))
+    digests = known.select("license", digest(F.col("text")).alias("digest")) \
         .filter("digest is not null").groupBy("digest").agg(F.min("license").alias("license"))
+    texts = known.filter("text <> ''").select("text").distinct().toArrow()["text"].combine_chunks()
+    at = text_bytes(texts)[1]
+    runs = _find_runs(np.unique(np.diff(at)), find_words(texts).span_hash(at[:-1], at[1:]))
     lines = docs.select(F.col("doc_id").cast("bigint"), canonical_lines(F.col("text")).alias("lines"))
-    units = lines.select("doc_id", F.posexplode_outer(F.concat(
-        F.array(digest(F.array_join("lines", " "))), F.transform("lines", digest))).alias("place", "digest"))
-    whole = F.col("place") == 0
-    return (units.join(digests, "digest", "left").filter("place is null or place = 0 or license is not null")
+    units = lines.select("doc_id", digest(F.array_join("lines", " ")).alias("digest"),
+                         F.array_join("lines", "\n").alias("text")).mapInArrow(
+        runs, "doc_id bigint, digest string, whole boolean")
+    return (units.join(F.broadcast(digests), "digest", "left").filter("whole or license is not null")
             .groupBy("doc_id").agg(
-                F.max(F.when(whole, F.col("digest"))).alias("digest"),
-                F.min(F.when(whole, F.col("license"))).alias("text_license"),
-                F.sort_array(F.collect_set(F.when(~whole, F.col("license")))).alias("line_licenses")))
+                F.max(F.when(F.col("whole"), F.col("digest"))).alias("digest"),
+                F.min(F.when(F.col("whole"), F.col("license"))).alias("text_license"),
+                F.sort_array(F.collect_set(F.when(~F.col("whole"), F.col("license")))).alias("line_licenses")))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Licences in a data folder's documents, by the built-in notices."""
+    """Licences in a data folder's documents, by the built-in notices and texts."""
     return scan_licenses(documents(spark, data_dir), known_notices(spark))

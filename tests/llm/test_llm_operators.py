@@ -286,6 +286,20 @@ def test_licenses_by_canonical_digest(spark):
     assert all(found[i]["text_license"] is None and found[i]["line_licenses"] == [] for i in (3, 4, 5))
 
 
+def test_full_licenses_with_headings_and_after_other_text(spark):
+    texts = {name: text for name, text in reversed(licenses.full_texts())}
+    mit = "MIT License\n\nCopyright (c) 2020 A. Person\n" + licenses.NOTICES["MIT"][-1]
+    wrapped = " ".join(texts["BSD-3-Clause"].split()).replace("the copyright holder nor", "Some Company nor") \
+        .replace("COPYRIGHT HOLDER", "COPYRIGHT\nHOLDER")
+    rows = [(0, mit), (1, "Some words before.\n" + mit + "\nAnd after."), (2, wrapped),
+            (3, "About this work\n" + texts["GPL-3.0"] + "\n" + texts["Apache-2.0"]), (4, texts["MPL-2.0"][:-900])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = {r["doc_id"]: r for r in licenses.scan_licenses(docs, licenses.known_notices(spark)).collect()}
+    assert [found[i]["text_license"] for i in range(5)] == ["MIT", None, "BSD-3-Clause", None, None]
+    assert [found[i]["line_licenses"] for i in range(5)] == [
+        ["MIT"], ["MIT"], ["BSD-3-Clause"], ["Apache-2.0", "GPL-3.0"], []]
+
+
 def test_token_files_round_trip(docs, fresh_dir):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
