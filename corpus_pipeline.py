@@ -20,8 +20,9 @@ from ecgframe.llm.language_filters import fit_language_filter, predict_languages
 from ecgframe.llm.pieces import encode_pieces
 from ecgframe.llm.storage import documents, stored
 
-#: Share of a text's n-grams that its language must hold; prose has nearly all of them.
-MIN_LANGUAGE_SHARE = 0.3
+#: A text without a language must score at least this part of what 99 % of the texts
+#: that carry the language reach; related languages share up to two thirds of their n-grams.
+LANGUAGE_ROOM = 0.85
 
 
 
@@ -44,10 +45,15 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters or in none of the languages that the table names."""
-    found = predict_languages(docs, fit_language_filter(docs))
-    return _drop(docs, stored(found, "languages").filter(
-        (F.col("lang_pred") == "und") | (F.col("score") < MIN_LANGUAGE_SHARE)))
+    """Drop documents without letters or in none of the languages that the table names.
+
+    A document that carries a language is in a named one. Others are compared with the
+    scores of the documents that carry the language they are most like."""
+    found = stored(predict_languages(docs, fit_language_filter(docs), also=("lang",)), "languages")
+    least = found.filter("lang = lang_pred").groupBy("lang_pred").agg(
+        (F.percentile_approx("score", 0.01) * LANGUAGE_ROOM).alias("least"))
+    return _drop(docs, found.join(F.broadcast(least), "lang_pred", "left").filter(
+        "lang_pred = 'und' or (lang is null and score < least)"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

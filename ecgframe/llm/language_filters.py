@@ -125,8 +125,8 @@ def _has_letter(texts: pa.Array) -> np.ndarray:
     return held
 
 
-def predict_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:
-    """(doc_id, lang_pred, score) of every document.
+def predict_languages(docs: DataFrame, model: LanguageFilter, also: tuple[str, ...] = ()) -> DataFrame:
+    """(doc_id, lang_pred, score) of every document, and the columns that ``also`` names.
 
     ``score`` is the corrected share of the text's n-grams that the language
     contains. Texts that are null or have no letter are ``und`` with score 0, and so
@@ -140,10 +140,11 @@ def predict_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:
         best = shares[:, :max(len(model.languages), 1)].argmax(1)
         best = np.where(_has_letter(batch["text"]), best, len(model.languages))
         return pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": pa.array(names[best], pa.string()),
-                                "score": shares[rows, best]})
+                                "score": shares[rows, best], **{name: batch[name] for name in also}})
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        per_slice(predict), "doc_id bigint, lang_pred string, score double")
+    schema = ["doc_id bigint, lang_pred string, score double",
+              *(f"{name} {docs.schema[name].dataType.simpleString()}" for name in also)]
+    return docs.select(F.col("doc_id").cast("bigint"), "text", *also).mapInArrow(per_slice(predict), ", ".join(schema))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -340,6 +340,19 @@ def test_models_without_training_rows(docs, labels):
     assert suffix_tree.score_texts(docs, docs.limit(0)).filter("n_known = 0").count() == n
 
 
+def test_texts_of_unnamed_languages_are_dropped(spark, data_root):
+    import corpus_pipeline
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").filter("length(text) > 100 and lang is not null")
+    true = {r["doc_id"]: r["lang"] for r in docs.select("doc_id", "lang").collect()}
+    # No text names English, and a fifth of the others name no language.
+    unnamed = docs.withColumn("lang", F.expr("if(lang = 'en' or doc_id % 5 = 0, null, lang)"))
+    kept = {r["doc_id"] for r in corpus_pipeline.drop_unknown_languages(spark, unnamed, "").select("doc_id").collect()}
+    english = {i for i, lang in true.items() if lang == "en"}
+    others = set(true) - english
+    assert len(english & kept) < 0.05 * len(english)
+    assert {i for i in others if i % 5} <= kept and len(others & kept) > 0.97 * len(others)
+
+
 def test_pipeline_stages_keep_columns(spark, data_root):
     import corpus_pipeline
     folder = os.path.join(data_root, "odd")
