@@ -26,6 +26,8 @@ ROUNDS = 4
 #: Vectors of one tree, and parts of one leaf.
 TREE_VECTORS = 4096
 LEAF = 16
+#: Depth from which nodes with too many entries left are given up.
+MANY_FROM = 3
 #: Components are held within these bounds, so that no squared distance leaves 64 bits.
 LARGEST = 2 ** 27
 MAX_BROADCAST_LABELS = 1_000_000
@@ -75,7 +77,8 @@ def candidates(parts: list, entries: list) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a leaf of parts and an entry that may be nearest to one of its parts.
 
     Both trees are descended together. An entry node drops out where its least distance to a
-    node of parts exceeds the largest distance of another entry node."""
+    node of parts exceeds the largest distance of another entry node. Nodes that keep more than
+    half of the entries have no pairs: comparing their parts one by one is cheaper."""
     node, entry = np.zeros(1, np.int64), np.zeros(1, np.int64)
     for depth in range(max(len(parts), len(entries))):
         if depth:
@@ -91,6 +94,9 @@ def candidates(parts: list, entries: list) -> tuple[np.ndarray, np.ndarray]:
         bound = np.full(len(low), np.iinfo(np.int64).max)
         np.minimum.at(bound, node, farthest)
         keep = nearest <= bound[node]
+        if depth >= MANY_FROM:
+            many = np.bincount(node[keep], minlength=len(low)) > len(least) // 2
+            keep &= ~many[node]
         node, entry = node[keep], entry[keep]
     return node, entry
 
@@ -110,7 +116,7 @@ class Codebook:
         nearest entry of each point, ties to the lower number."""
         node, place = candidates(_boxes(points, LEAF), self.boxes)
         entry = self.number[place]
-        leaves = len(points) // LEAF
+        leaves = len(points) // LEAF  # those without a pair stay open
         first, last = np.full(leaves, len(self.entries)), np.full(leaves, -1)
         np.minimum.at(first, node, entry)
         np.maximum.at(last, node, entry)
