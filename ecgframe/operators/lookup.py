@@ -20,6 +20,24 @@ def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
+FILTER_BITS = 24
+
+
+def likely_among(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose ``column`` may be among that of ``keys``.
+
+    Every key sets one of 2 ** 24 bits, 2 MB for any number of keys, which are broadcast and
+    looked up while ``df`` is scanned. Other rows pass by chance, more of them the
+    more keys there are, so a join must follow; it then moves few rows in vain."""
+    place = F.pmod(F.xxhash64(column), F.lit(1 << FILTER_BITS))
+    bits = keys.select(place.alias("_at")).groupBy(F.bitmap_bucket_number("_at").alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("_at")).alias("_bits"))
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(at, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (df.join(F.broadcast(bits), F.bitmap_bucket_number(place) == F.col("_bucket"))
+            .filter(F.getbit(byte, F.pmod(at, F.lit(8)).cast("int")) == 1).select(df.columns))
+
+
 def keyed_rows(df: DataFrame, name: str = "_row") -> DataFrame:
     """``df`` with a row id, checkpointed to the shared folder so that every
     later use (and any recomputation after a lost executor) sees the same
