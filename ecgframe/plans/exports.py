@@ -19,9 +19,7 @@ def export_wfdb(spark: SparkSession, data_dir: str, gain: float = 1000.0,
     """Every readable waveform written as a WFDB record (format 32, gain 1000,
     baseline 0); returns the manifest of written records."""
     target = out_dir or output_dir(spark, "export_wfdb")
-    manifest = X.export_wfdb(Tables(spark, data_dir).waveforms, f"{target}/records", gain)
-    manifest.write.mode("errorifexists").parquet(f"{target}/manifest")
-    return spark.read.schema(manifest.schema).parquet(f"{target}/manifest")
+    return X.export_wfdb(Tables(spark, data_dir).waveforms, f"{target}/records", gain)
 
 
 def export_tensor_shards(spark: SparkSession, data_dir: str, rows_per_shard: int = 256,
@@ -36,9 +34,7 @@ def export_tensor_shards(spark: SparkSession, data_dir: str, rows_per_shard: int
         "ecg_id", "fs", sg.sanitize("signal").alias("signal"))
     examples = signals.join(small_side(targets, MAX_BROADCAST_RECORDS), "ecg_id")
     target = out_dir or output_dir(spark, "export_tensor_shards")
-    manifest = X.export_tensor_shards(examples, f"{target}/shards", rows_per_shard)
-    manifest.write.mode("errorifexists").parquet(f"{target}/manifest")
-    return spark.read.schema(manifest.schema).parquet(f"{target}/manifest")
+    return X.export_tensor_shards(examples, f"{target}/shards", rows_per_shard)
 
 
 EXPORT_WFDB_SQL = """

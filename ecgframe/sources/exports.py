@@ -1,29 +1,30 @@
 """Writers for training readers and other tools: WFDB records and array shards.
 
 Files are written from the executors through ``pyarrow.fs``, so the target
-may be any file system Arrow reaches (local, HDFS, S3). WFDB files are named
-after record keys, so a task that runs again rewrites the same files with the same
-bytes. The returned manifest lists the files that count.
+may be any file system Arrow reaches (local, HDFS, S3). A job's files appear together
+when all of its tasks are done (see ``committed``), and the manifest says where each record lies.
 """
 
 from __future__ import annotations
 
 import io
-import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource
+from pyspark.sql.types import StructType
 
 from ecgframe.functions import signal as sg
 from ecgframe.session import cap_arrow_batches
+from ecgframe.sources.committed import FolderWriter, read_manifest
 
 WFDB_MISSING_32 = -(2 ** 31)  # format 32 marks a missing sample with its minimum value
-MANIFEST_WFDB = "ecg_id long, record string, n_leads int, n_samples int, status string"
-MANIFEST_SHARDS = "ecg_id long, fs int, row int, n_leads int, n_samples int, file string"
+MANIFEST_WFDB = "ecg_id long, record string, n_leads int, n_samples int, status string, folder string"
+MANIFEST_SHARDS = "ecg_id long, fs int, row int, n_leads int, n_samples int, file string, folder string"
 
 
 def _filesystem(root: str):
@@ -31,13 +32,6 @@ def _filesystem(root: str):
     return pafs.FileSystem.from_uri(root)
 
 
-def _put(filesystem, path: str, data: bytes) -> None:
-    parent = path.rsplit("/", 1)[0]
-    filesystem.create_dir(parent, recursive=True)
-    with filesystem.open_output_stream(path) as out:
-        out.write(data)
-
-
 def wfdb_header(record: str, fs: int, leads: list[str], counts: np.ndarray, gain: float) -> str:
     """Header text of a format-32 record: one line per signal with gain,
     baseline 0, units mV, first value and 16-bit checksum."""
@@ -54,9 +48,17 @@ def wfdb_header(record: str, fs: int, leads: list[str], counts: np.ndarray, gain
     return "\n".join(lines) + "\n"
 
 
-def _wfdb_writer(out_root: str, gain: float):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, base = _filesystem(out_root)
+class WfdbWriter(FolderWriter):
+    """Each waveform as a header and a sample file in format 32."""
+
+    manifest = [("ecg_id", pa.int64()), ("record", pa.string()), ("n_leads", pa.int32()), ("n_samples", pa.int32()),
+                ("status", pa.string())]
+
+    def __init__(self, options: dict[str, str]):
+        super().__init__(options)
+        self.gain = float(options["gain"])
+
+    def files_of(self, batches: Iterator[pd.DataFrame], put: Callable[[str, bytes], None]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
             for ecg_id, fs, names, counts in zip(pdf["ecg_id"], pdf["fs"], pdf["lead_names"],
@@ -67,27 +69,46 @@ def _wfdb_writer(out_root: str, gain: float):
                 mat = np.full((len(leads), width), WFDB_MISSING_32, dtype=np.int64)
                 for i, x in enumerate(leads):
                     mat[i, :x.size] = x
-                names = list(names)[:len(leads)] + [f"ch{i}" for i in range(len(names),
-                                                                              len(leads))]
-                header = wfdb_header(record, int(fs), names, mat, gain)
-                _put(filesystem, f"{base}/{record}.hea", header.encode())
-                _put(filesystem, f"{base}/{record}.dat", mat.T.astype("<i4").tobytes())
+                names = list(names)[:len(leads)] + [f"ch{i}" for i in range(len(names), len(leads))]
+                put(f"{record}.hea", wfdb_header(record, int(fs), names, mat, self.gain).encode())
+                put(f"{record}.dat", mat.T.astype("<i4").tobytes())
                 status = "ok" if all(x.size == width for x in leads) else "padded"
                 out.append((int(ecg_id), record, len(leads), width, status))
-            yield pd.DataFrame(out, columns=["ecg_id", "record", "n_leads", "n_samples",
-                                             "status"])
-    return run
+            yield pd.DataFrame(out, columns=[name for name, _ in self.manifest])
+
+
+class _Sink(DataSource):
+    """A data source that is only written to."""
+
+    writer_class: type[FolderWriter]
+
+    def writer(self, schema: StructType, overwrite: bool) -> FolderWriter:
+        return self.writer_class(self.options)
+
+
+class WfdbSink(_Sink):
+    writer_class = WfdbWriter
+
+    @classmethod
+    def name(cls) -> str:
+        return "wfdb_records"
+
+
+def _save(df: DataFrame, sink: type[_Sink], out_root: str, schema: str, **options: object) -> DataFrame:
+    df.sparkSession.dataSource.register(sink)
+    df.write.format(sink.name()).mode("append").options(**options).save(out_root)
+    return read_manifest(df.sparkSession, out_root, schema)
 
 
 def export_wfdb(waveforms: DataFrame, out_root: str, gain: float = 1000.0) -> DataFrame:
     """Write every readable waveform as a WFDB record (``.hea`` + ``.dat``,
     format 32, gain ``gain``, baseline 0). Samples are quantised in the JVM
     first; leads cut short are padded with the format's missing value.
-    Returns the manifest of written records."""
+    Returns the manifest of written records: each is named ``record`` in ``folder`` below ``out_root``."""
     cap_arrow_batches(waveforms.sparkSession)
     counts = waveforms.filter(F.col("signal").isNotNull()).select(
         "ecg_id", "fs", "lead_names", sg.quantize("signal", gain).alias("counts"))
-    return counts.mapInPandas(_wfdb_writer(out_root, gain), MANIFEST_WFDB)
+    return _save(counts, WfdbSink, out_root, MANIFEST_WFDB, gain=gain)
 
 
 def read_wfdb_record(root: str, record: str) -> tuple[dict, np.ndarray]:
@@ -111,7 +132,7 @@ def _npy_bytes(array: np.ndarray) -> bytes:
     return buf.getvalue()
 
 
-def _put_shard(filesystem, base: str, fs: int, stem: str, rows: pd.DataFrame) -> pd.DataFrame:
+def _put_shard(put: Callable[[str, bytes], None], fs: int, number: int, rows: pd.DataFrame) -> pd.DataFrame:
     """Write one shard's arrays; returns its rows of the manifest."""
     leads = [[np.asarray(x, dtype=np.float32) for x in s] for s in rows["signal"]]
     lengths = np.full((len(leads), max((len(s) for s in leads), default=0)), -1, dtype=np.int32)
@@ -122,47 +143,57 @@ def _put_shard(filesystem, base: str, fs: int, stem: str, rows: pd.DataFrame) ->
         for i, x in enumerate(s):
             signals[r, i, :x.size] = x
     targets = np.asarray([np.asarray(t, dtype=np.int8) for t in rows["target"]])
-    file = f"fs={fs}/shard-{stem}"
+    file = f"fs={fs}/shard-{number:05d}"
     for name, array in (("signals", signals), ("lengths", lengths), ("targets", targets),
                         ("ids", rows["ecg_id"].to_numpy(np.int64))):
-        _put(filesystem, f"{base}/{file}-{name}.npy", _npy_bytes(array))
+        put(f"{file}-{name}.npy", _npy_bytes(array))
     return pd.DataFrame({
         "ecg_id": rows["ecg_id"].astype("int64"), "fs": fs, "row": np.arange(len(rows), dtype=np.int32),
         "n_leads": [len(s) for s in leads], "n_samples": lengths.max(axis=1, initial=0), "file": file})
 
 
-def _shard_writer(out_root: str, rows_per_shard: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, base = _filesystem(out_root)
-        part, waiting = TaskContext.get().partitionId(), {}
+class ShardWriter(FolderWriter):
+    """Signals and targets of the rows of each sampling rate, stacked into arrays."""
 
-        def put(fs: int, rows: pd.DataFrame) -> pd.DataFrame:
-            # Each attempt of a task writes names of its own; the manifest lists those that count.
-            return _put_shard(filesystem, base, fs, f"{part:05d}-{uuid.uuid4().hex[:12]}", rows)
+    manifest = [("ecg_id", pa.int64()), ("fs", pa.int32()), ("row", pa.int32()), ("n_leads", pa.int32()),
+                ("n_samples", pa.int32()), ("file", pa.string())]
 
+    def __init__(self, options: dict[str, str]):
+        super().__init__(options)
+        self.rows = int(options["rows"])
+
+    def files_of(self, batches: Iterator[pd.DataFrame], put: Callable[[str, bytes], None]) -> Iterator[pd.DataFrame]:
+        waiting, number = {}, 0
         for pdf in batches:
             for fs, rows in pdf.groupby("fs"):
                 rows = pd.concat([waiting[fs], rows]) if fs in waiting else rows
-                while len(rows) >= rows_per_shard:
-                    yield put(int(fs), rows.iloc[:rows_per_shard])
-                    rows = rows.iloc[rows_per_shard:]
+                while len(rows) >= self.rows:
+                    yield _put_shard(put, int(fs), number, rows.iloc[:self.rows])
+                    rows, number = rows.iloc[self.rows:], number + 1
                 waiting[fs] = rows
         for fs, rows in waiting.items():
             if len(rows):
-                yield put(int(fs), rows)
-    return run
+                yield _put_shard(put, int(fs), number, rows)
+                number += 1
+
+
+class ShardSink(_Sink):
+    writer_class = ShardWriter
+
+    @classmethod
+    def name(cls) -> str:
+        return "tensor_shards"
 
 
 def export_tensor_shards(examples: DataFrame, out_root: str, rows_per_shard: int = 256
                          ) -> DataFrame:
     """Write (signal, target) examples as ``.npy`` shards, one folder per
-    sampling rate: ``shard-N-signals.npy`` (rows, leads, samples) float32 with
+    sampling rate in each task's folder: ``shard-N-signals.npy`` (rows, leads, samples) float32 with
     zero padding, ``shard-N-lengths.npy`` (rows, leads) with each lead's length
     (-1: no such lead), ``shard-N-targets.npy`` (rows, labels) int8 and
     ``shard-N-ids.npy``. Each task writes the rows that it reads, at most
     ``rows_per_shard`` to a shard, so no signal is shuffled. Returns the key
-    manifest (which file and row holds each record); store it before use, as
-    every evaluation writes new shards."""
+    manifest: which row of which ``file`` in ``folder`` holds each record."""
     cap_arrow_batches(examples.sparkSession)
-    return examples.select("ecg_id", "fs", "signal", "target").mapInPandas(
-        _shard_writer(out_root, rows_per_shard), MANIFEST_SHARDS)
+    return _save(examples.select("ecg_id", "fs", "signal", "target"), ShardSink, out_root, MANIFEST_SHARDS,
+                 rows=rows_per_shard)

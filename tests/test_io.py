@@ -23,7 +23,7 @@ def test_wfdb_round_trip(spark, odd_dir, fresh_dir):
              .filter("signal is not null").collect()}
     assert {m["ecg_id"] for m in manifest} == set(waves)
     for m in manifest:
-        header, phys = X.read_wfdb_record(f"{fresh_dir}/records", m["record"])
+        header, phys = X.read_wfdb_record(f"{fresh_dir}/records/{m['folder']}", m["record"])
         src = waves[m["ecg_id"]]
         assert header["fs"] == src["fs"]
         assert header["gains"] == [1000.0] * len(src["signal"])
@@ -56,16 +56,16 @@ def test_tensor_shards_round_trip(spark, odd_dir, fresh_dir):
                .collect()}
     assert {m["ecg_id"] for m in manifest} == set(waves) & records
     for m in manifest:
-        ids = np.load(f"{root}/{m['file']}-ids.npy", allow_pickle=False)
-        sig = np.load(f"{root}/{m['file']}-signals.npy", allow_pickle=False)
+        ids = np.load(f"{root}/{m['folder']}/{m['file']}-ids.npy", allow_pickle=False)
+        sig = np.load(f"{root}/{m['folder']}/{m['file']}-signals.npy", allow_pickle=False)
         assert ids[m["row"]] == m["ecg_id"]
         src = waves[m["ecg_id"]]
         for i, lead in enumerate(src):
             x = np.nan_to_num(np.asarray(lead, dtype=np.float32), nan=0.0, posinf=0.0,
                               neginf=0.0)
             assert np.array_equal(sig[m["row"], i, :x.size], x)
-    assert len(glob.glob(f"{root}/fs=*/shard-*-targets.npy")) == len(
-        {m["file"] for m in manifest})
+    assert len(glob.glob(f"{root}/*/*/fs=*/shard-*-targets.npy")) == len(
+        {(m["folder"], m["file"]) for m in manifest})
 
 
 def landing_files(spark, source_dir: str, landing: str, parts: int) -> list[str]:

@@ -95,7 +95,7 @@ def test_read_waveforms_formats(spark, fresh_dir):
 def test_export_then_read_back(spark, odd_dir, fresh_dir):
     waves = spark.read.parquet(f"{odd_dir}/waveforms.parquet")
     X.export_wfdb(waves, fresh_dir).collect()
-    got = {int(r["record"]): r for r in wfdb.read_waveforms(spark, fresh_dir).collect()}
+    got = {int(r["record"].rpartition("/")[2]): r for r in wfdb.read_waveforms(spark, fresh_dir).collect()}
     for r in waves.filter("signal is not null").collect():
         back = got[r["ecg_id"]]
         for i, lead in enumerate(r["signal"]):

@@ -15,6 +15,11 @@ TABLES = ("ecg_studies", "machine_reports", "admissions", "study_labels", "ptbxl
           "scp_statements", "header_files", "snomed_terms", "waveforms", "translation_log",
           "label_knowledge", "run_log", "record_files", "sph_records", "aha_codes", "cpsc_reference")
 
+
+def exported_records(spark, data_dir):
+    return exports.export_wfdb(spark, data_dir).drop("folder")  # a new one in every run
+
+
 CASES = [
     (cohort.ecgs_during_admission, cohort.ECGS_DURING_ADMISSION_SQL),
     (cohort.cohort_summary, cohort.COHORT_SUMMARY_SQL),
@@ -35,7 +40,7 @@ CASES = [
     (datasets.text_corpus, datasets.TEXT_CORPUS_SQL),
     (reports.clean_machine_report, reports.CLEAN_MACHINE_REPORT_SQL),
     (datasets.build_examples, datasets.BUILD_EXAMPLES_SQL),
-    (exports.export_wfdb, exports.EXPORT_WFDB_SQL),
+    (exported_records, exports.EXPORT_WFDB_SQL),
     (labels.parse_scp_codes, labels.PARSE_SCP_CODES_SQL),
     (signals.pool_tokens, signals.POOL_TOKENS_SQL),
     (signals.pool_max_mean, signals.POOL_MAX_MEAN_SQL),
