@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ecgframe.operators.arrays import each_element
+from ecgframe.operators.ranking import positions_in_groups
 
 STUDY_COLUMNS = ("study_id", "subject_id", "file_name", "ecg_time", "path", "cart_id",
                  "received_at")
@@ -76,6 +77,26 @@ def label_mortality(annotations: DataFrame, studies: DataFrame, admissions: Data
                                       F.countDistinct("subject_id").alias("n_subjects"), *share)
 
 
+def label_onsets(studies: DataFrame, annotations: DataFrame) -> DataFrame:
+    """When each patient first shows each label, and how many annotated studies came before.
+
+    Returns (subject_id, label, first_study_id, first_time, n_before, last_free_time, n_studies):
+    the first study that shows the label, the number of earlier studies, the time of the
+    last of them, and the number of studies that show it. Studies without an annotation don't count.
+    """
+    annotated = annotations.select("study_id").distinct()
+    rows = distinct_studies(studies, ("study_id", "subject_id", "ecg_time")).join(annotated, "study_id")
+    placed = positions_in_groups(rows, "subject_id", ["ecg_time", "study_id"])
+    earlier = placed.select("subject_id", (F.col("_pos") + 1).alias("_pos"), F.col("ecg_time").alias("last_free_time"))
+    placed = placed.join(earlier, ["subject_id", "_pos"], "left")
+    labels = each_element(annotations, "labels", "label", ("study_id",)).filter("label is not null").distinct()
+    first = F.struct(F.col("_pos").alias("n_before"), "study_id", "ecg_time", "last_free_time")
+    return placed.join(labels, "study_id").groupBy("subject_id", "label").agg(
+        F.min(first).alias("first"), F.count("*").alias("n_studies")).select(
+        "subject_id", "label", F.col("first.study_id").alias("first_study_id"), F.col("first.ecg_time").alias("first_time"),
+        "first.n_before", "first.last_free_time", "n_studies")
+
+
 def cohort_summary(matches: DataFrame) -> DataFrame:
     """Age and sex of matched rows, each (study, stay) row weighted once."""
     n = F.count(F.lit(1))

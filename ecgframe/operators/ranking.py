@@ -171,3 +171,22 @@ def last_k_positions(df: DataFrame, order_col: str, k: int, pos_col: str = "_fro
     staged = df.withColumn("_descending", -F.col(order_col))
     ranked = exact_rank(staged, ["_descending"], pos_col, max_single_task=0)
     return ranked.filter(F.col(pos_col) < k).drop("_descending")
+
+
+def positions_in_groups(df: DataFrame, group: str, order: list[str], pos_col: str = "_pos") -> DataFrame:
+    """Add each row's 0-based place in its group, in the ascending order of ``order`` (which with
+    ``group`` must identify rows).
+
+    Rows are sorted over range partitions, so a very large group spans many tasks; a
+    table with one row per group and partition says how many rows of the group come before."""
+    from ecgframe.session import shared_dir
+
+    shared_dir(df.sparkSession)
+    staged = (df.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+              .withColumn("_id", F.monotonically_increasing_id()).checkpoint(eager=True))
+    part = F.shiftright("_id", 33).alias("_part")
+    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    runs = staged.groupBy(group, part).agg(F.min("_id").alias("_first"), F.count("*").alias("_n")).select(
+        group, "_part", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_shift"))
+    return staged.withColumn("_part", part).join(runs, [group, "_part"]).select(
+        *df.columns, (F.col("_id") + F.col("_shift")).alias(pos_col))

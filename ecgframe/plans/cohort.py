@@ -82,3 +82,24 @@ SELECT label, count(*) AS n_stays, count(DISTINCT subject_id) AS n_subjects,
        avg(CASE WHEN one_year_mortality = 1 THEN 1.0 ELSE 0.0 END) AS one_year_mortality
 FROM s GROUP BY label
 """
+
+
+def label_onsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first study of each patient that shows each label, and the studies before it: new
+    onsets are the labels with earlier studies that were free of them."""
+    t = Tables(spark, data_dir)
+    return C.label_onsets(t.ecg_studies, t.study_labels)
+
+
+LABEL_ONSETS_SQL = """
+WITH s AS (SELECT DISTINCT study_id, subject_id, ecg_time FROM ecg_studies
+           WHERE study_id IN (SELECT study_id FROM study_labels)),
+p AS (SELECT *, row_number() OVER w - 1 AS n_before, lag(ecg_time) OVER w AS last_free_time
+      FROM s WINDOW w AS (PARTITION BY subject_id ORDER BY ecg_time, study_id)),
+l AS (SELECT DISTINCT study_id, label FROM (SELECT study_id, unnest(labels) AS label FROM study_labels)
+      WHERE label IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY subject_id, label ORDER BY n_before) AS place,
+             count(*) OVER (PARTITION BY subject_id, label) AS n_studies FROM p JOIN l USING (study_id))
+SELECT subject_id, label, study_id AS first_study_id, ecg_time AS first_time, n_before, last_free_time, n_studies
+FROM r WHERE place = 1
+"""

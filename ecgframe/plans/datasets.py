@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ecgframe.functions import codes as K
 from ecgframe.functions import text as tx
-from ecgframe.functions.signal import sanitize
+from ecgframe.functions.signal import is_finite, sanitize
 from ecgframe.operators import labels as L
 from ecgframe.operators.arrays import each_element
 from ecgframe.operators import splits as S
@@ -338,23 +338,27 @@ def build_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ corpus
 
-def text_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None
-                ) -> DataFrame:
-    """Signal/text pairs of three corpora with evaluation pairs, tagged by
-    corpus and split, written partitioned by both."""
-    t = Tables(spark, data_dir)
+def build_text_corpus(t: Tables) -> DataFrame:
+    """(dataset, record, split, text, ecg_id) of three corpora; ecg_id is null outside of PTB-XL."""
+    none = F.lit(None).cast("bigint").alias("ecg_id")
     mimic = build_mimic_text_pairs(t.ecg_studies, t.machine_reports).select(
-        F.lit("mimic").alias("dataset"), F.col("path").alias("record"), "split", "text")
+        F.lit("mimic").alias("dataset"), F.col("path").alias("record"), "split", "text", none)
     ptb = (translated_text(t.ptbxl_records, t.translation_log, ("filename_hr", "strat_fold"))
            .select(F.lit("ptbxl").alias("dataset"), F.col("filename_hr").alias("record"),
                    F.when(F.col("strat_fold") == 10, "test").otherwise("train").alias("split"),
-                   tx.clean_translated_report("text").alias("text")))
-    headers = H.read_header_files(spark, table_path(data_dir, "header_files"))
-    chapman = (build_chapman_catalog(headers, t.snomed_terms).filter(F.col("report") != "")
+                   tx.clean_translated_report("text").alias("text"), "ecg_id"))
+    chapman = (build_chapman_catalog(t.header_files, t.snomed_terms).filter(F.col("report") != "")
                .select(F.lit("chapman").alias("dataset"), "record",
                        F.when(F.col("strat_fold") == 9, "test").otherwise("train")
-                       .alias("split"), F.col("report").alias("text")))
-    corpus = mimic.unionByName(ptb).unionByName(chapman)
+                       .alias("split"), F.col("report").alias("text"), none))
+    return mimic.unionByName(ptb).unionByName(chapman)
+
+
+def text_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None
+                ) -> DataFrame:
+    """Signal/text pairs of three corpora with evaluation pairs, tagged by
+    corpus and split, written partitioned by both."""
+    corpus = build_text_corpus(Tables(spark, data_dir)).drop("ecg_id")
     target = out_dir or output_dir(spark, "text_corpus")
     return written(corpus, f"{target}/corpus", ("dataset", "split")).select(
         "dataset", "record", "split", "text")
@@ -362,16 +366,20 @@ def text_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 # ------------------------------------------------------------------ runs
 
-RUN_LINE_SCHEMA = "epoch double, val_auc double, test_auc double"
+RUN_LINE_SCHEMA = "epoch: double, val_auc: double"
 
 
 def best_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Epochs of each run whose validation AUC beats every earlier epoch."""
+    """Epochs of each run whose validation AUC is above 0 and above that of every earlier epoch.
+
+    Lines that aren't a single JSON object with a finite epoch and AUC are skipped."""
     log = Tables(spark, data_dir).run_log
-    parsed = log.select("run_id", "line_no", F.from_json(
-        F.when(F.trim("line").startswith("{"), F.col("line")), RUN_LINE_SCHEMA).alias("j"))
-    epochs = (parsed.filter(F.col("j.epoch").isNotNull() & F.col("j.val_auc").isNotNull()
-                            & ~F.isnan("j.epoch") & ~F.isnan("j.val_auc"))
+    # As the only item of a list, an object can't be followed by other text.
+    items = F.from_json(F.when(F.trim("line").startswith("{"), F.concat(F.lit("["), "line", F.lit("]"))),
+                        f"array<struct<{RUN_LINE_SCHEMA}>>")
+    parsed = log.select("run_id", "line_no", items.alias("_items")).filter(F.size("_items") == 1).select(
+        "run_id", "line_no", F.col("_items")[0].alias("j"))
+    epochs = (parsed.filter(is_finite(F.col("j.epoch")) & is_finite(F.col("j.val_auc")))
               .groupBy("run_id", F.col("j.epoch").cast("int").alias("epoch"))
               .agg(F.max_by("j.val_auc", "line_no").alias("val_auc")))
     # A run holds tens to hundreds of epochs, so one run per window partition is bounded.

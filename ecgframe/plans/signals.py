@@ -17,7 +17,7 @@ from ecgframe.plans.datasets import written
 from ecgframe.plans.splits import TRAIN_FOLDS_MAX
 from ecgframe.session import output_dir
 from ecgframe.sources.tables import Tables
-from ecgframe.sources.wfdb import decode_record_files
+from ecgframe.sources.wfdb import check_records, decode_record_files
 
 
 def _waveforms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,3 +249,9 @@ def read_waveforms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the record files, decoded into leads in physical units, with the
     reason for those that cannot be read whole."""
     return decode_record_files(Tables(spark, data_dir).record_files)
+
+
+def verify_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the sample files of every record are present, whole and unaltered, by the sizes and
+    checksums in its header. Archives hold formats 16 and 32; others count as faults."""
+    return check_records(Tables(spark, data_dir).record_files, ("16", "32"))

@@ -71,6 +71,7 @@ CASES = [
     (labels.cjk_descriptions, labels.CJK_DESCRIPTIONS_SQL),
     (labels.pending_label_descriptions, labels.PENDING_LABEL_DESCRIPTIONS_SQL),
     (cohort.label_mortality, cohort.LABEL_MORTALITY_SQL),
+    (cohort.label_onsets, cohort.LABEL_ONSETS_SQL),
     (splits.split_patient_leaks, splits.SPLIT_PATIENT_LEAKS_SQL),
     (training.diagnostic_eval_sets, training.DIAGNOSTIC_EVAL_SETS_SQL),
     (training.feature_report_texts, training.FEATURE_REPORT_TEXTS_SQL),

@@ -6,10 +6,12 @@ from collections import Counter
 
 import numpy as np
 
+from ecgframe.operators import beats as B
 from ecgframe.operators import cohort, signals
 from ecgframe.plans import datasets, training
+from ecgframe.plans import signals as plans
 from ecgframe.sources.tables import Tables
-from ecgframe.sources.wfdb import decode_record_files
+from ecgframe.sources.wfdb import attach_signals, decode_record_files
 
 
 def zscored(lead) -> np.ndarray:
@@ -77,6 +79,139 @@ def test_mimic_training_set(spark, odd_dir, fresh_dir):
         assert r["text"].startswith(r["report"].rstrip(".") + ". RR: ")
 
 
+def brute_status(text: str, files: dict[str, bytes], folder: str) -> tuple:
+    """Faults of one record, from the header's own words."""
+    lines = [x.split() for x in text.splitlines() if x and not x.startswith("#")]
+    n_leads, n_samples = int(lines[0][1]), int(lines[0][3])
+    leads = lines[1:1 + n_leads]
+    missing = [f for f in dict.fromkeys(x[0] for x in leads) if folder + f not in files]
+    if missing:
+        return "missing file", missing, []
+    bad = []
+    for name in dict.fromkeys(x[0] for x in leads):
+        own = [x for x in leads if x[0] == name]
+        fmt, _, offset = own[0][1].partition("+")
+        size = n_samples * len(own) * int(fmt) // 8
+        content = files[folder + name][int(offset or 0):][:size]
+        if len(content) < size:
+            return "truncated", [], []
+        data = np.frombuffer(content, f"<i{int(fmt) // 8}")
+        bad += [x[-1] for i, x in enumerate(own) if (int(data[i::len(own)].astype(np.int64).sum()) - int(x[6])) % 65536]
+    return ("checksum" if bad else "ok"), [], bad
+
+
+def test_verify_record_files(spark, odd_dir, fresh_dir):
+    rows = [(r["path"], bytes(r["content"])) for r in Tables(spark, odd_dir).record_files.collect()]
+    # Made up: one altered sample and one surplus byte in two files that are right.
+    good = [i for i, (p, c) in enumerate(rows) if p.endswith(".dat") and len(c) > 20_000]
+    rows[good[0]] = (rows[good[0]][0], bytes([rows[good[0]][1][0] ^ 1]) + rows[good[0]][1][1:])
+    rows[good[1]] = (rows[good[1]][0], rows[good[1]][1] + b"x")
+    spark.createDataFrame([(p, bytearray(c)) for p, c in rows], "path string, content binary").write.parquet(
+        f"{fresh_dir}/record_files.parquet")
+    files = dict(rows)
+    found = {r["record"]: (r["status"], r["missing_files"], r["bad_leads"])
+             for r in plans.verify_record_files(spark, fresh_dir).collect()}
+    assert found == {p[:-4]: brute_status(c.decode(), files, p.rpartition("/")[0] + "/") for p, c in rows if p.endswith(".hea")}
+    assert {"ok", "checksum"} <= {s for s, _, _ in found.values()}
+
+
+def test_mortality_training_set(spark, odd_dir, fresh_dir):
+    rows = training.mortality_training_set(spark, odd_dir, out_dir=fresh_dir).collect()
+    t = Tables(spark, odd_dir)
+    decoded = {r["record"]: r for r in decode_record_files(t.record_files).filter("status = 'ok'").collect()}
+    paths = {r["study_id"]: r["path"] for r in t.ecg_studies.collect()}
+    stays = {r["hadm_id"]: r for r in t.admissions.collect()}
+    pairs = cohort.ecgs_during_admission(t.ecg_studies, t.admissions).collect()
+    assert rows and sorted((r["study_id"], r["hadm_id"]) for r in rows) == sorted(
+        (r["study_id"], r["hadm_id"]) for r in pairs if paths[r["study_id"]] in decoded)
+    for r in rows:
+        stay = stays[r["hadm_id"]]
+        assert all(r[c] == stay[c] for c in ("subject_id", "age", "gender", "hospital_mortality", "one_year_mortality"))
+        assert sorted(r["lead_names"]) == sorted(decoded[paths[r["study_id"]]]["lead_names"])
+    splits = {r["subject_id"]: r["split"] for r in spark.read.parquet(f"{fresh_dir}/patient_splits").collect()}
+    assert splits == {r["subject_id"]: r["split"] for r in rows}
+    assert Counter(splits.values())["train"] == int(len(splits) * 0.9)
+
+
+def zeroed(signal) -> list[list[float]]:
+    return [[x if np.isfinite(x) else 0.0 for x in lead] for lead in signal]
+
+
+def test_shaoxing_training_set(spark, odd_dir, fresh_dir):
+    rows = training.shaoxing_training_set(spark, odd_dir, min_records=1, out_dir=fresh_dir).collect()
+    decoded = {r["record"]: r for r in decode_record_files(Tables(spark, odd_dir).record_files).collect() if r["status"] == "ok"}
+    labelled = {r["record"]: r for r in datasets.shaoxing_labelled(spark, odd_dir, 1).collect()}
+    assert rows and {r["record"] for r in rows} == labelled.keys() & decoded.keys()
+    for r in rows:
+        assert all(r[c] == labelled[r["record"]][c] for c in ("codes", "names", "report", "split"))
+        assert r["text"].startswith(r["report"] + ". RR: ") and r["signal"] == zeroed(decoded[r["record"]]["signal"])
+    dropped = {r["record"] for r in spark.read.parquet(f"{fresh_dir}/dropped").collect()}
+    assert dropped == labelled.keys() - decoded.keys()
+
+
+def test_pretraining_set(spark, odd_dir, fresh_dir):
+    rows = training.pretraining_set(spark, odd_dir, out_dir=fresh_dir).collect()
+    t = Tables(spark, odd_dir)
+    signals = {r["record"]: r for r in decode_record_files(t.record_files).collect() if r["status"] == "ok"}
+    names = {r["ecg_id"]: r["filename_hr"] for r in t.ptbxl_records.collect()}
+    signals |= {names[r["ecg_id"]]: r for r in t.waveforms.collect() if r["signal"] is not None and r["ecg_id"] in names}
+    texts = [tuple(r) for r in datasets.text_corpus(spark, odd_dir).collect()]
+    sph = training.sph_text_pairs(spark, odd_dir).collect()
+    texts += [("sph", r["record"], r["split"], r["statements"]) for r in sph]
+    assert Counter((r["dataset"], r["record"], r["split"], r["report"]) for r in rows) == Counter(
+        x for x in texts if x[1] in signals)
+    assert len({r["dataset"] for r in rows}) == 4
+    given = {r["record"]: r["text"] for r in sph}
+    for r in rows:
+        assert r["signal"] == zeroed(signals[r["record"]]["signal"]) and r["fs"] == signals[r["record"]]["fs"]
+        assert r["text"] == given[r["record"]] if r["dataset"] == "sph" else r["text"].startswith(r["report"] + " RR: ")
+    assert spark.read.parquet(f"{fresh_dir}/dropped").count() == len(texts) - len(rows)
+
+
+def test_sample_files_move_once(spark, odd_dir):
+    """Without broadcasts of the tables, sample files of single-file records are shuffled once, and
+    files that no wanted header names are left out before."""
+    files = Tables(spark, odd_dir).record_files
+    wanted = files.filter("path like '%A0000020.hea'").selectExpr("left(path, length(path) - 4) AS record")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = attach_signals(wanted, files)
+        assert [r["status"] for r in found.collect()] == ["ok"]
+        plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    moved = [i for i, line in enumerate(plan.splitlines()) if "Exchange hashpartitioning(name" in line and "Reused" not in line]
+    below = [line for i in moved for line in plan.splitlines()[i + 1:i + 4] if "getbit" in line]
+    assert len(below) == 1, plan
+
+
+def test_best_epochs_take_whole_json_lines(spark, fresh_dir):
+    # Made-up log lines.
+    lines = ['{"epoch":0,"val_auc":0}', '{"epoch":1,"val_auc":0.6} junk', '{"epoch":2,"val_auc":0.5}',
+             '{"epoch":3,"val_auc":NaN}', '{"epoch":4,"val_auc":Infinity}', '{"epoch":5,"val_auc":0.5}',
+             '{"epoch":6,"val_auc":0.9},{"epoch":7,"val_auc":0.95}', ' {"epoch":8,"val_auc":0.7,"x":[1]} ', '[1]', 'best']
+    rows = [("r", i, line) for i, line in enumerate(lines)] + [("s", 0, '{"epoch":0,"val_auc":0.1}')]
+    spark.createDataFrame(rows, "run_id string, line_no int, line string").write.parquet(f"{fresh_dir}/run_log.parquet")
+    found = sorted(map(tuple, datasets.best_epochs(spark, fresh_dir).collect()))
+    assert found == [("r", 2, 0.5), ("r", 8, 0.7), ("s", 0, 0.1)]
+
+
+def test_missing_waves_read_na(spark):
+    # Made up: a flat recording, one lead too few, and an unreadable one.
+    rows = spark.createDataFrame([(1, 100, [[0.0] * 1000] * 2), (2, 100, [[0.0]]), (3, None, None)],
+                                 "ecg_id long, fs int, signal array<array<float>>")
+    found = rows.select(B.measured_wave_text("signal", "fs")).collect()
+    assert {r[0] for r in found} == {" RR: NA PR: NA QRS: NA QT/QTc: NA/NA P/R/T Wave: NA/NA/NA"}
+
+
+def test_measured_waves_equal_the_beat_summary(spark, small_dir):
+    waves = Tables(spark, small_dir).waveforms
+    summary = {r["ecg_id"]: r["wave_text"] for r in B.summarize_beats(B.record_beats(waves)).collect()}
+    found = waves.filter("signal is not null").select("ecg_id", B.measured_wave_text("signal", "fs").alias("text")).collect()
+    assert len(found) == len(summary) > 0
+    assert all(r["text"].replace("NA", "0") == summary[r["ecg_id"]] for r in found)
+
+
 def test_stays_of_any_length_are_matched(spark):
     # Made-up stays: a few hours, two months, and one with a placeholder discharge date.
     stays = spark.sql("""SELECT * FROM VALUES
