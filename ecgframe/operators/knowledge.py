@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from ecgframe.functions import text as tx
 from ecgframe.operators.labels import MARKERS
-from ecgframe.operators.translation import _call_client
+from ecgframe.operators.calls import FAILED, CallPlan, store_answers
+from ecgframe.operators.translation import call_client
 from ecgframe.session import path_exists
 
-STORE_SCHEMA = "dataset string, label string, description string, status string"
+STORE_SCHEMA = "dataset string, label string, target string"
 
 
 def pending_label_descriptions(knowledge: DataFrame, kind: str = "explain") -> DataFrame:
@@ -32,39 +33,35 @@ def cjk_descriptions(knowledge: DataFrame) -> DataFrame:
 
 def describe_labels(knowledge: DataFrame, client_factory: Callable[[], object],
                     out_path: str | None = None, kind: str = "explain",
-                    concurrency: int | None = None) -> DataFrame:
+                    plan: CallPlan = CallPlan()) -> DataFrame:
     """Generate one description per label lacking one (or written in Chinese).
 
     Returns one row (dataset, label, description, status) for each label; with
-    ``out_path`` every attempt is appended there as the description store, and the
+    ``out_path`` every answer is appended there as it comes, and the
     result also covers earlier runs, a successful attempt before a failed one. A failed
-    call is stored with status 'error' and an empty description, and is asked
+    call gives status 'error' and an empty description, and is asked
     again next time.
     """
+    spark = knowledge.sparkSession
     todo = pending_label_descriptions(knowledge, kind).unionByName(
         cjk_descriptions(knowledge).join(knowledge, ["dataset", "label", "description"])
         .filter(~F.col("label").isin(*MARKERS))
         .select("dataset", "label", tx.build_prompt(F.col("name"), kind).alias("prompt")))
-    if out_path is not None and path_exists(knowledge.sparkSession, out_path):
-        done = (knowledge.sparkSession.read.schema(STORE_SCHEMA).parquet(out_path)
-                .filter(F.col("status") == "ok"))
-        todo = todo.join(done.select("dataset", "label"), ["dataset", "label"], "left_anti")
-    if concurrency:
-        todo = todo.repartition(int(concurrency))
-    answered = todo.mapInPandas(_call_client(client_factory, "prompt"),
-                                "dataset string, label string, target string")
-    out = answered.select(
-        "dataset", "label",
-        F.when(F.col("target") == "error", F.lit("")).otherwise(
-            F.trim(tx.flatten_response("target"))).alias("description"),
-        F.when(F.col("target") == "error", "error").otherwise("ok").alias("status"))
-    if out_path is not None:
-        out.write.mode("append").parquet(out_path)
-        attempts = knowledge.sparkSession.read.schema(STORE_SCHEMA).parquet(out_path)
-        best = F.max(F.struct((F.col("status") == "ok").alias("good"), "description", "status")).alias("best")
-        return attempts.groupBy("dataset", "label").agg(best).select(
-            "dataset", "label", "best.description", "best.status")
-    return out
+    if out_path is None:
+        todo = todo.repartition(plan.tasks) if plan.tasks else todo
+        answers = todo.mapInPandas(call_client(client_factory, "prompt", plan), STORE_SCHEMA)
+    else:
+        if path_exists(spark, out_path):
+            done = spark.read.schema(STORE_SCHEMA).parquet(out_path).filter(F.col("target") != FAILED)
+            todo = todo.join(done.select("dataset", "label"), ["dataset", "label"], "left_anti")
+        store_answers(todo, out_path, client_factory, STORE_SCHEMA, plan)
+        answers = spark.read.schema(STORE_SCHEMA).parquet(out_path)
+    failed = F.col("target") == FAILED
+    described = answers.select(
+        "dataset", "label", F.when(failed, F.lit("")).otherwise(F.trim(tx.flatten_response("target"))).alias("description"),
+        F.when(failed, "error").otherwise("ok").alias("status"))
+    best = F.max(F.struct((F.col("status") == "ok").alias("good"), "description", "status")).alias("best")
+    return described.groupBy("dataset", "label").agg(best).select("dataset", "label", "best.description", "best.status")
 
 
 def pair_descriptions(vocab: DataFrame, lines: DataFrame) -> DataFrame:
