@@ -10,14 +10,19 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 200_000
 
 
-def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Return ``df`` with a broadcast hint when it has at most ``max_rows`` rows.
+#: Rows that are broadcast may hold this many bytes of text in all.
+MAX_BROADCAST_BYTES = 32 << 20
 
-    Counting a dictionary table is cheap; the check keeps a dictionary that
-    unexpectedly grows from being shipped to every executor.
+
+def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Return ``df`` with a broadcast hint when it has at most ``max_rows`` rows and ``max_bytes`` of text.
+
+    Measuring a dictionary table is cheap; the check keeps one that
+    unexpectedly grows, in rows or in their width, from being shipped to every executor.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    n, size = df.limit(max_rows + 1).select(F.octet_length(F.to_json(F.struct(*df.columns))).alias("size")).agg(
+        F.count("*"), F.sum("size")).first()
+    return F.broadcast(df) if n <= max_rows and (size or 0) <= max_bytes else df
 
 
 FILTER_BITS = 24

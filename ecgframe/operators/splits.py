@@ -9,10 +9,13 @@ into one task.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ecgframe.operators.ranking import hash_rank, last_k_positions, three_way_split
+from ecgframe.operators.ranking import exact_rank, hash_rank, last_k_positions, three_way_split
 from ecgframe.session import scratch_path
 
 
@@ -106,11 +109,16 @@ def assign_batches(records: DataFrame, epoch: int, batch_size: int, shards: int,
     """Per-epoch seeded order p; shard = p mod shards; batch = (p div shards) div
     batch_size; with ``drop_last`` each shard's last partial batch is left out."""
     ranked = hash_rank(records.select(key), epoch_seed(seed, epoch), [key])
-    p, n = F.col("_rank"), F.col("_n")
+    return _in_batches(ranked, F.lit(int(epoch)), F.col("_rank"), F.col("_n"), batch_size, shards, key, drop_last)
+
+
+def _in_batches(rows: DataFrame, epoch: Column, p: Column, n: Column, batch_size: int, shards: int, key: str,
+                drop_last: bool) -> DataFrame:
+    """(key, epoch, shard, batch) of rows that stand at place ``p`` of ``n``."""
     shard = F.pmod(p, F.lit(shards))
     q = F.floor(p / shards)
     shard_size = F.floor((n - shard + (shards - 1)) / shards)
-    out = ranked.select(key, F.lit(int(epoch)).alias("epoch"), shard.cast("int").alias("shard"),
+    out = rows.select(key, epoch.alias("epoch"), shard.cast("int").alias("shard"),
                         F.floor(q / batch_size).cast("int").alias("batch"),
                         q.alias("_q"), shard_size.alias("_size"))
     if drop_last:
@@ -118,6 +126,42 @@ def assign_batches(records: DataFrame, epoch: int, batch_size: int, shards: int,
     return out.drop("_q", "_size")
 
 
+#: Steps of a permutation; each one exchanges about half of all places in pairs.
+PERMUTATION_STEPS = 48
+
+
+def permuted(place: Column, n: int, seed: int) -> Column:
+    """Another place from 0 to n - 1 for each such place: a permutation picked by the seed.
+
+    A step pairs every place x with k - x (mod n) and lets a hash of the pair decide whether the two change
+    places (the swap-or-not shuffle of Hoang, Morris and Rogaway), so no row needs to know of any other."""
+    keys = [int(hashlib.md5(f"{seed}:{step}".encode()).hexdigest(), 16) % max(n, 1) for step in range(PERMUTATION_STEPS)]
+    steps = F.array(*[F.struct(F.lit(k).cast("bigint").alias("k"), F.lit(i).alias("i")) for i, k in enumerate(keys)])
+
+    def step(x: Column, s: Column) -> Column:
+        partner = F.pmod(s["k"] - x, F.lit(max(n, 1)))
+        return F.when(F.xxhash64(F.greatest(x, partner), s["k"], s["i"]) % 2 == 0, partner).otherwise(x)
+
+    return F.aggregate(steps, place.cast("bigint"), step)
+
+
+def index_records(records: DataFrame, path: str, key: str = "ecg_id") -> DataFrame:
+    """Number the records from 0 (``place``) and store them at ``path``, for ``epoch_batches``."""
+    exact_rank(records.select(key), [key], "place").write.mode("errorifexists").parquet(path)
+    return records.sparkSession.read.parquet(path)
+
+
+def epoch_batches(indexed: DataFrame, n: int, epochs: Iterable[int], batch_size: int, shards: int, seed: int = 0,
+                  key: str = "ecg_id", drop_last: bool = True) -> DataFrame:
+    """The batches of ``assign_batches`` for some epochs, out of ``n`` indexed records.
+
+    An epoch's order is a permutation of the stored places, so it takes no shuffle and no sort."""
+    orders = F.array(*[F.struct(F.lit(int(e)).alias("epoch"), permuted(F.col("place"), n, epoch_seed(seed, e)).alias("p"))
+                       for e in epochs])
+    rows = indexed.select(key, F.explode(orders).alias("o"))
+    return _in_batches(rows, F.col("o.epoch"), F.col("o.p"), F.lit(n), batch_size, shards, key, drop_last)
+
+
 def count_batches(split_rows: DataFrame, batch_size: int, split_col: str = "split",
                   drop_last_splits: tuple[str, ...] = ("train",)) -> DataFrame:
     """Examples and batches per split; listed splits drop the last partial batch."""
@@ -168,5 +212,6 @@ def union_corpora(*frames: DataFrame) -> DataFrame:
 
 __all__ = ["split_by_fold", "flag_repeat_patients", "split_repeats_to_test",
            "split_by_patient", "patient_split_manifest", "patient_leaks", "downsample", "assign_batches",
+           "permuted", "index_records", "epoch_batches",
            "count_batches", "tail_holdout", "three_way_split", "complement",
            "union_corpora"]

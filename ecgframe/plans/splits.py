@@ -141,6 +141,14 @@ FROM q WHERE q < (size // {batch_size}) * {batch_size}
 ASSIGN_BATCHES_SQL = assign_batches_sql()
 
 
+def epoch_orders(spark: SparkSession, data_dir: str, epochs: int = 3, batch_size: int = 32, shards: int = 2,
+                 seed: int = 42, out_dir: str | None = None) -> DataFrame:
+    """Shard and batch numbers of the training records for several epochs, all from one stored index."""
+    target = out_dir or output_dir(spark, "epoch_orders")
+    indexed = S.index_records(_training_records(spark, data_dir), f"{target}/index")
+    return S.epoch_batches(indexed, indexed.count(), range(epochs), batch_size, shards, seed)
+
+
 def count_batches(spark: SparkSession, data_dir: str, batch_size: int = 32) -> DataFrame:
     """Examples and batches per split; training drops its last partial batch."""
     records = Tables(spark, data_dir).ptbxl_records

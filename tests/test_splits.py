@@ -4,7 +4,9 @@ memberships, and results that do not depend on how the input is partitioned."""
 from __future__ import annotations
 
 import math
+from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -168,3 +170,48 @@ def test_last_k_positions_both_paths(spark):
     small = as_dict(R.last_k_positions(df, "k", 10, "pos"), "k", "pos")
     large = as_dict(R.last_k_positions(df, "k", 10, "pos", max_single_task=0), "k", "pos")
     assert small == large == {100 - j: j for j in range(10)}
+
+
+@pytest.mark.parametrize("n", [1, 2, 3, 7, 64, 1000, 4099])
+def test_epoch_orders_are_full_permutations(spark, n):
+    orders = spark.range(n).select("id", *[S.permuted(F.col("id"), n, seed).alias(f"o{seed}") for seed in range(3)])
+    rows = orders.orderBy("id").collect()
+    for k in (1, 2, 3):
+        assert sorted(r[k] for r in rows) == list(range(n))
+    if n >= 1000:
+        for a, b in ((0, 1), (0, 2), (1, 2)):  # unrelated orders
+            assert sum(r[a] == r[b] for r in rows) < 12
+            assert abs(np.corrcoef([r[a] for r in rows], [r[b] for r in rows])[0, 1]) < 0.12
+            assert abs(np.corrcoef([r[a] for r in rows[1:]], [r[b] for r in rows[:-1]])[0, 1]) < 0.12
+
+
+def test_further_epochs_are_projections_of_the_index(spark, fresh_dir):
+    records = spark.range(100, 203).withColumnRenamed("id", "ecg_id")
+    indexed = S.index_records(records, f"{fresh_dir}/index")
+    out = S.epoch_batches(indexed, 103, range(2), 8, 3, seed=5)
+    assert "Exchange" not in out._jdf.queryExecution().executedPlan().toString()
+    rows = out.collect()
+    for epoch in range(2):
+        own = [r for r in rows if r["epoch"] == epoch]
+        assert len({r["ecg_id"] for r in own}) == len(own) == 8 * sum(size // 8 for size in (35, 34, 34))
+        assert set(Counter((r["shard"], r["batch"]) for r in own).values()) == {8}
+    first, second = ({(r["ecg_id"], r["shard"], r["batch"]) for r in rows if r["epoch"] == e} for e in range(2))
+    assert len(first & second) < 30
+    whole = S.epoch_batches(indexed, 103, [0], 8, 3, seed=5, drop_last=False)
+    assert sorted(r["ecg_id"] for r in whole.collect()) == list(range(100, 203))
+
+
+def test_complement_keeps_rows_without_a_key_and_repeats(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d"), (3, "e")], "k int, v string")
+    subset = spark.createDataFrame([(2,), (2,), (None,), (9,)], "k int")
+    assert sorted(r["v"] for r in S.complement(rows, subset, "k").collect()) == ["a", "b", "d", "e"]
+    assert S.complement(rows, subset.limit(0), "k").count() == 5
+
+
+def test_wide_rows_are_not_broadcast(spark):
+    from ecgframe.operators.lookup import small_side
+    rows = spark.range(50).selectExpr("id", "repeat('x', 1000) AS text")
+    hinted = lambda df: "ResolvedHint" in df._jdf.queryExecution().analyzed().toString()
+    assert hinted(small_side(rows)) and hinted(small_side(rows, 50, 60_000))
+    assert not hinted(small_side(rows, 49)) and not hinted(small_side(rows, 50, 40_000))
+    assert hinted(small_side(rows.limit(0)))
