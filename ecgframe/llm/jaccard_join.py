@@ -26,6 +26,8 @@ from ecgframe.llm.words import find_words, mix, per_slice, slices, windows
 SHINGLE_WORDS = 5
 #: Signatures that one task of the grouping step holds at once (16 bytes each).
 BUCKET_SIGNATURES = 1_000_000
+#: Partitions of the shingles that are tried for sets whose shingles crowd into few parts.
+PARTITIONS = 8
 #: Sets that one comparison holds on either side.
 BLOCK_SETS = 1024
 
@@ -65,47 +67,57 @@ def _parts_needed(size: np.ndarray) -> np.ndarray:
     return np.where(size < 5, 1, -(-size // 3) + 3)
 
 
+def _largest_partner(size: np.ndarray, counts: np.ndarray, level: np.ndarray) -> np.ndarray:
+    """The largest set that a set of this size is compared with at a level of parts."""
+    served = np.where(counts < _parts_needed(np.array(5)), 4, 3 * (counts - 3))
+    return np.minimum(size * 5 // 4, served[np.minimum(level, len(counts) - 1)])
+
+
 def signatures(value: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Partition signatures of each set, and the set that each belongs to.
 
     Only parts with two shingles or more give a signature, as a single shingle is often
     part of a passage that many documents share. That is safe while a set has more
     such parts than a partner can differ in. A set for which this fails also
-    emits its single shingles; if even these are too few, it emits one more signature
-    that all such sets of its band share.
+    emits its single shingles. If even these are too few, because its shingles crowd into few
+    parts, another partition is tried: a similar set either has parts enough in the first one or
+    goes on to the next as well. Sets that ``PARTITIONS`` of them leave over share one signature.
     """
     size = np.diff(at)
     if not len(value):
         return np.empty(0, np.uint64), np.empty(0, np.int64)
-    owner = np.repeat(np.arange(len(size)), size)
-    spread, code = mix(value ^ np.uint64(0x5DEECE66D)) >> np.uint64(32), mix(value)
-    largest = size * 5 // 4
-    differ = (size + largest) // 9
-    counts = _part_counts(int(_parts_needed(largest).max()))
+    owner, code = np.repeat(np.arange(len(size)), size), mix(value)
+    counts = _part_counts(int(_parts_needed(size * 5 // 4).max()))
     low = np.searchsorted(counts, _parts_needed(size))
-    high = np.searchsorted(counts, _parts_needed(largest))
+    high = np.searchsorted(counts, _parts_needed(size * 5 // 4))
     out, sets = [], []
     for up in range(int((high - low).max()) + 1):
         level = low + up
-        used = (level <= high) & (size > 0)
-        parts = np.where(used, counts[np.minimum(level, len(counts) - 1)], 0)
-        offset = np.concatenate([[0], np.cumsum(parts)])
-        mine = used[owner]
-        whose = owner[mine]
-        part = (spread[mine] * parts[whose].astype(np.uint64)) >> np.uint64(32)
-        part = offset[whose] + part.astype(np.int64)
-        total, n = np.zeros(offset[-1], np.uint64), np.bincount(part, minlength=offset[-1])
-        np.add.at(total, part, code[mine])
-        of = np.repeat(np.arange(len(size)), parts)
-        several = np.bincount(of[n > 1], minlength=len(size)) > differ
-        any_held = np.bincount(of[n > 0], minlength=len(size)) > differ
-        full = np.flatnonzero(n > several[of])
-        of = of[full]
-        out.append(mix(total[full] + mix(level[of] * (1 << 32) + (full - offset[of]))))
-        sets.append(of)
-        sparse = np.flatnonzero(used & ~any_held)
-        out.append(mix(mix(level[sparse] + (1 << 62))))
-        sets.append(sparse)
+        differ = (size + _largest_partner(size, counts, level)) // 9
+        left = (level <= high) & (size > 0)
+        for partition in range(PARTITIONS):
+            if not left.any():
+                break
+            parts = np.where(left, counts[np.minimum(level, len(counts) - 1)], 0)
+            offset = np.concatenate([[0], np.cumsum(parts)])
+            mine = np.flatnonzero(left[owner])
+            whose = owner[mine]
+            spread = mix(value[mine] ^ np.uint64(0x5DEECE66D + partition)) >> np.uint64(32)
+            part = offset[whose] + ((spread * parts[whose].astype(np.uint64)) >> np.uint64(32)).astype(np.int64)
+            total, n = np.zeros(offset[-1], np.uint64), np.bincount(part, minlength=offset[-1])
+            np.add.at(total, part, code[mine])
+            of = np.repeat(np.arange(len(size)), parts)
+            several = np.bincount(of[n > 1], minlength=len(size)) > differ
+            any_held = np.bincount(of[n > 0], minlength=len(size)) > differ
+            full = np.flatnonzero(n > several[of])
+            of = of[full]
+            where = level[of] * (1 << 32) + (full - offset[of]) + (partition << 50)
+            out.append(mix(total[full] + mix(where)))
+            sets.append(of)
+            left = left & ~any_held
+        crowded = np.flatnonzero(left)
+        out.append(mix(mix(level[crowded] + (1 << 62))))
+        sets.append(crowded)
     return np.concatenate(out), np.concatenate(sets)
 
 
