@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
 from importlib.resources import files
 
 import numpy as np
@@ -19,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ecgframe.llm.storage import documents
-from ecgframe.llm.words import find_words, slices, text_bytes
+from ecgframe.llm.words import find_words, per_slice, text_bytes
 
 #: Usual notices, as publishers put them under a work.
 NOTICES = {
@@ -92,53 +91,54 @@ def known_notices(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(notices + full_texts(), "license string, text string")
 
 
-def _find_runs(sizes: np.ndarray, hashes: np.ndarray):
-    """Digests of the runs of lines that have the size and hash of a known text."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            data, at = text_bytes(batch["text"])
-            words = find_words(pc.replace_substring(batch["text"], "\n", " "))
-            stop = np.zeros(len(data) + 1, bool)
-            stop[np.append(np.flatnonzero(data == 10), at[1:])] = True
-            start = np.unique(np.append(np.flatnonzero(data == 10) + 1, at[:-1]))
-            row = np.searchsorted(at, start, "right") - 1
-            start, row = start[row < batch.num_rows], row[row < batch.num_rows]
-            rows, digests = [np.arange(batch.num_rows)], batch["digest"].to_pylist()
-            for size in sizes:
-                fits = np.flatnonzero(start + size <= at[row + 1])
-                fits = fits[stop[start[fits] + size]]
-                fits = fits[np.isin(words.span_hash(start[fits], start[fits] + size), hashes)]
-                rows.append(row[fits])
-                digests += [hashlib.sha256(words.data[i:i + size].tobytes()).hexdigest() for i in start[fits]]
-            rows = np.concatenate(rows)
-            yield pa.record_batch({"doc_id": batch["doc_id"].take(pa.array(rows)), "digest": pa.array(digests, pa.string()),
-                                   "whole": np.arange(len(rows)) < batch.num_rows})
-    return run
+def _find_runs(names: dict[str, str], sizes: np.ndarray, hashes: np.ndarray):
+    """Licences that stand on lines of their own: runs of lines that have the size and
+    hash of a known text, looked up by their digest in ``names``."""
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        data, at = text_bytes(batch["text"])
+        words = find_words(pc.replace_substring(batch["text"], "\n", " "))
+        stop = np.zeros(len(data) + 1, bool)
+        stop[np.append(np.flatnonzero(data == 10), at[1:])] = True
+        start = np.unique(np.append(np.flatnonzero(data == 10) + 1, at[:-1]))
+        row = np.searchsorted(at, start, "right") - 1
+        start, row = start[row < batch.num_rows], row[row < batch.num_rows]
+        found = [set() for _ in range(batch.num_rows)]
+        for size in sizes:
+            fits = np.flatnonzero(start + size <= at[row + 1])
+            fits = fits[stop[start[fits] + size]]
+            fits = fits[np.isin(words.span_hash(start[fits], start[fits] + size), hashes)]
+            for i in fits:
+                text = words.data[start[i]:start[i] + size].tobytes()
+                found[row[i]].add(names.get(hashlib.sha256(text).hexdigest()))
+        return pa.record_batch({"doc_id": batch["doc_id"], "digest": batch["digest"], "line_licenses": pa.array(
+            [sorted(licenses - {None}) for licenses in found], pa.list_(pa.string()))})
+    return per_slice(run)
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     """Look up every document, whole and by runs of lines, among known licence texts.
 
-    ``docs`` needs doc_id and text, ``known`` license and text. Returns one row per
-    document: doc_id, digest (of the canonical text), text_license (the licence
-    that the whole text is, or null) and line_licenses (sorted names of those that
-    stand on lines of their own). A null text has a null digest and no licence.
+    ``docs`` needs doc_id and text, ``known`` license and text; every task holds the
+    known texts' digests, so they should be a list of licences, not a corpus. Returns
+    one row per input row: doc_id, digest (of the canonical text), text_license (the
+    licence that the whole text is, or null) and line_licenses (sorted names of those
+    that stand on lines of their own). Rows that have no id or share one are judged one
+    by one. A null text has a null digest and no licence. If two licences have the
+    same text, the first name counts.
     """
-    known = known.select("license", F.array_join(canonical_lines(F.col("text")), " ").alias("text"))
-    digests = known.select("license", digest(F.col("text")).alias("digest")) \
-        .filter("digest is not null").groupBy("digest").agg(F.min("license").alias("license"))
-    texts = known.filter("text <> ''").select("text").distinct().toArrow()["text"].combine_chunks()
-    at = text_bytes(texts)[1]
-    runs = _find_runs(np.unique(np.diff(at)), find_words(texts).span_hash(at[:-1], at[1:]))
+    known = (known.select("license", F.array_join(canonical_lines(F.col("text")), " ").alias("text"))
+             .filter("text <> '' and license is not null").groupBy("text").agg(F.min("license").alias("license"))
+             .withColumn("digest", digest(F.col("text"))))
+    table = known.toArrow().combine_chunks()
+    at = text_bytes(table["text"])[1]
+    names = dict(zip(table["digest"].to_pylist(), table["license"].to_pylist(), strict=True))
+    runs = _find_runs(names, np.unique(np.diff(at)), find_words(table["text"]).span_hash(at[:-1], at[1:]))
     lines = docs.select(F.col("doc_id").cast("bigint"), canonical_lines(F.col("text")).alias("lines"))
-    units = lines.select("doc_id", digest(F.array_join("lines", " ")).alias("digest"),
-                         F.array_join("lines", "\n").alias("text")).mapInArrow(
-        runs, "doc_id bigint, digest string, whole boolean")
-    return (units.join(F.broadcast(digests), "digest", "left").filter("whole or license is not null")
-            .groupBy("doc_id").agg(
-                F.max(F.when(F.col("whole"), F.col("digest"))).alias("digest"),
-                F.min(F.when(F.col("whole"), F.col("license"))).alias("text_license"),
-                F.sort_array(F.collect_set(F.when(~F.col("whole"), F.col("license")))).alias("line_licenses")))
+    scanned = lines.select("doc_id", digest(F.array_join("lines", " ")).alias("digest"),
+                           F.array_join("lines", "\n").alias("text")).mapInArrow(
+        runs, "doc_id bigint, digest string, line_licenses array<string>")
+    return scanned.join(F.broadcast(known.select("digest", "license")), "digest", "left").select(
+        "doc_id", "digest", F.col("license").alias("text_license"), "line_licenses")
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
