@@ -3,7 +3,8 @@
 A spaced seed hashes the words at fixed places of a short span and ignores the
 others. Documents and benchmark items are joined on these hashes; around each
 hit the aligned words are then compared one by one. Any 13 aligned words of which
-at most two differ share a hit of one of the two masks below.
+at most two differ share a hit of one of the two masks below. An item too short for
+a seed is looked up by the hash of all its words among the lines of the documents.
 """
 
 from __future__ import annotations
@@ -16,17 +17,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ecgframe.llm.storage import FILTER_BITS, bit_filter, documents, may_hold, stored
-from ecgframe.llm.words import find_words, mix, per_slice
+from ecgframe.llm.words import Words, find_words, mix, per_slice, text_bytes
 
 #: Word places that each seed looks at.
 MASKS = ((0, 1, 2, 4, 6, 7), (0, 1, 4, 5, 6, 7))
 OVERLAP_WORDS = 13
 SUBSTITUTIONS = 2
-
-
-def seeds(word: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of every seed that lies within one text, and the word each starts at."""
-    value, at = [], []
+SEED_WORDS = 8
+
+
+def short_lines(words: Words, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the lines that are too short for a seed, and the word each starts at.
+    ``breaks`` are the places of the line breaks among the bytes of the texts."""
+    line = np.searchsorted(breaks, words.start) + words.row
+    at = np.flatnonzero(np.diff(line, prepend=-1))
+    size = np.diff(np.append(at, len(line)))
+    at, size = at[size < SEED_WORDS], size[size < SEED_WORDS]
+    value = size.astype(np.uint64)
+    for k in range(SEED_WORDS - 1):
+        more = size > k
+        value[more] = mix(value[more] * np.uint64(3) + words.hash[at[more] + k])
+    return value, at
+
+
+def seeds(words: Words, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of every seed that lies within one text and of every short line, and the
+    word each starts at."""
+    word, row = words.hash, words.row
+    short = short_lines(words, breaks)
+    value, at = [short[0]], [short[1]]
     for number, mask in enumerate(MASKS):
         start = np.arange(max(len(word) - mask[-1], 0))
         start = start[row[start] == row[start + mask[-1]]]
@@ -44,7 +63,7 @@ def _lists(values: np.ndarray, cut: np.ndarray) -> pa.ListArray:
 
 def _item_seeds(batch: pa.RecordBatch) -> pa.RecordBatch:
     words = find_words(batch["text"], lower=True, punctuation=False)
-    value, at = seeds(words.hash, words.row)
+    value, at = seeds(words, np.empty(0, np.int64))
     order = np.argsort(at, kind="stable")
     value, at = value[order], at[order]
     cut = np.searchsorted(words.row[at], np.arange(batch.num_rows + 1))
@@ -56,7 +75,7 @@ def _regions(low: np.ndarray, high: np.ndarray):
     """Stretches of documents around possible seed hits: their words, and the hits in them."""
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = find_words(batch["text"], lower=True, punctuation=False)
-        value, at = seeds(words.hash, words.row)
+        value, at = seeds(words, np.flatnonzero(text_bytes(batch["text"])[0] == 10))
         held = may_hold(low, value)
         value, at = value[held], at[held]
         held = may_hold(high, value >> np.uint64(FILTER_BITS))
@@ -80,41 +99,52 @@ def _regions(low: np.ndarray, high: np.ndarray):
     return per_slice(run)
 
 
-def overlap(doc: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int] | None:
-    """The widest stretch of aligned words that is covered by windows of 13 with at most
-    two substitutions each: its first word in ``doc``, its length and its equal words.
-    ``shift`` is the document's place less the item's. An item of 8 to 12 words must
-    lie in the document whole, without substitution."""
-    start, end = max(0, shift), min(len(doc), len(item) + shift)
-    size = min(OVERLAP_WORDS, len(item))
-    if end - start < size:
-        return None
-    equal = doc[start:end] == item[start - shift:end - shift]
+def overlaps(doc: np.ndarray, doc_at: np.ndarray, item: np.ndarray, item_at: np.ndarray,
+             shift: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Compare aligned word lists, all pairs at once.
+
+    Pair i has the words ``doc[doc_at[i]:doc_at[i + 1]]`` and those of ``item`` likewise;
+    ``shift`` is the document's place less the item's. Returns, for the pairs that
+    overlap, the pair, the first word of the widest overlap in the document, its length and its
+    equal words. An overlap is covered by windows of 13 words with at most two
+    substitutions each; an item of fewer words must lie in the document whole."""
+    start = np.maximum(shift, 0)
+    size = np.maximum(np.minimum(np.diff(doc_at), np.diff(item_at) + shift) - start, 0)
+    first = np.concatenate([[0], np.cumsum(size)])
+    pair = np.repeat(np.arange(len(shift)), size)
+    place = np.arange(first[-1]) - first[pair] + start[pair]
+    equal = doc[doc_at[pair] + place] == item[item_at[pair] + place - shift[pair]]
     total = np.concatenate([[0], np.cumsum(equal)])
-    allowed = SUBSTITUTIONS if size == OVERLAP_WORDS else 0
-    good = np.flatnonzero(total[size:] - total[:-size] >= size - allowed)
-    if not len(good):
-        return None
-    runs = np.split(good, np.flatnonzero(np.diff(good) > size) + 1)
-    run = max(runs, key=len)
-    first, last = int(run[0]), int(run[-1]) + size
-    held = np.flatnonzero(equal[first:last])
-    first, last = first + int(held[0]), first + int(held[-1]) + 1
-    return start + first, last - first, int(total[last] - total[first])
+    width = np.minimum(np.diff(item_at), OVERLAP_WORDS)[pair]
+    at = np.flatnonzero(np.arange(first[-1]) + width <= first[pair + 1])
+    wide = width[at]
+    wrong = wide - (total[at + wide] - total[at])
+    good = at[wrong <= np.where(wide == OVERLAP_WORDS, SUBSTITUTIONS, 0)]
+    new = np.ones(len(good), bool)
+    new[1:] = (pair[good[1:]] != pair[good[:-1]]) | (np.diff(good) > width[good[:-1]])
+    run = np.flatnonzero(new)
+    count = np.diff(np.append(run, len(good)))
+    order = np.lexsort((run, -count, pair[good[run]]))
+    found, widest = np.unique(pair[good[run[order]]], return_index=True)
+    widest = order[widest]
+    low, last = good[run[widest]], good[run[widest] + count[widest] - 1]
+    # The overlap starts and ends with an equal word.
+    held = np.flatnonzero(equal)
+    low, high = held[np.searchsorted(held, low)], held[np.searchsorted(held, last + width[last]) - 1] + 1
+    return found, place[low], high - low, total[high] - total[low]
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = []
-        for i in range(batch.num_rows):
-            hit = overlap(batch["doc_words"][i].values.to_numpy(), batch["item_words"][i].values.to_numpy(),
-                          batch["shift"][i].as_py())
-            if hit:
-                found.append((batch["doc_id"][i].as_py(), batch["item_id"][i].as_py(),
-                              batch["doc_at"][i].as_py() + hit[0], hit[1], hit[2]))
-        columns = list(zip(*found, strict=True)) or [[]] * 5
-        yield pa.record_batch([pa.array(c, pa.int64()) for c in columns],
-                              ["doc_id", "item_id", "doc_word", "n_words", "n_equal"])
+        doc, item = batch["doc_words"], batch["item_words"]
+        if not batch.num_rows:
+            continue
+        pair, at, size, equal = overlaps(
+            doc.values.to_numpy(), doc.offsets.to_numpy().astype(np.int64), item.values.to_numpy(),
+            item.offsets.to_numpy().astype(np.int64), batch["shift"].to_numpy())
+        rows = batch.take(pa.array(pair))
+        yield pa.record_batch({"doc_id": rows["doc_id"], "item_id": rows["item_id"],
+                               "doc_word": rows["doc_at"].to_numpy() + at, "n_words": size, "n_equal": equal})
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -124,8 +154,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     punctuation don't count. Returns one row for each document and item that overlap
     in 13 words or more with at most two replaced in any 13: doc_id, item_id,
     doc_word (where the longest overlap starts), n_words and n_equal. Items of 8 to 12
-    words must occur whole; shorter ones and null texts match nothing, and rows without an id
-    are left out. Repeated rows give one result.
+    words must occur whole, and shorter ones as a line of their own. Items without a
+    word and null texts match nothing, and rows without an id are left out. Repeated rows give one result.
     """
     items = stored(benchmark.filter("item_id is not null").select(F.col("item_id").cast("bigint"), "text")
                    .dropDuplicates().mapInArrow(
