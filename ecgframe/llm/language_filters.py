@@ -20,10 +20,13 @@ from pyspark.sql import functions as F
 from ecgframe.llm.storage import documents, share
 from ecgframe.llm.words import mix, per_slice, slices, text_bytes
 
+#: Slots of the smallest filter, and slots for each n-gram of the language that has most.
 FILTER_SLOTS = 1 << 20
+NGRAM_SLOTS = 24
 HASHES = 3
-#: N-grams that a language may put into the filter: its most frequent ones.
-LANGUAGE_NGRAMS = 40_000
+#: Share of a language's n-grams that one must have to count, so that a larger corpus
+#: adds no misprints to the filter. At most a million n-grams of a language can reach it.
+LEAST_SHARE = 1e-6
 
 # Letters fold to lower case; every other ASCII byte counts as a space.
 _FOLD = np.full(256, 32, np.uint8)
@@ -48,9 +51,10 @@ def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return gram[keep], row[:-3][keep]
 
 
-def _slots(gram: np.ndarray) -> np.ndarray:
+def _slots(gram: np.ndarray, slots: int) -> np.ndarray:
     code = mix(gram.astype(np.uint64))
-    return np.stack([(code >> np.uint64(20 * i)).astype(np.int64) & (FILTER_SLOTS - 1) for i in range(HASHES)])
+    step = code >> np.uint64(32) | np.uint64(1)
+    return np.stack([(code + np.uint64(i) * step & np.uint64(slots - 1)).astype(np.int64) for i in range(HASHES)])
 
 
 @dataclass
@@ -63,16 +67,18 @@ class LanguageFilter:
 
     @classmethod
     def build(cls, languages: list[str], gram: np.ndarray, language: np.ndarray) -> LanguageFilter:
-        masks = np.zeros((FILTER_SLOTS, (len(languages) + 7) // 8), np.uint8)
+        most = int(np.bincount(language).max()) if len(language) else 0
+        slots = max(FILTER_SLOTS, 1 << (NGRAM_SLOTS * most).bit_length())
+        masks = np.zeros((slots, (len(languages) + 7) // 8), np.uint8)
         for i in range(len(languages)):
-            masks[_slots(gram[language == i]).ravel(), i // 8] |= np.uint8(1 << (i % 8))
+            masks[_slots(gram[language == i], slots).ravel(), i // 8] |= np.uint8(1 << (i % 8))
         held = np.array([(masks[:, i // 8] >> (i % 8) & 1).mean() for i in range(len(languages))])
         return cls(languages, masks, held ** HASHES)
 
     def shares(self, texts: pa.Array) -> np.ndarray:
         """For each text and language, the corrected share of n-grams that the language contains."""
         gram, row = ngrams(texts)
-        slot = _slots(gram)
+        slot = _slots(gram, len(self.masks))
         found = self.masks[slot[0]]
         for more in slot[1:]:
             found = found & self.masks[more]
@@ -97,7 +103,8 @@ def fit_language_filter(docs: DataFrame) -> LanguageFilter:
 
     An n-gram counts for a language if it is at least a fifth as frequent there as
     in the language that uses it most, so that stray words of other languages don't
-    blur the filter. Rows without a text or a language are left out.
+    blur the filter. It must also make up a millionth of its language and occur
+    twice. Rows without a text or a language are left out.
     """
     docs = docs.filter("text is not null and lang is not null")
     languages = [r["lang"] for r in docs.select("lang").distinct().orderBy("lang").collect()]
@@ -109,9 +116,7 @@ def fit_language_filter(docs: DataFrame) -> LanguageFilter:
     rate = F.col("n") / F.col("total")
     chosen = (counts.join(F.broadcast(totals), "language").withColumn("rate", rate)
               .withColumn("top", F.max("rate").over(Window.partitionBy("gram")))
-              .filter("n > 1 and rate * 5 >= top")
-              .withColumn("place", F.row_number().over(Window.partitionBy("language").orderBy(F.desc("n"), "gram")))
-              .filter(F.col("place") <= LANGUAGE_NGRAMS).select("gram", "language").toArrow())
+              .filter(f"n > 1 and rate * 5 >= top and rate >= {LEAST_SHARE}").select("gram", "language").toArrow())
     return LanguageFilter.build(languages, chosen["gram"].to_numpy(), chosen["language"].to_numpy())
 
 
