@@ -25,23 +25,45 @@ from ecgframe.llm.storage import documents, stored
 LANGUAGE_ROOM = 0.85
 
 
-
 #: Ids that are sent to every task at most, 16 bytes each; more are joined by a shuffle.
 MAX_BROADCAST_IDS = 1_000_000
 
+#: Rows without an id of their own are judged under a number from here on.
+OWN_IDS = 1 << 62
+
+
+def _checked(ids: DataFrame) -> DataFrame:
+    """Stored ids, to be broadcast if they are few."""
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+
+
+def _judged_rows(docs: DataFrame) -> tuple[DataFrame, bool]:
+    """(record, doc_id, lang, text) of every document, and whether some share an id or have none.
+
+    Those get a hash of their id, language and text as doc_id, so that a verdict on one
+    of them does not fall on others. ``record`` holds the row as it was."""
+    shared = stored(docs.groupBy("doc_id").count().filter("count > 1 or doc_id is null").select("doc_id"), "shared")
+    record = F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("record")
+    if shared.isEmpty():
+        return docs.select(record, "doc_id", "lang", "text"), False
+    own = F.shiftrightunsigned(F.xxhash64("doc_id", "lang", "text"), 2) + F.lit(OWN_IDS)
+    marked = docs.select(record, "doc_id", "lang", "text").join(
+        _checked(shared.filter("doc_id is not null")).withColumn("many", F.lit(True)), "doc_id", "left")
+    return marked.select("record", F.when(F.col("many") | F.col("doc_id").isNull(), own).otherwise(
+        F.col("doc_id")).alias("doc_id"), "lang", "text"), True
+
 
-def _drop(docs: DataFrame, dropped_ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is not among ``dropped_ids``; rows without an id stay."""
+def _drop(rows: DataFrame, dropped_ids: DataFrame) -> DataFrame:
+    """The records of the judged ``rows`` whose id is not among ``dropped_ids``."""
     ids = stored(dropped_ids.select("doc_id").distinct(), "dropped")
-    if ids.count() <= MAX_BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
+    return rows.join(_checked(ids), "doc_id", "left_anti").select("record.*")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
     labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet")
-    return _drop(docs, stored(quality_rules(docs, labels), "judged").filter("not kept"))
+    rows, _ = _judged_rows(docs)
+    return _drop(rows, stored(quality_rules(rows, labels), "judged").filter("not kept"))
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -49,28 +71,28 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
     A document that carries a language is in a named one. Others are compared with the
     scores of the documents that carry the language they are most like."""
-    found = stored(predict_languages(docs, fit_language_filter(docs), also=("lang",)), "languages")
+    rows, _ = _judged_rows(docs)
+    found = stored(predict_languages(rows, fit_language_filter(docs), also=("lang",)), "languages")
     least = found.filter("lang = lang_pred").groupBy("lang_pred").agg(
         (F.percentile_approx("score", 0.01) * LANGUAGE_ROOM).alias("least"))
-    return _drop(docs, found.join(F.broadcast(least), "lang_pred", "left").filter(
+    return _drop(rows, found.join(F.broadcast(least), "lang_pred", "left").filter(
         "lang_pred = 'und' or (lang is null and score < least)"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies, and a row
-    that is repeated with its id once."""
-    found = stored(similar_documents(docs), "similar")
-    kept = _drop(docs, found.filter("component_id <> doc_id"))
-    repeated = found.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id")
-    if repeated.isEmpty():
-        return kept
-    again = kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
-    return _drop(kept, repeated).union(again)
+    """Keep one document of each group of near copies: the one with the smallest id, or
+    any if none has an id of its own."""
+    rows, shared = _judged_rows(docs)
+    if shared:  # equal rows have equal numbers; one of them is enough
+        again = rows.filter(F.col("doc_id") >= OWN_IDS).dropDuplicates(["doc_id"])
+        rows = rows.filter(F.col("doc_id") < OWN_IDS).union(again)
+    return _drop(rows, stored(similar_documents(rows), "similar").filter("component_id <> doc_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain passages of the benchmark."""
-    return _drop(docs, contaminated(docs, spark.read.parquet(f"{data_dir.rstrip('/')}/benchmark.parquet")))
+    rows, _ = _judged_rows(docs)
+    return _drop(rows, contaminated(rows, spark.read.parquet(f"{data_dir.rstrip('/')}/benchmark.parquet")))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
