@@ -264,7 +264,7 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     """``docs`` with a column ``ids``: the SentencePiece ids of its column text.
 
     The ids equal those of the SentencePiece library. A null or empty text gives an
-    empty list. The other columns stay as they are."""
+    empty list. The other columns stay as they are; one that is named ``ids`` is replaced."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             yield batch.append_column("ids", _encoder(model_path).encode(batch["text"]))
