@@ -9,6 +9,7 @@ import re
 import pytest
 
 from ecgframe.plans import cohort, datasets, labels, reports, signals, splits
+from ecgframe.sources.tables import Tables
 
 RELATIONAL = [
     cohort.ecgs_during_admission, cohort.cohort_summary, cohort.dedupe_study_arrivals,
@@ -53,6 +54,11 @@ def test_scans_read_only_needed_columns(spark, small_dir, job, columns):
     assert "ReadSchema: struct<" + columns in plan
 
 
+def test_report_texts_are_not_broadcast(spark, small_dir):
+    t = Tables(spark, small_dir)
+    assert "SortMergeJoin [study_id" in physical(datasets.build_mimic_text_pairs(t.ecg_studies, t.machine_reports))
+
+
 def test_codes_parsed_once_per_row(spark, small_dir):
     for job in (labels.multi_hot_labels, labels.superclass_counts_by_split,
                 labels.rollup_labels, labels.label_background):

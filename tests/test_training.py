@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from ecgframe.operators import beats as B
 from ecgframe.operators import cohort, signals
@@ -185,6 +186,23 @@ def test_sample_files_move_once(spark, odd_dir):
     assert len(below) == 1, plan
 
 
+def test_rows_without_files_are_spread_over_tasks(spark):
+    # Made up: half of the records have no header, the headers of the others name no file.
+    wanted = spark.range(800).selectExpr("concat('x/', id) AS record")
+    files = spark.range(400).selectExpr("concat('x/', id, '.hea') AS path", "binary('r 0 100 2') AS content")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = attach_signals(wanted, files).select("status", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(found) == 800 and sum(r["status"] == "unreadable" for r in found) >= 400
+    assert max(Counter(r["task"] for r in found).values()) < 200
+
+
 def test_best_epochs_take_whole_json_lines(spark, fresh_dir):
     # Made-up log lines.
     lines = ['{"epoch":0,"val_auc":0}', '{"epoch":1,"val_auc":0.6} junk', '{"epoch":2,"val_auc":0.5}',
